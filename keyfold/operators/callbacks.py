@@ -15,14 +15,29 @@ be independent of partitioning; NULL values are skipped.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def _ship_by_value(*functions: Callable[..., Any]) -> None:
+    """Send this module, and the modules of package-defined user functions, to
+    the Python workers by value, so workers need not have the package installed."""
+    modules = {sys.modules[__name__]}
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", "") or "")
+        if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+            modules.add(module)
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -33,6 +48,7 @@ def python_flat_map(df: DataFrame, fn: Callable[..., Iterable[Sequence[Any]] | N
                     columns: Sequence[str], schema: T.StructType | str) -> DataFrame:
     """Call `fn(*row)` on the given columns of every row; it returns zero or
     more output tuples matching `schema` (closures are allowed)."""
+    _ship_by_value(fn)
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     arrow_schema = _arrow_schema(out_schema)
     names = [f.name for f in out_schema.fields]
@@ -82,6 +98,7 @@ def python_reduce(df: DataFrame, keys: Sequence[str], value: str,
     Keys with no non-NULL value give no row. `result_type` defaults to the
     value's type.
     """
+    _ship_by_value(fn)
     fields = {f.name: f for f in df.schema.fields}
     rtype = result_type or fields[value].dataType
     partial_schema = T.StructType([*(fields[k] for k in keys), T.StructField(value, rtype)])
