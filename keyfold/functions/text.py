@@ -101,3 +101,9 @@ def count_substring(c: Column | str, needle: str) -> Column:
     """Occurrences of a one-character string, without materialising an array."""
     c = col_of(c)
     return F.length(c) - F.length(F.replace(c, F.lit(needle), F.lit("")))
+
+
+def hour_start(c: Column | str) -> Column:
+    """Start of the hour of a timestamp, keeping its type (TIMESTAMP_NTZ stays NTZ)."""
+    c = col_of(c)
+    return F.date_trunc("hour", c).cast("timestamp_ntz")

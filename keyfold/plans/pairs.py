@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.text import fold_word, split_white_space
+from keyfold.functions.text import fold_word, hour_start, split_white_space
 from keyfold.operators import aggregate as A
 from keyfold.operators import approx, callbacks, folds
 from keyfold.operators.order import with_sorted_positions
@@ -46,7 +46,7 @@ def emissions(df: DataFrame) -> DataFrame:
 
 
 def emission_hour(df: DataFrame) -> F.Column:
-    return F.date_trunc("hour", F.col("emitted_at"))
+    return hour_start("emitted_at")
 
 
 # --- projections and filters ---------------------------------------------------------
