@@ -16,6 +16,7 @@ from keyfold.operators import aggregate as A
 from keyfold.operators import approx, folds, frequency as Q
 from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by
 from keyfold.sinks.results import write_result
+from keyfold.sources import ranges
 from keyfold.sources.tables import read_table
 
 EXACT = A.EXACT
@@ -302,3 +303,25 @@ stats AS (
 )
 SELECT s.src, n_rows, n_nonnull, mean, most, most_freq, least, least_freq
 FROM stats s LEFT JOIN ext e ON s.src = e.src""")
+
+
+# --- range sources sized by the table ----------------------------------------------------------------
+
+def _row_count(spark: SparkSession, data_dir: str) -> int:
+    return numbers(spark, data_dir).count()
+
+
+def range_one_based(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integers 1..N, N being the row count of the numbers table, generated by Spark."""
+    return ranges.range_one_based(spark, _row_count(spark, data_dir))
+
+
+RANGE_ONE_BASED_SQL = "SELECT range AS n FROM range(1, (SELECT count(*) FROM numbers) + 1)"
+
+
+def range_zero_based(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integers 0..N-1, N being the row count of the numbers table, generated by Spark."""
+    return ranges.range_zero_based(spark, _row_count(spark, data_dir))
+
+
+RANGE_ZERO_BASED_SQL = "SELECT range AS n FROM range(0, (SELECT count(*) FROM numbers))"
