@@ -33,14 +33,23 @@ def approx_distinct(df: DataFrame, value: str, by: Sequence[str] = (),
 def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
                      rank_error: float = 0.001) -> DataFrame:
     """(q, value): for each q, a stored value whose rank lies within
-    rank_error * N of ceil(q * N). NULL values are left out; no values give NULL."""
+    rank_error * N of ceil(q * N). NULL values are left out; no values give NULL.
+
+    Spark's quantile summary keeps values as doubles, which cannot hold every
+    64-bit integer, so each approximate answer is snapped to the nearest
+    stored value in a second pass (one partial `min_by` per quantile).
+    """
     accuracy = max(1, int(round(1.0 / rank_error)))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    picked = df.where(F.col(value).isNotNull()).agg(
-        F.percentile_approx(value, qs, accuracy).alias("_v"))
-    rows = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.get(F.col("_v"), i).alias("value"))
+    src = df.where(F.col(value).isNotNull())
+    estimates: Column = src.select(F.percentile_approx(value, qs, accuracy)).scalar()
+    exact = F.col(value).cast("decimal(38,0)")
+    nearest = [F.min_by(F.col(value), F.struct(F.abs(exact - F.get(estimates, i).cast("decimal(38,0)")),
+                                               F.col(value))).alias(f"_q{i}")
+               for i in range(len(quantiles))]
+    rows = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"_q{i}").alias("value"))
                      for i, q in enumerate(quantiles)])
-    return picked.select(F.inline(rows))
+    return src.agg(*nearest).select(F.inline(rows))
 
 
 def heavy_hitters(counts: DataFrame, token: str = "token", freq: str = "freq",

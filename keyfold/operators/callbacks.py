@@ -72,6 +72,10 @@ def python_flat_map(df: DataFrame, fn: Callable[..., Iterable[Sequence[Any]] | N
 
 def _fold_partition(keys: Sequence[str], value: str, fn: Callable[[Any, Any], Any],
                     arrow_schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    value_type = arrow_schema.field(len(keys)).type
+    is_struct = pa.types.is_struct(value_type)
+    names = [value_type.field(i).name for i in range(value_type.num_fields)] if is_struct else []
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[tuple, Any] = {}
         for batch in batches:
@@ -79,12 +83,15 @@ def _fold_partition(keys: Sequence[str], value: str, fn: Callable[[Any, Any], An
             for key, v in zip(zip(*key_lists), batch.column(value).to_pylist()):
                 if v is None:
                     continue
+                if is_struct:
+                    v = tuple(v.values())
                 acc[key] = fn(acc[key], v) if key in acc else v
         if acc:
             items = list(acc.items())
             arrays = [pa.array([k[i] for k, _ in items], type=arrow_schema.field(i).type)
                       for i in range(len(keys))]
-            arrays.append(pa.array([v for _, v in items], type=arrow_schema.field(len(keys)).type))
+            values = [dict(zip(names, v)) for _, v in items] if is_struct else [v for _, v in items]
+            arrays.append(pa.array(values, type=value_type))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return run
@@ -95,6 +102,8 @@ def python_reduce(df: DataFrame, keys: Sequence[str], value: str,
                   result_type: T.DataType | None = None) -> DataFrame:
     """Reduce each key's non-NULL values with a binary Python function.
 
+    Struct values reach the function as tuples, and it returns tuples.
+
     Keys with no non-NULL value give no row. `result_type` defaults to the
     value's type.
     """
