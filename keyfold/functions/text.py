@@ -77,7 +77,7 @@ def split_white_space(c: Column | str) -> Column:
     NULL text gives an empty array, so `explode` emits nothing for it.
     """
     parts = F.split(F.coalesce(col_of(c), F.lit("")), f"{WHITE_SPACE}+")
-    return F.filter(parts, lambda p: p != F.lit(""))
+    return F.array_remove(parts, "")
 
 
 def word_tokens(c: Column | str) -> Column:
@@ -89,7 +89,7 @@ def word_tokens(c: Column | str) -> Column:
 def characters(c: Column | str) -> Column:
     """Array of code points; empty for '' and NULL."""
     parts = F.split(F.coalesce(col_of(c), F.lit("")), "")
-    return F.filter(parts, lambda p: p != F.lit(""))
+    return F.array_remove(parts, "")
 
 
 def without_spaces(c: Column | str) -> Column:

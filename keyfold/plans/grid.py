@@ -18,6 +18,7 @@ from keyfold import storage
 from keyfold.functions import numbers as N
 from keyfold.operators import frequency as Q
 from keyfold.operators.pairs import empty_pairs, flat_map_pairs
+from keyfold.plans.numbers import BLOCK_NAMES_CTE
 from keyfold.plans.answers import (EXACT, answer_rows, extreme_answers, extremes_of_counts,
                                    int_text, mean_text)
 from keyfold.sinks.results import read_result, write_result
@@ -125,3 +126,46 @@ def sweep_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     target = out_dir or storage.fresh_folder(spark, "sweep_report")
     write_result(sweep_answers(grid_ranges(grid(spark, data_dir))), target, "overwrite")
     return read_result(spark, target)
+
+
+SWEEP_REPORT_SQL = ("WITH" + _SLICED_FOLD_CTE + "," + BLOCK_NAMES_CTE + """,
+spelled AS (
+  SELECT run_id, n, CASE WHEN n = 0 THEN 'zero' ELSE concat_ws(' ',
+           m.name || ' million', th.name || ' thousand', u.name) END AS words
+  FROM rows_
+  LEFT JOIN block_names m ON m.b = n // 1000000
+  LEFT JOIN block_names th ON th.b = (n // 1000) % 1000
+  LEFT JOIN block_names u ON u.b = n % 1000
+),
+digit_freq AS (
+  SELECT run_id, digit, count(*) AS freq FROM (
+    SELECT run_id, unnest(string_split(CAST(n AS VARCHAR), '')) AS digit FROM rows_
+  ) GROUP BY ALL
+),
+letter_freq AS (
+  SELECT run_id, letter, count(*) AS freq FROM (
+    SELECT run_id, unnest(string_split(replace(words, ' ', ''), '')) AS letter FROM spelled
+  ) GROUP BY ALL
+),
+ext AS (
+  SELECT run_id, 'digits' AS name, first(digit ORDER BY freq DESC, digit) AS most, max(freq) AS most_freq,
+         first(digit ORDER BY freq, digit) AS least, min(freq) AS least_freq FROM digit_freq GROUP BY run_id
+  UNION ALL
+  SELECT run_id, 'letters', first(letter ORDER BY freq DESC, letter), max(freq),
+         first(letter ORDER BY freq, letter), min(freq) FROM letter_freq GROUP BY run_id
+),
+agg AS (
+  SELECT run_id, count(*) AS c, CAST(sum(n) AS HUGEINT) AS s FROM rows_ GROUP BY run_id
+),
+mean_parts AS (SELECT run_id, s, (abs(s) * 2000000 + c) // (2 * c) AS q FROM agg)
+SELECT run_id, 'count' AS name, 'value' AS metric, CAST(c AS VARCHAR) AS value FROM agg
+UNION ALL
+SELECT run_id, 'mean', 'value', CASE WHEN s < 0 AND q > 0 THEN '-' ELSE '' END
+       || CAST(q // 1000000 AS VARCHAR) || '.' || lpad(CAST(q % 1000000 AS VARCHAR), 6, '0') FROM mean_parts
+UNION ALL SELECT run_id, name, 'most', most FROM ext
+UNION ALL SELECT run_id, name, 'most_freq', CAST(most_freq AS VARCHAR) FROM ext
+UNION ALL SELECT run_id, name, 'least', least FROM ext
+UNION ALL SELECT run_id, name, 'least_freq', CAST(least_freq AS VARCHAR) FROM ext
+UNION ALL SELECT run_id, 'empty', 'rows', '0' FROM agg
+UNION ALL SELECT run_id, 'fold', 'value', CAST(result AS VARCHAR) FROM folded
+""")

@@ -143,7 +143,7 @@ def number_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statement of the naming rules: block names 1..999, then three joins.
-SPELLED_CTE = """
+BLOCK_NAMES_CTE = """
 words_lists AS (
   SELECT ['zero','one','two','three','four','five','six','seven','eight','nine','ten','eleven',
           'twelve','thirteen','fourteen','fifteen','sixteen','seventeen','eighteen','nineteen'] AS o,
@@ -158,7 +158,9 @@ block_names AS (
            ELSE concat_ws(' ', t[(b % 100) // 10 + 1], CASE WHEN b % 10 > 0 THEN o[b % 10 + 1] END) END
     ) AS name
   FROM range(1, 1000) r(b), words_lists
-),
+)"""
+
+SPELLED_CTE = BLOCK_NAMES_CTE + """,
 spelled AS (
   SELECT num_id, n, src,
     CASE WHEN n = 0 THEN 'zero'

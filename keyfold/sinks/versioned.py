@@ -56,11 +56,13 @@ class KeyedStore:
             return None
         return self.spark.read.parquet(self._snapshot_path(commits[-1][0]))
 
-    def _ledger(self, batches: Sequence[str]) -> DataFrame | None:
-        if not batches:
+    def _ledger(self, batches: Sequence[str], parts: Sequence) -> DataFrame | None:
+        """Committed ledger ids, read only from the partitions the batch can collide with."""
+        if not batches or not parts:
             return None
         ledger = self.spark.read.parquet(storage.join(self.root, "ledger"))
-        return ledger.where(F.col("batch").isin(list(batches))).select(self.id_part_col, self.id_col)
+        return (ledger.where(F.col("batch").isin(list(batches)) & F.col(self.id_part_col).isin(list(parts)))
+                .select(self.id_part_col, self.id_col))
 
     # --- merging ---------------------------------------------------------------------
     def merge(self, batch: str, rows: DataFrame,
@@ -75,12 +77,14 @@ class KeyedStore:
         if batch in {b for _, b in commits}:
             return False
         version = commits[-1][0] + 1 if commits else 1
-        fresh = rows.dropDuplicates([self.id_col])
-        ledger = self._ledger([b for _, b in commits])
-        if ledger is not None:
-            fresh = fresh.join(ledger, [self.id_part_col, self.id_col], "left_anti")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        batch_rows = rows.dropDuplicates([self.id_col]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            # the batch's distinct partition values (dates): a short list
+            parts = [r[0] for r in batch_rows.select(self.id_part_col).distinct().collect()]
+            ledger = self._ledger([b for _, b in commits], parts)
+            fresh = batch_rows
+            if ledger is not None:
+                fresh = batch_rows.join(ledger, [self.id_part_col, self.id_col], "left_anti")
             delta = aggregate(fresh)
             current = self.current()
             merged = delta if current is None else combine(current.unionByName(delta))
@@ -89,6 +93,6 @@ class KeyedStore:
              .write.mode("overwrite").partitionBy(self.id_part_col)
              .parquet(storage.join(self.root, "ledger", f"batch={batch}")))
         finally:
-            fresh.unpersist()
+            batch_rows.unpersist()
         storage.touch(self.spark, storage.join(self.root, "_commits", f"{version:010d}-{batch}"))
         return True
