@@ -32,6 +32,11 @@ BLOCK_SUFFIXES = ["", "thousand", "million"]
 SPELLABLE_MAX = 999_999_999
 
 
+def int_div(a: Column, b: Column | int) -> Column:
+    """Exact integer division, truncating toward zero (Spark's `div`)."""
+    return F.call_function("div", a, b if isinstance(b, Column) else F.lit(b))
+
+
 def decimal_text(n: Column | str) -> Column:
     """Decimal text of an integer, minus sign kept, no padding."""
     return col_of(n).cast("string")
@@ -65,7 +70,7 @@ def block_name(b: Column | str) -> Column:
     """English name of a three-digit block 1..999; NULL for 0."""
     b = col_of(b)
     ones, tens = _word_array(ONES), _word_array(TENS)
-    hundreds = F.floor(b / 100).cast("int")
+    hundreds = int_div(b, 100).cast("int")
     rest = (b % 100).cast("int")
     hundred_part = F.when(hundreds > 0, F.concat(F.get(ones, hundreds), F.lit(" hundred")))
     and_part = F.when((hundreds > 0) & (rest > 0), F.lit("and"))
@@ -75,7 +80,7 @@ def block_name(b: Column | str) -> Column:
         .otherwise(
             F.concat_ws(
                 " ",
-                F.get(tens, F.floor(rest / 10).cast("int")),
+                F.get(tens, int_div(rest, 10).cast("int")),
                 F.when(rest % 10 > 0, F.get(ones, (rest % 10).cast("int"))),
             )
         )
@@ -86,7 +91,7 @@ def block_name(b: Column | str) -> Column:
 def blocks(n: Column | str) -> list[Column]:
     """The units, thousands and millions blocks of a non-negative n."""
     n = col_of(n)
-    return [n % 1000, F.floor(n / 1000) % 1000, F.floor(n / 1_000_000)]
+    return [n % 1000, int_div(n, 1000) % 1000, int_div(n, 1_000_000)]
 
 
 def spell(n: Column | str) -> Column:

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfold.functions.numbers import int_div
+
 EXACT = "decimal(38,0)"
 POS, COUNT = "_i", "_n"
 
@@ -93,9 +95,7 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def _integer_slice(slices: Column | int) -> Column:
     p = F.lit(slices).cast("bigint") if isinstance(slices, int) else slices.cast("bigint")
-    num = (F.col(POS) + 1) * p - 1
-    # integer division of non-negative numbers, exact at any size
-    return ((num - F.pmod(num, F.col(COUNT))) / F.col(COUNT)).cast("bigint")
+    return int_div((F.col(POS) + 1) * p - 1, F.col(COUNT))
 
 
 def sliced_first_minus_rest(positioned: DataFrame, keys: Sequence[str], value: str,
@@ -129,7 +129,7 @@ def _base_digits(x: Column, fan_in: int, nonzero_only: bool) -> Column:
     def step(acc: Column, _: Column) -> Column:
         digit = F.pmod(acc["rest"], F.lit(fan_in))
         counted = (digit != 0) if nonzero_only else (acc["rest"] > 0)
-        return F.struct(((acc["rest"] - digit) / fan_in).cast("bigint").alias("rest"),
+        return F.struct(int_div(acc["rest"], fan_in).alias("rest"),
                         (acc["cnt"] + F.when(counted, 1).otherwise(0)).alias("cnt"))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), start, step, lambda acc: acc["cnt"])

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.numbers import int_div
+
 # Numbers are generated in chunks of at most this many, so no array grows with N.
 CHUNK = 1 << 16
 
@@ -24,7 +26,8 @@ def range_zero_based(spark: SparkSession, n: int, partitions: int | None = None)
 
 
 def _ceil_div(a: Column, b: Column) -> Column:
-    return F.floor((a + b - 1) / b).cast("bigint")
+    """Ceiling of a / b for a >= 0, b > 0, in exact integer arithmetic."""
+    return int_div(a + b - 1, b)
 
 
 def grid_slices(grid: DataFrame) -> DataFrame:
@@ -60,7 +63,7 @@ def grid_ranges(grid: DataFrame) -> DataFrame:
     # an empty slice keeps its partition: it explodes to no rows rather than
     # being filtered out, which Spark would push below the repartitioning
     chunk_ids = F.when(length > 0, F.sequence(F.lit(0).cast("bigint"),
-                                              F.floor((length - 1) / CHUNK).cast("bigint")))
+                                              int_div(length - 1, CHUNK)))
     chunks = placed.select("*", F.explode(chunk_ids).alias("_c"))
     first = F.col("base") + F.col("lo") + F.col("_c") * CHUNK
     last = F.least(first + CHUNK - 1, F.col("base") + F.col("hi"))
