@@ -11,7 +11,7 @@ from keyfold.functions.text import first_char, last_char
 from keyfold.operators import aggregate as A
 from keyfold.operators import folds
 from keyfold.operators import frequency as Q
-from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by
+from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by, map_values
 from keyfold.plans.grid import sweep_answers
 from keyfold.plans.suite import suite_answers
 from keyfold.sources import ranges
@@ -203,3 +203,19 @@ def test_smallest_bigint_has_nineteen_digits(spark):
 def test_characters_of_blank_text(spark):
     df = spark.createDataFrame([("",), (" ",), (None,)], "t string")
     assert Q.char_frequency(df, "t").count() == 0
+
+
+def test_map_values_keeps_the_key(keyed):
+    out = map_values(keyed, F.length)
+    assert sorted((r.key, r.value) for r in out.collect()) == [("c", 3), ("c", 3), ("d", 3), ("z", 5)]
+
+
+@pytest.mark.parametrize("salt", [0, 4])
+def test_column_reducer_equals_builtin(spark, salt):
+    # made-up keyed integers, with one key holding most rows
+    rows = [(k % 3 if k % 5 else 0, k * 7 - 300) for k in range(400)] + [(9, None)]
+    df = spark.createDataFrame(rows, "key int, value bigint")
+    got = {r.key: r.result for r in A.reduce_with(df, ["key"], "value", lambda a, b: F.greatest(a, b),
+                                                   salt_buckets=salt).collect()}
+    want = {r.key: r.m for r in df.where("value IS NOT NULL").groupBy("key").agg(F.max("value").alias("m")).collect()}
+    assert got == want
