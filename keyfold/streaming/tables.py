@@ -1,10 +1,14 @@
 """Result tables that a streaming query updates once per micro-batch.
 
-`KeyUpsertTable` keeps one snapshot folder per micro-batch, `v=<batch id>`,
-and a marker per committed batch. Applying a batch replaces the rows of the
-keys it carries and keeps the others. A batch that Spark runs again after a
-failure carries the same rows and is applied to the same earlier snapshot,
-so restarts neither lose nor double-count anything.
+`KeyUpsertTable` is merge-on-read. Each micro-batch writes only the rows of
+the keys it changed, as `delta/batch=<id>/`, then a commit marker; a batch
+costs the size of its changes, not of the table. Reading takes, per key, the
+row of the newest committed batch. Every `compact_every` batches the current
+table is written as a snapshot `snapshot/v=<id>/`, and later reads start from
+the newest committed snapshot, so reads never grow without bound.
+
+A batch that Spark runs again after a failure carries the same rows and
+overwrites its own delta folder, so restarts neither lose nor double-count.
 """
 
 from __future__ import annotations
@@ -19,42 +23,56 @@ from keyfold import storage
 
 
 class KeyUpsertTable:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
+                 compact_every: int = 20):
         self.spark = spark
         self.root = root
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
-    def _committed(self) -> list[int]:
-        names = storage.child_names(self.spark, storage.join(self.root, "_commits"))
+    def _markers(self, kind: str) -> list[int]:
+        names = storage.child_names(self.spark, storage.join(self.root, "_commits", kind))
         return sorted(int(n) for n in names if n.isdigit())
 
-    def _path(self, version: int) -> str:
-        return storage.join(self.root, f"v={version:012d}")
+    def _delta_path(self, batch_id: int) -> str:
+        return storage.join(self.root, "delta", f"batch={batch_id}")
+
+    def _snapshot_path(self, batch_id: int) -> str:
+        return storage.join(self.root, "snapshot", f"v={batch_id}")
 
     def current(self) -> DataFrame:
-        versions = self._committed()
-        if not versions:
+        """The table as of the newest committed batch."""
+        names = [f.name for f in self.schema.fields]
+        snapshots = self._markers("snapshot")
+        base_version = snapshots[-1] if snapshots else -1
+        batches = [b for b in self._markers("delta") if b > base_version]
+        parts = []
+        if snapshots:
+            parts.append(self.spark.read.schema(self.schema).parquet(self._snapshot_path(base_version))
+                         .withColumn("_batch", F.lit(base_version)))
+        for b in batches:
+            parts.append(self.spark.read.schema(self.schema).parquet(self._delta_path(b))
+                         .withColumn("_batch", F.lit(b)))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        if len(parts) == 1:
+            return rows.select(*names)
+        values = [n for n in names if n not in self.keys]
+        newest = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Replace the rows of the keys in `updates`, as snapshot `batch_id`.
-
-        The micro-batch is first written to a staging folder, so the streaming
-        plan runs once and the merge reads plain files.
-        """
-        staged_path = storage.join(self.root, "_staged", str(batch_id))
-        updates.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(self.schema).parquet(staged_path)
-        if staged.isEmpty():
-            return
-        earlier = [v for v in self._committed() if v < batch_id]
-        merged = staged
-        if earlier:
-            base = self.spark.read.schema(self.schema).parquet(self._path(earlier[-1]))
-            touched = staged.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-            cond = [base[k].eqNullSafe(touched[f"_u_{k}"]) for k in self.keys]
-            merged = base.join(touched, cond, "left_anti").unionByName(staged)
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
-        storage.touch(self.spark, storage.join(self.root, "_commits", str(batch_id)))
+        """Record the rows of the keys changed by micro-batch `batch_id`."""
+        updates.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self._delta_path(batch_id))
+        storage.touch(self.spark, storage.join(self.root, "_commits", "delta", str(batch_id)))
+        deltas = self._markers("delta")
+        snapshots = self._markers("snapshot")
+        since = [b for b in deltas if b > (snapshots[-1] if snapshots else -1)]
+        if len(since) >= self.compact_every:
+            self.current().write.mode("overwrite").parquet(self._snapshot_path(batch_id))
+            storage.touch(self.spark, storage.join(self.root, "_commits", "snapshot", str(batch_id)))

@@ -124,3 +124,20 @@ def test_stream_resumes_after_a_stop(spark, small_dir, table, job, sql_name):
     _deliver(files[2:], source)
     result = job(spark, source, run)
     assert_same(result, duck(small_dir), getattr(streams, sql_name))
+
+
+def test_upsert_table_keeps_newest_row_per_key_across_compactions(spark):
+    from keyfold.streaming.tables import KeyUpsertTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyUpsertTable(spark, os.path.join(_scratch(), "t"), ["k"], schema, compact_every=2)
+    # made-up running counts per key, NULL key included
+    batches = [[("a", 1), (None, 1)], [("b", 1)], [("a", 2)], [], [("b", 5), (None, 3)], [("c", 1)]]
+    expected = {}
+    for batch_id, rows in enumerate(batches):
+        table.apply(spark.createDataFrame(rows, schema), batch_id)
+        expected.update(dict(rows))
+        assert {r.k: r.n for r in table.current().collect()} == expected
+    # a batch run again after a failure carries the same rows
+    table.apply(spark.createDataFrame(batches[4], schema), 4)
+    assert {r.k: r.n for r in table.current().collect()} == expected
