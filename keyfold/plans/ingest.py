@@ -75,29 +75,34 @@ def _day_rows(df: DataFrame, ts: str, day: dt.date) -> DataFrame:
                     & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
 
 
-def merge_key_totals(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
-    """Merge one batch of pairs into per-key totals (k, n_pairs, v_sum, last_emitted_at)."""
-    def aggregate(fresh: DataFrame) -> DataFrame:
-        return fresh.groupBy("k").agg(
-            F.count(F.lit(1)).alias("n_pairs"),
-            F.coalesce(A.exact_sum("v"), F.lit(0).cast(EXACT)).alias("v_sum"),
-            F.max("emitted_at").alias("last_emitted_at"))
+def _key_totals_partial(fresh: DataFrame) -> DataFrame:
+    return fresh.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.coalesce(A.exact_sum("v"), F.lit(0).cast(EXACT)).alias("v_sum"),
+        F.max("emitted_at").alias("last_emitted_at"))
+
+
+def _key_totals_combine(both: DataFrame) -> DataFrame:
+    return both.groupBy("k").agg(
+        F.sum("n_pairs").alias("n_pairs"),
+        F.sum("v_sum").cast(EXACT).alias("v_sum"),
+        F.max("last_emitted_at").alias("last_emitted_at"))
+
 
-    def combine(both: DataFrame) -> DataFrame:
-        return both.groupBy("k").agg(
-            F.sum("n_pairs").alias("n_pairs"),
-            F.sum("v_sum").cast(EXACT).alias("v_sum"),
-            F.max("last_emitted_at").alias("last_emitted_at"))
+def key_totals_store(spark: SparkSession, root: str) -> KeyedStore:
+    """Per-key totals (k, n_pairs, v_sum, last_emitted_at), merged batch by batch."""
+    return KeyedStore(spark, root, "pair_id", "emitted_date", _key_totals_partial, _key_totals_combine)
 
-    keyed = rows.withColumn("emitted_date", F.to_date("emitted_at"))
-    return store.merge(batch, keyed, aggregate, combine)
+
+def merge_key_totals(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
+    """Merge one batch of pairs into the per-key totals."""
+    return store.merge(batch, rows.withColumn("emitted_date", F.to_date("emitted_at")))
 
 
 def key_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each calendar day of arrived pairs, in day order, into stored per-key totals."""
     kv = read_table(spark, data_dir, "kv_pairs")
-    store = KeyedStore(spark, out_dir or storage.fresh_folder(spark, "key_totals"),
-                       id_col="pair_id", id_part_col="emitted_date")
+    store = key_totals_store(spark, out_dir or storage.fresh_folder(spark, "key_totals"))
     for day in _days(kv, "arrived_at"):
         merge_key_totals(store, _day_rows(kv, "arrived_at", day), day.isoformat())
     return store.current().select("k", "n_pairs", "v_sum", "last_emitted_at")
@@ -110,23 +115,22 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY k
 """
 
 
-def merge_word_counts(store: KeyedStore, lines: DataFrame, batch: str) -> bool:
-    """Merge one batch of lines into stored token counts (token, freq)."""
-    def aggregate(fresh: DataFrame) -> DataFrame:
-        return Q.frequency(tokens_of(fresh), "token")
+def word_count_store(spark: SparkSession, root: str) -> KeyedStore:
+    """Token counts (token, freq), merged batch by batch of lines."""
+    return KeyedStore(spark, root, "line_id", "added_date",
+                      lambda fresh: Q.frequency(tokens_of(fresh), "token"),
+                      lambda both: both.groupBy("token").agg(F.sum("freq").alias("freq")))
 
-    def combine(both: DataFrame) -> DataFrame:
-        return both.groupBy("token").agg(F.sum("freq").alias("freq"))
 
-    keyed = lines.withColumn("added_date", F.to_date("added_at"))
-    return store.merge(batch, keyed, aggregate, combine)
+def merge_word_counts(store: KeyedStore, lines: DataFrame, batch: str) -> bool:
+    """Merge one batch of lines into the stored token counts."""
+    return store.merge(batch, lines.withColumn("added_date", F.to_date("added_at")))
 
 
 def word_count_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each calendar day of added lines, in day order, into stored word counts."""
     lines = text_lines(spark, data_dir)
-    store = KeyedStore(spark, out_dir or storage.fresh_folder(spark, "word_counts"),
-                       id_col="line_id", id_part_col="added_date")
+    store = word_count_store(spark, out_dir or storage.fresh_folder(spark, "word_counts"))
     for day in _days(lines, "added_at"):
         merge_word_counts(store, _day_rows(lines, "added_at", day), day.isoformat())
     return store.current().select("token", "freq")

@@ -2,19 +2,23 @@
 
 A `KeyedStore` is a folder with
 
-* `v=<version>/` - full snapshots of the table, one per merged batch;
+* `delta/batch=<name>/` - each merged batch's per-key partial results;
+* `snapshot/v=<version>/` - the table combined from all batches up to a
+  version, written every `compact_every` merges;
 * `ledger/batch=<name>/<part>=<value>/` - the ids of the rows each batch
   merged, partitioned by a coarse column (a date), so checking a new batch
   against the ledger reads only the partitions it can collide with;
-* `_commits/<version>-<name>` - empty markers; a batch counts as merged only
-  once its marker exists.
+* `_commits/<version>-<name>` and `_snapshots/<version>` - empty markers; a
+  batch or snapshot counts only once its marker exists.
 
 Merging a batch: drop rows whose id is already in a committed ledger entry,
-aggregate the rest by key, combine with the latest snapshot, write the next
-snapshot and the ledger entry, then the marker. A crash before the marker
-leaves the old snapshot current, and the rerun rewrites the same version; a
-batch whose marker exists is skipped, so merging it again changes nothing.
-Every snapshot is read back from files, so lineage never grows with batches.
+aggregate the rest by key into a delta, write the delta and the ledger entry,
+then the marker. The cost of a merge is the size of its batch, not of the
+table. Reading combines the newest committed snapshot with the committed
+deltas after it. A crash before the marker leaves the batch unmerged and the
+rerun rewrites its folders; a batch whose marker exists is skipped, so merging
+it again changes nothing. Everything read back comes from files, so lineage
+never grows with the number of batches.
 """
 
 from __future__ import annotations
@@ -29,11 +33,18 @@ from keyfold import storage
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, root: str, id_col: str, id_part_col: str):
+    def __init__(self, spark: SparkSession, root: str, id_col: str, id_part_col: str,
+                 aggregate: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame], compact_every: int = 8):
+        """`aggregate` turns new rows into per-key partial results; `combine`
+        re-aggregates any union of partial results (it must be associative)."""
         self.spark = spark
         self.root = root
         self.id_col = id_col
         self.id_part_col = id_part_col
+        self.aggregate = aggregate
+        self.combine = combine
+        self.compact_every = compact_every
 
     # --- commits ---------------------------------------------------------------------
     def _commits(self) -> list[tuple[int, str]]:
@@ -44,17 +55,34 @@ class KeyedStore:
                 entries.append((int(version), batch))
         return sorted(entries)
 
+    def _snapshots(self) -> list[int]:
+        names = storage.child_names(self.spark, storage.join(self.root, "_snapshots"))
+        return sorted(int(n) for n in names if n.isdigit())
+
     def merged_batches(self) -> list[str]:
         return [batch for _, batch in self._commits()]
 
+    def _delta_path(self, batch: str) -> str:
+        return storage.join(self.root, "delta", f"batch={batch}")
+
     def _snapshot_path(self, version: int) -> str:
-        return storage.join(self.root, f"v={version:010d}")
+        return storage.join(self.root, "snapshot", f"v={version:010d}")
 
     def current(self) -> DataFrame | None:
+        """The table combined from every committed batch; None before the first."""
         commits = self._commits()
         if not commits:
             return None
-        return self.spark.read.parquet(self._snapshot_path(commits[-1][0]))
+        snapshots = self._snapshots()
+        base = snapshots[-1] if snapshots else 0
+        parts = [self.spark.read.parquet(self._snapshot_path(base))] if snapshots else []
+        parts += [self.spark.read.parquet(self._delta_path(b)) for v, b in commits if v > base]
+        if len(parts) == 1:
+            return parts[0]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return self.combine(rows)
 
     def _ledger(self, batches: Sequence[str], parts: Sequence) -> DataFrame | None:
         """Committed ledger ids, read only from the partitions the batch can collide with."""
@@ -65,14 +93,8 @@ class KeyedStore:
                 .select(self.id_part_col, self.id_col))
 
     # --- merging ---------------------------------------------------------------------
-    def merge(self, batch: str, rows: DataFrame,
-              aggregate: Callable[[DataFrame], DataFrame],
-              combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch; returns False when the batch was already merged.
-
-        `aggregate` turns new rows into per-key partial results; `combine`
-        re-aggregates the union of the current snapshot and those partials.
-        """
+    def merge(self, batch: str, rows: DataFrame) -> bool:
+        """Merge one batch; returns False when the batch was already merged."""
         commits = self._commits()
         if batch in {b for _, b in commits}:
             return False
@@ -85,14 +107,15 @@ class KeyedStore:
             fresh = batch_rows
             if ledger is not None:
                 fresh = batch_rows.join(ledger, [self.id_part_col, self.id_col], "left_anti")
-            delta = aggregate(fresh)
-            current = self.current()
-            merged = delta if current is None else combine(current.unionByName(delta))
-            merged.write.mode("overwrite").parquet(self._snapshot_path(version))
+            self.aggregate(fresh).write.mode("overwrite").parquet(self._delta_path(batch))
             (fresh.select(self.id_part_col, self.id_col)
              .write.mode("overwrite").partitionBy(self.id_part_col)
              .parquet(storage.join(self.root, "ledger", f"batch={batch}")))
         finally:
             batch_rows.unpersist()
         storage.touch(self.spark, storage.join(self.root, "_commits", f"{version:010d}-{batch}"))
+        snapshots = self._snapshots()
+        if version - (snapshots[-1] if snapshots else 0) >= self.compact_every:
+            self.current().write.mode("overwrite").parquet(self._snapshot_path(version))
+            storage.touch(self.spark, storage.join(self.root, "_snapshots", str(version)))
         return True

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from compare import assert_same, duck, rows_of_spark
 from keyfold.plans import ingest, numbers, pairs
-from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import SchemaMismatch, read_path
 from keyfold.streaming import jobs
 from keyfold.streaming.jobs import StreamRun
@@ -66,7 +65,7 @@ def test_declared_schema_mismatch_fails(spark):
 def test_daily_merge_twice_changes_nothing(spark, odd_dir):
     out = _scratch()
     kv = pairs.kv_pairs(spark, odd_dir)
-    store = KeyedStore(spark, out, "pair_id", "emitted_date")
+    store = ingest.key_totals_store(spark, out)
     days = sorted({r.d for r in kv.select(F.to_date("arrived_at").alias("d")).distinct().collect()})
     for day in days[:3]:
         assert ingest.merge_key_totals(store, kv.where(F.to_date("arrived_at") == F.lit(day)), day.isoformat())
