@@ -225,6 +225,7 @@ def empty_map_reduce_of(df: DataFrame) -> DataFrame:
 
 
 def empty_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number mapped to no pairs, then reduced by key: no rows, schema (key, value) kept."""
     return empty_map_reduce_of(numbers(spark, data_dir))
 
 
