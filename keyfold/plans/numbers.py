@@ -215,6 +215,21 @@ NUMBER_SPELLED_LETTER_EXTREMES_SQL = ("WITH" + SPELLED_CTE + _LETTERS_CTE
                                                                table="letter_freq", group=""))
 
 
+def number_spelled_letter_extremes_by_src(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source feed, the most and least common letter of the English names of its numbers."""
+    letters = Q.spelled_letter_frequency(numbers(spark, data_dir), "n", by=["src"])
+    return Q.frequency_extremes(letters, "letter", "freq", by=["src"])
+
+
+NUMBER_SPELLED_LETTER_EXTREMES_BY_SRC_SQL = ("WITH" + SPELLED_CTE + """,
+letter_freq AS (
+  SELECT src, letter, count(*) AS freq FROM (
+    SELECT src, unnest(string_split(replace(words, ' ', ''), '')) AS letter FROM spelled
+    WHERE words IS NOT NULL
+  ) GROUP BY ALL
+)""" + EXTREMES_SELECT.format(by="src,", tok="letter", table="letter_freq", group="GROUP BY src"))
+
+
 # --- map/reduce demonstrations ------------------------------------------------------------
 
 def empty_map_reduce_of(df: DataFrame) -> DataFrame:
