@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -433,8 +433,6 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY ALL
 
 def kv_producer_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emissions per (producer, key), and each producer's share of its key."""
-    from pyspark.sql import Window
-
     counts = (emissions(kv_pairs(spark, data_dir))
               .groupBy("producer", "k").agg(F.count(F.lit(1)).alias("n_pairs")))
     # after the aggregation a key has at most one row per producer

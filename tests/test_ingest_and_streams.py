@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import assert_same, duck, rows_of_spark
-from keyfold.plans import ingest, numbers, pairs
+from keyfold.plans import ingest, numbers, pairs, streams
 from keyfold.sources.tables import SchemaMismatch, read_path
 from keyfold.streaming import jobs
 from keyfold.streaming.jobs import StreamRun
+from keyfold.streaming.tables import KeyUpsertTable
 
 
 def _scratch() -> str:
@@ -114,8 +115,6 @@ STREAM_CASES = [
 
 @pytest.mark.parametrize("table, job, sql_name", STREAM_CASES, ids=[c[1].__name__ for c in STREAM_CASES])
 def test_stream_resumes_after_a_stop(spark, small_dir, table, job, sql_name):
-    from keyfold.plans import streams
-
     source, files = _split_feed(spark, small_dir, table, 4)
     run = StreamRun(_scratch(), max_files_per_trigger=1)
     _deliver(files[:2], source)
@@ -126,8 +125,6 @@ def test_stream_resumes_after_a_stop(spark, small_dir, table, job, sql_name):
 
 
 def test_upsert_table_keeps_newest_row_per_key_across_compactions(spark):
-    from keyfold.streaming.tables import KeyUpsertTable
-
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
     table = KeyUpsertTable(spark, os.path.join(_scratch(), "t"), ["k"], schema, compact_every=2)
     # made-up running counts per key, NULL key included
