@@ -14,7 +14,7 @@ from keyfold import storage
 from keyfold.functions import numbers as N
 from keyfold.operators import aggregate as A
 from keyfold.operators import approx, folds, frequency as Q
-from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by
+from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by, repartition_rows
 from keyfold.sinks.results import write_result
 from keyfold.sources import ranges
 from keyfold.sources.tables import read_table
@@ -255,7 +255,7 @@ def ordered_subtract_fold(spark: SparkSession, data_dir: str, partitions: int =
     The input is spread over `partitions` partitions first; the order is
     stated, so the answer does not depend on it.
     """
-    df = numbers(spark, data_dir).select("num_id", "n").repartition(partitions)
+    df = repartition_rows(numbers(spark, data_dir).select("num_id", "n"), partitions)
     return folds.first_minus_rest(df, [], "n", ["num_id"], count_alias="n_values")
 
 
