@@ -5,10 +5,12 @@ in Arrow batches (`mapInArrow`), so values cross into Python as exact Python
 objects (64-bit integers stay integers, NULL is None) without a per-row
 serializer.
 
-`python_reduce` combines map-side: each task folds its rows into one partial
-value per key it saw, the partials are hash-partitioned by key, and a second
-pass folds them. A key holding a third of all rows therefore sends only one
-partial per task through the shuffle. As with any reducer without a seed or
+`python_reduce` combines map-side: each task folds its rows into partial
+values per key (flushing every 100,000 keys), the partials are
+hash-partitioned by key and sorted, and a second pass folds each run of equal
+keys. A key holding a third of all rows therefore sends only one partial per
+task through the shuffle, and no pass holds more than a bounded number of
+keys in Python. As with any reducer without a seed or
 an order, the function must be associative and commutative for the answer to
 be independent of partitioning; NULL values are skipped.
 """
@@ -69,31 +71,70 @@ def python_flat_map(df: DataFrame, fn: Callable[..., Iterable[Sequence[Any]] | N
     return df.select(*cols).mapInArrow(run, out_schema)
 
 
+# Map-side partial results are flushed once a task holds this many keys, so a
+# task's memory does not grow with the number of distinct keys it sees.
+MAP_SIDE_KEYS = 100_000
+OUTPUT_ROWS = 10_000
+
+
 def _fold_partition(keys: Sequence[str], value: str, fn: Callable[[Any, Any], Any],
-                    arrow_schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+                    arrow_schema: pa.Schema, sorted_runs: bool = False
+                    ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Fold values per key inside one partition.
+
+    Without `sorted_runs`, partial results are kept per key and flushed every
+    MAP_SIDE_KEYS keys (a key may then be emitted more than once, which the
+    final pass merges). With `sorted_runs`, the partition is sorted by key, so
+    each run of equal keys is folded and emitted as soon as the key changes.
+    """
     value_type = arrow_schema.field(len(keys)).type
     is_struct = pa.types.is_struct(value_type)
     names = [value_type.field(i).name for i in range(value_type.num_fields)] if is_struct else []
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[tuple, Any] = {}
+    def emit(items: list[tuple[tuple, Any]]) -> pa.RecordBatch:
+        arrays = [pa.array([k[i] for k, _ in items], type=arrow_schema.field(i).type)
+                  for i in range(len(keys))]
+        values = [dict(zip(names, v)) for _, v in items] if is_struct else [v for _, v in items]
+        arrays.append(pa.array(values, type=value_type))
+        return pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    def values_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Any]]:
         for batch in batches:
             key_lists = [batch.column(k).to_pylist() for k in keys]
             for key, v in zip(zip(*key_lists), batch.column(value).to_pylist()):
-                if v is None:
-                    continue
-                if is_struct:
-                    v = tuple(v.values())
-                acc[key] = fn(acc[key], v) if key in acc else v
-        if acc:
-            items = list(acc.items())
-            arrays = [pa.array([k[i] for k, _ in items], type=arrow_schema.field(i).type)
-                      for i in range(len(keys))]
-            values = [dict(zip(names, v)) for _, v in items] if is_struct else [v for _, v in items]
-            arrays.append(pa.array(values, type=value_type))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                if v is not None:
+                    yield key, (tuple(v.values()) if is_struct else v)
 
-    return run
+    def run_unsorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[tuple, Any] = {}
+        for key, v in values_of(batches):
+            acc[key] = fn(acc[key], v) if key in acc else v
+            if len(acc) >= MAP_SIDE_KEYS:
+                yield emit(list(acc.items()))
+                acc = {}
+        if acc:
+            yield emit(list(acc.items()))
+
+    def run_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[tuple[tuple, Any]] = []
+        current: tuple | None = None
+        folded: Any = None
+        for key, v in values_of(batches):
+            if current is not None and key == current:
+                folded = fn(folded, v)
+                continue
+            if current is not None:
+                done.append((current, folded))
+                if len(done) >= OUTPUT_ROWS:
+                    yield emit(done)
+                    done = []
+            current, folded = key, v
+        if current is not None:
+            done.append((current, folded))
+        if done:
+            yield emit(done)
+
+    return run_sorted if sorted_runs else run_unsorted
 
 
 def python_reduce(df: DataFrame, keys: Sequence[str], value: str,
@@ -113,6 +154,7 @@ def python_reduce(df: DataFrame, keys: Sequence[str], value: str,
     final_schema = T.StructType([*(fields[k] for k in keys), T.StructField(result, rtype)])
     partial = df.select(*keys, value).mapInArrow(
         _fold_partition(keys, value, fn, _arrow_schema(partial_schema)), partial_schema)
-    routed = partial.repartition(*keys) if keys else partial.coalesce(1)
+    # each key's partials meet in one partition, sorted so they arrive as one run
+    routed = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.coalesce(1)
     return routed.mapInArrow(
-        _fold_partition(keys, value, fn, _arrow_schema(final_schema)), final_schema)
+        _fold_partition(keys, value, fn, _arrow_schema(final_schema), sorted_runs=True), final_schema)

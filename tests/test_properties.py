@@ -172,3 +172,12 @@ def test_positions_never_need_a_global_window(spark, odd_dir):
     plan = pairs.kv_sort_pairs(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert with_sorted_positions is not None
+
+
+def test_python_reduce_with_early_flushes(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(callbacks, "MAP_SIDE_KEYS", 3)
+    monkeypatch.setattr(callbacks, "OUTPUT_ROWS", 5)
+    df = pairs.kv_pairs(spark, odd_dir)
+    got = {tuple(r) for r in callbacks.python_reduce(df, ["k"], "pair_id", lambda a, b: a ^ b).collect()}
+    want = {tuple(r) for r in df.groupBy("k").agg(F.bit_xor("pair_id")).collect()}
+    assert got == want
