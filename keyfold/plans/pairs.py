@@ -346,6 +346,32 @@ def kv_custom_reduce_any(spark: SparkSession, data_dir: str,
         counts["k"], "n_values", "result")
 
 
+def add_pairs(a: tuple, b: tuple) -> tuple:
+    """User reducer on (sum, count) pairs: mergeable, so any order gives one answer."""
+    return a[0] + b[0], a[1] + b[1]
+
+
+def kv_python_mean_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean value per key from (sum, count) pairs reduced by a Python function.
+
+    Each non-NULL value becomes the pair (v, 1); pairs are added with `add_pairs`
+    (exact, Python integers do not overflow); mean = sum / count. Keys without a
+    value give no row.
+    """
+    df = kv_pairs(spark, data_dir).where(F.col("v").isNotNull())
+    pairs_of = df.select("k", F.struct(F.col("v").cast(EXACT).alias("s"),
+                                       F.lit(1).cast("bigint").alias("c")).alias("sc"))
+    reduced = callbacks.python_reduce(pairs_of, ["k"], "sc", add_pairs, result="sc")
+    return reduced.select("k", F.col("sc.c").alias("n_values"),
+                          (F.col("sc.s").cast("double") / F.col("sc.c")).alias("mean"))
+
+
+KV_PYTHON_MEAN_BY_KEY_SQL = """
+SELECT k, count(v) AS n_values, CAST(sum(v) AS DOUBLE) / count(v) AS mean
+FROM kv_pairs WHERE v IS NOT NULL GROUP BY k
+"""
+
+
 # --- key statistics ---------------------------------------------------------------------------------
 
 def kv_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,18 @@ WORD_FREQUENCY_EXTREMES_SQL = ("WITH f AS (SELECT word AS t, count(*) AS freq FR
                                "WHERE word IS NOT NULL GROUP BY word)" + _EXTREMES)
 
 
+def word_letter_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code-point frequencies over all words as stored, ASCII spaces removed."""
+    return Q.char_frequency(present(words(spark, data_dir)), "word")
+
+
+WORD_LETTER_FREQUENCY_SQL = """
+SELECT token, count(*) AS freq FROM (
+  SELECT unnest(string_split(replace(word, ' ', ''), '')) AS token FROM words WHERE word IS NOT NULL
+) WHERE token <> '' GROUP BY token
+"""
+
+
 def word_first_char_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most and least common first character after trimming and lower-casing."""
     folded = present(words(spark, data_dir)).select(fold_word("word", normalize=False).alias("w"))

@@ -9,7 +9,7 @@ from keyfold.plans import grid, lines, numbers, pairs, words
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "PythonMapInArrow", "MapInArrow",
                 "FlatMapGroupsInPandas", "MapInPandas")
-CALLBACK_JOBS = {"kv_custom_flat_map", "kv_custom_xor_by_key", "kv_custom_reduce_any"}
+CALLBACK_JOBS = {"kv_custom_flat_map", "kv_custom_xor_by_key", "kv_custom_reduce_any", "kv_python_mean_by_key"}
 WRITING_JOBS = {"sweep_report", "numbers_ingest_validate"}
 
 
