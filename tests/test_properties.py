@@ -5,6 +5,7 @@ the approximate jobs stay inside their error bounds."""
 from __future__ import annotations
 
 import functools
+import math
 import random
 
 import pytest
@@ -181,3 +182,18 @@ def test_python_reduce_with_early_flushes(spark, odd_dir, monkeypatch):
     got = {tuple(r) for r in callbacks.python_reduce(df, ["k"], "pair_id", lambda a, b: a ^ b).collect()}
     want = {tuple(r) for r in df.groupBy("k").agg(F.bit_xor("pair_id")).collect()}
     assert got == want
+
+
+def test_run_time_reducer_equals_brute_force(spark, odd_dir):
+    got = {r.k: (r.n_values, r.result) for r in pairs.kv_custom_reduce_any(spark, odd_dir).collect()}
+    values: dict = {}
+    for r in pairs.kv_pairs(spark, odd_dir).where("v IS NOT NULL").select("k", "v").collect():
+        values.setdefault(r.k, []).append(r.v)
+    assert got == {k: (len(vs), functools.reduce(math.gcd, vs)) for k, vs in values.items()}
+
+
+def test_run_time_reducer_takes_any_function(spark, odd_dir):
+    got = {r.k: r.result for r in pairs.kv_custom_reduce_any(spark, odd_dir, fn=max).collect()}
+    df = pairs.kv_pairs(spark, odd_dir)
+    want = {r.k: r.m for r in df.where("v IS NOT NULL").groupBy("k").agg(F.max("v").alias("m")).collect()}
+    assert got == want
