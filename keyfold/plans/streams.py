@@ -24,6 +24,7 @@ def _run(spark: SparkSession, name: str, out_dir: str | None) -> StreamRun:
 
 
 def stream_kv_sum_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-key emission counts and exact sums over the streamed feed, replays counted once."""
     return jobs.stream_kv_sum_by_key(spark, table_path(data_dir, "kv_pairs"),
                                      _run(spark, "stream_kv_sum_by_key", out_dir))
 
@@ -35,6 +36,7 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY k
 
 
 def stream_kv_mark_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per key its only text, or the marker once a second emission arrives, over the streamed feed."""
     return jobs.stream_kv_mark_collisions(spark, table_path(data_dir, "kv_pairs"),
                                           _run(spark, "stream_kv_mark_collisions", out_dir))
 
@@ -46,6 +48,7 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY k
 
 
 def stream_first_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per key the earliest emitted pair's id and text, corrected when an earlier pair arrives late."""
     return jobs.stream_first_by_key(spark, table_path(data_dir, "kv_pairs"),
                                     _run(spark, "stream_first_by_key", out_dir))
 
@@ -54,6 +57,7 @@ STREAM_FIRST_BY_KEY_SQL = KEEP_FIRST_BY_KEY_SQL
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running token counts over the text lines read as a stream."""
     return jobs.stream_word_count(spark, table_path(data_dir, "text_lines"),
                                   _run(spark, "stream_word_count", out_dir))
 
@@ -63,6 +67,7 @@ STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
 
 def stream_number_digit_frequency(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
+    """Running digit frequencies over the numbers read as a stream."""
     return jobs.stream_number_digit_frequency(spark, table_path(data_dir, "numbers"),
                                               _run(spark, "stream_number_digit_frequency", out_dir))
 
@@ -71,6 +76,7 @@ STREAM_NUMBER_DIGIT_FREQUENCY_SQL = NUMBER_DIGIT_FREQUENCY_SQL
 
 
 def stream_kv_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The streamed feed with every emission exactly once."""
     return jobs.stream_kv_dedupe(spark, table_path(data_dir, "kv_pairs"),
                                  _run(spark, "stream_kv_dedupe", out_dir))
 
@@ -79,6 +85,7 @@ STREAM_KV_DEDUPE_SQL = "SELECT DISTINCT * FROM kv_pairs"
 
 
 def stream_late_row_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs arriving more than two hours after emission, routed to a side table."""
     return jobs.stream_late_row_quarantine(spark, table_path(data_dir, "kv_pairs"),
                                            _run(spark, "stream_late_row_quarantine", out_dir))
 
@@ -91,6 +98,7 @@ FROM kv_pairs WHERE arrived_at - emitted_at > INTERVAL 2 HOUR
 
 
 def stream_kv_windowed_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Emissions per key per hour of emission time, late pairs left out."""
     return jobs.stream_kv_windowed_counts(spark, table_path(data_dir, "kv_pairs"),
                                           _run(spark, "stream_kv_windowed_counts", out_dir))
 
