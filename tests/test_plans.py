@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from keyfold.__main__ import jobs, main
 from keyfold.plans import grid, lines, numbers, pairs, words
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "PythonMapInArrow", "MapInArrow",
@@ -50,3 +51,11 @@ def test_filter_reaches_the_scan(spark, tiny_dir):
 def test_name_pieces_are_broadcast(spark, tiny_dir):
     plan = _plan(numbers.number_spelled_letter_extremes(spark, tiny_dir))
     assert "BroadcastHashJoin" in plan and "partial_count" in plan
+
+
+def test_command_line_runs_a_job(spark, tiny_dir, tmp_path, capsys):
+    assert {"kv_sum_by_key", "suite_report", "stream_kv_dedupe"} <= set(jobs())
+    assert main(["kv_sum_by_key", tiny_dir, "--out", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).columns == ["k", "v_sum"]
+    assert main(["--list"]) == 0
+    assert "word_count" in capsys.readouterr().out
