@@ -1,7 +1,7 @@
 """Run one job over a data folder from the command line.
 
     python -m keyfold kv_sum_by_key /data/feed --show 20
-    spark-submit --py-files keyfold.zip -m keyfold suite_report /data/feed --out /data/answers
+    spark-submit --py-files keyfold.zip keyfold/__main__.py suite_report /data/feed --out /data/answers
 
 Without --out the first rows are printed; with --out the result is written as
 Parquet (overwrite by default). `--list` prints the job names.
