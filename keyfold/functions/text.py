@@ -104,6 +104,10 @@ def count_substring(c: Column | str, needle: str) -> Column:
 
 
 def hour_start(c: Column | str) -> Column:
-    """Start of the hour of a timestamp, keeping its type (TIMESTAMP_NTZ stays NTZ)."""
+    """Start of the hour of a TIMESTAMP_NTZ, as TIMESTAMP_NTZ.
+
+    Rebuilt from the wall-clock fields, so the session time zone (and its
+    daylight-saving gaps) never shifts an hour.
+    """
     c = col_of(c)
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -68,11 +68,10 @@ def _days(df: DataFrame, ts: str) -> list[dt.date]:
 
 
 def _day_rows(df: DataFrame, ts: str, day: dt.date) -> DataFrame:
-    start = dt.datetime.combine(day, dt.time())
-    end = start + dt.timedelta(days=1)
+    start = F.lit(day.isoformat()).cast("timestamp_ntz")
+    end = F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     # a range on the raw column, so Parquet row-group statistics can skip data
-    return df.where((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
-                    & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
+    return df.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
 def _key_totals_partial(fresh: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.numbers import spell
-from keyfold.functions.text import first_char, last_char
+from keyfold.functions.text import first_char, hour_start, last_char
 from keyfold.operators import aggregate as A
 from keyfold.operators import folds
 from keyfold.operators import frequency as Q
@@ -219,3 +219,16 @@ def test_column_reducer_equals_builtin(spark, salt):
                                                    salt_buckets=salt).collect()}
     want = {r.key: r.m for r in df.where("value IS NOT NULL").groupBy("key").agg(F.max("value").alias("m")).collect()}
     assert got == want
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "America/Los_Angeles")
+    try:
+        # wall-clock times around a daylight-saving switch in that zone
+        df = spark.createDataFrame([("2026-03-08 02:30:00",), ("2026-11-01 01:30:00",)], "s string")
+        hours = [str(r.h) for r in df.select(hour_start(F.col("s").cast("timestamp_ntz")).alias("h")).collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert hours == ["2026-03-08 02:00:00", "2026-11-01 01:00:00"]
