@@ -26,7 +26,7 @@ from keyfold.llm.tables import ship_package, without
 from keyfold.llm.words import PUNCTUATION, Words, hash_words, mix, shingles, slices
 
 #: The model is fitted to so many toxic and clean documents at most, each of up to so many characters.
-FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 2_000, 4_000, 50_000
+FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 2_000, 3_000, 50_000
 PREFIXES = (4, 5, 6)
 STEPS = 60
 
@@ -112,26 +112,19 @@ class Chains:
         return -size, both[:, 1] / both.sum(axis=1)
 
 
-def _document_counts(features: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _document_counts(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Different features, and how many documents have each."""
-    order = np.lexsort((doc, features))
-    features, doc = features[order], doc[order]
-    new = np.ones(len(features), bool)
-    new[1:] = (features[1:] != features[:-1]) | (doc[1:] != doc[:-1])
-    return np.unique(features[new], return_counts=True)
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, docs)]), return_counts=True)
 
 
 def telling_features(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features that toxic documents have and clean ones lack, in so many documents that chance
     would not give a single one."""
-    doc = np.repeat(np.repeat(np.arange(len(toxic)), np.diff(offsets)), features.shape[1])
-    flat = features.reshape(-1)
-    doc, flat = doc[flat != 0], flat[flat != 0]
-    known, times = _document_counts(flat[toxic[doc]], doc[toxic[doc]])
+    docs = [features[a:b].reshape(-1) for a, b in zip(offsets[:-1], offsets[1:])]
+    known, times = _document_counts([d[d != 0] for d, t in zip(docs, toxic) if t])
     least = max(3, int(np.ceil(np.log(0.01 / max(1, len(known))) / np.log(min(0.9, toxic.mean() + 1e-9)))))
     known, times = known[times >= least], times[times >= least]
-    rows = ~toxic[doc] & (find(flat, known) < len(known))
-    clean, in_clean = _document_counts(flat[rows], doc[rows])
+    clean, in_clean = _document_counts([d[find(d, known) < len(known)] for d, t in zip(docs, toxic) if not t])
     often = np.zeros(len(known), np.int64)
     often[np.searchsorted(known, clean)] = in_clean
     return known[often <= 0.01 * times]
@@ -192,18 +185,27 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         label_column: str = "toxic") -> Model:
     """Fit a model to a bounded sample of labelled documents, drawn by a hash of their ids.
 
-    A document counts as toxic if any of its labels says so; NULL labels and ids are left out.
+    The sample is FIT_TOXIC and FIT_CLEAN documents of at most FIT_CHARACTERS. A document counts as toxic if any of its labels says so; NULL labels and ids are left out.
     """
+    ship_package(docs.sparkSession)
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(id_column).agg(
         F.max(F.col(label_column).cast("int")).alias("_toxic"))
     drawn = [known.where(f"_toxic {test}").orderBy(F.xxhash64(id_column)).limit(most)
              for test, most in (("= 1", FIT_TOXIC), ("<> 1", FIT_CLEAN))]
-    # a few thousand rows, by the limits above
-    rows = docs.where(F.length(text_column) <= FIT_CHARACTERS).select(id_column, text_column).join(
-        F.broadcast(drawn[0].union(drawn[1])), id_column).dropDuplicates([id_column]).select(
-        text_column, "_toxic", id_column).collect()
-    rows.sort(key=lambda r: str(r[2]))
-    return fit_texts([r[0] for r in rows], np.array([r[1] == 1 for r in rows], bool))
+    sample = docs.where(F.length(text_column) <= FIT_CHARACTERS).select(
+        F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text")).join(
+        F.broadcast(drawn[0].union(drawn[1])), F.col("_id") == F.col(id_column)).dropDuplicates([id_column])
+    # one task fits the model: the limits above bound what it holds
+    found = sample.select(F.xxhash64(id_column).alias("place"), "text", (F.col("_toxic") == 1).alias("toxic")).repartition(1).mapInArrow(
+        _fit, "features binary, weights binary, moves binary").first()
+    return Model(np.frombuffer(found[0], np.uint64), np.frombuffer(found[1]), np.frombuffer(found[2]).reshape(2, 2))
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted((r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("place", "text", "toxic")))), key=lambda r: r[:2])
+    model = fit_texts([r[1] for r in rows], np.array([r[2] for r in rows], bool))
+    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (model.features, model.weights, model.moves)],
+                                     names=["features", "weights", "moves"])
 
 
 def _spans(words: Words, row: int, toxic: np.ndarray, start: int) -> list[dict[str, int]]:
