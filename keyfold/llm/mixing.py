@@ -25,7 +25,8 @@ from keyfold.llm.tables import SPACES, WORD, running_totals, stored
 BLOCK_WORDS, SHARD_BLOCKS, ROUNDS = 64, 1 << 18, 16
 #: A source gives its size this many times at most.
 MOST_REPEATS = 3
-_EXPANDED = 1 << 14
+#: Slots that a row and a task expand.
+_EXPANDED, _TASK_SLOTS = 1 << 14, 1 << 17
 
 
 def permuted(index: Column, size: Column, seed: Column) -> Column:
@@ -79,7 +80,8 @@ def mix(docs: DataFrame, order: str, source: str = "source", size: str = "size",
     Documents without words are never used. Repeated rows are documents of their own. Runs with the same rows and seed agree.
     """
     rest = [c for c in docs.columns if c not in (source, size)]
-    sized = docs.select(*rest, F.col(source).alias("source"), F.col(size).alias("size"))
+    # stored, as sorting reads its input twice and sizes may take a pass over the texts
+    sized = stored(docs.select(*rest, F.col(source).alias("source"), F.col(size).alias("size")), "sizes")
     placed = running_totals(sized, [F.col("source").asc_nulls_last(), F.col(order), F.xxhash64(*sized.columns)], "size", "_start", "mix")
     sources = source_targets(placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("_start").alias("_from")))
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
@@ -92,7 +94,7 @@ def mix(docs: DataFrame, order: str, source: str = "source", size: str = "size",
     # a source's slots come from many rows, so that a large source is expanded by many tasks
     spans = numbered.where("_slots > 0").select(
         "source", "_slot", "_slots", "_block", "_blocks", F.explode(F.sequence(F.lit(0), F.expr(f"(_slots - 1) div {_EXPANDED}"))).alias("_span"))
-    slots = spans.repartition("_slot", "_span").select("*", F.explode(F.sequence(
+    slots = spans.repartition(min(100_000, slots_in_all // _TASK_SLOTS + 1), "_slot", "_span").select("*", F.explode(F.sequence(
         F.col("_span") * _EXPANDED, F.least((F.col("_span") + 1) * _EXPANDED, F.col("_slots")) - 1)).alias("_index"))
     place = permuted(F.col("_slot") + F.col("_index"), F.lit(max(1, slots_in_all)).cast("long"), F.lit(seed))
     slots = slots.select(
