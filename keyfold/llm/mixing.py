@@ -109,7 +109,8 @@ def mix(docs: DataFrame, order: str, source: str = "source", size: str = "size",
         "_row", (F.col("_block") + F.col("_own")).alias("block"),
         F.greatest(F.col("_own") * BLOCK_WORDS - F.col("_at"), F.lit(0)).alias("first_word"),
         F.least((F.col("_own") + 1) * BLOCK_WORDS - F.col("_at"), F.col("size")).alias("_to"))
-    pieces = inside.withColumn("words", F.col("_to") - F.col("first_word")).drop("_to").join(slots, "block")
+    pieces = inside.withColumn("words", F.col("_to") - F.col("first_word")).drop("_to").join(
+        slots.hint("merge"), "block")  # Spark takes the slots for as few as the rows they are expanded from
     return Mix(known.select(*rest, "source", "size", "source_size", "target", "_row"), pieces)
 
 
