@@ -122,7 +122,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], path: str, by_word: bool, e
 
     for batch in batches:
         kind = batch.column("id").type
-        for a, b in slices(batch.column("text")):
+        for a, b in slices(batch.column("text"), 1 << 22):
             ids, count = coder.encode(batch.column("text").slice(a, b - a))
             at = 0
             for doc, n in zip(batch.column("id").slice(a, b - a).to_pylist(), count.tolist()):
