@@ -198,6 +198,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     # one task fits the model: the limits above bound what it holds
     found = sample.select(F.xxhash64(id_column).alias("place"), "text", (F.col("_toxic") == 1).alias("toxic")).repartition(1).mapInArrow(
         _fit, "features binary, weights binary, moves binary").first()
+    if found is None:  # no partition at all, as there is no labelled text
+        return fit_texts([], np.zeros(0, bool))
     return Model(np.frombuffer(found[0], np.uint64), np.frombuffer(found[1]), np.frombuffer(found[2]).reshape(2, 2))
 
 

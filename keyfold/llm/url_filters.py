@@ -29,7 +29,7 @@ def host_rule(rule: str, verdict: str) -> Rule:
     """A rule like `example.org/en/`: the host with its subdomains, and what the path starts with."""
     found = [t for t in re.split(_TOKENS, rule) if t]
     whole = found if not rule[-1:].isalnum() else found[:-1]
-    return Rule(rule, f"^([^/]*\\.)?{re.sub(r'([^0-9A-Za-z])', r'\\\\\1', rule)}", whole, verdict)
+    return Rule(rule, f"^([^/]*\\.)?{re.escape(rule)}", whole, verdict)
 
 
 #: What a URL that no host rule fits is judged by: pages that hold no text of their own.
