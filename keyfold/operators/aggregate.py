@@ -54,12 +54,13 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str,
 
 def reduce_with(df: DataFrame, keys: Sequence[str], value: str,
                 fn: Callable[[Column, Column], Column], alias: str = "result",
-                salt_buckets: int = 0) -> DataFrame:
+                salt_buckets: int = 0, count: str | None = None) -> DataFrame:
     """Reduce each key's values with a binary Column function, no seed.
 
     The function must be associative and commutative: values meet in no stated
     order. With `salt_buckets`, every key is first reduced inside salted
     sub-groups, so a hot key is split over many tasks before the final step.
+    `count` names a further column with the number of values reduced.
     Each (sub-)group's values are held as one array, so this suits reducers
     that have no built-in aggregate.
     """
@@ -71,8 +72,11 @@ def reduce_with(df: DataFrame, keys: Sequence[str], value: str,
     if salt_buckets > 1:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
         src = (src.groupBy(*keys, salt.alias("_salt"))
-               .agg(fold(F.collect_list(value)).alias(value)))
-    return src.groupBy(*keys).agg(fold(F.collect_list(value)).alias(alias))
+               .agg(fold(F.collect_list(value)).alias(value), F.count(F.lit(1)).alias("_n")))
+    else:
+        src = src.select(*keys, value, F.lit(1).cast("bigint").alias("_n"))
+    counted = [F.sum("_n").alias(count)] if count else []
+    return src.groupBy(*keys).agg(*counted, fold(F.collect_list(value)).alias(alias))
 
 
 def values_by_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -30,6 +30,17 @@ def approx_distinct(df: DataFrame, value: str, by: Sequence[str] = (),
     return df.groupBy(*by).agg(est) if by else df.agg(est)
 
 
+def approx_distinct_of_many(df: DataFrame, value: str, by: Sequence[str], log2_size: int = 14,
+                            alias: str = "n_distinct_est") -> DataFrame:
+    """Estimated count of distinct non-NULL values of each of very many groups.
+
+    These sketches list the values of a small set and only grow to 2^log2_size
+    registers (an error of about 0.8 % for 14) with the set.
+    """
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_size))
+    return df.groupBy(*by).agg(F.coalesce(sketch, F.lit(0)).alias(alias))
+
+
 def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
                      rank_error: float = 0.001) -> DataFrame:
     """(q, value): for each q, a stored value whose rank lies within

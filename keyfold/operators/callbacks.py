@@ -17,6 +17,7 @@ be independent of partitioning; NULL values are skipped.
 
 from __future__ import annotations
 
+import itertools
 import sys
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -101,7 +102,8 @@ def _fold_partition(keys: Sequence[str], value: str, fn: Callable[[Any, Any], An
     def values_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Any]]:
         for batch in batches:
             key_lists = [batch.column(k).to_pylist() for k in keys]
-            for key, v in zip(zip(*key_lists), batch.column(value).to_pylist()):
+            own_keys = zip(*key_lists) if keys else itertools.repeat(())
+            for key, v in zip(own_keys, batch.column(value).to_pylist()):
                 if v is not None:
                     yield key, (tuple(v.values()) if is_struct else v)
 
@@ -155,6 +157,6 @@ def python_reduce(df: DataFrame, keys: Sequence[str], value: str,
     partial = df.select(*keys, value).mapInArrow(
         _fold_partition(keys, value, fn, _arrow_schema(partial_schema)), partial_schema)
     # each key's partials meet in one partition, sorted so they arrive as one run
-    routed = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.coalesce(1)
+    routed = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.repartition(1)
     return routed.mapInArrow(
         _fold_partition(keys, value, fn, _arrow_schema(final_schema), sorted_runs=True), final_schema)

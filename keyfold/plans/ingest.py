@@ -95,7 +95,7 @@ def key_totals_store(spark: SparkSession, root: str) -> KeyedStore:
 
 def merge_key_totals(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
     """Merge one batch of pairs into the per-key totals."""
-    return store.merge(batch, rows.withColumn("emitted_date", F.to_date("emitted_at")))
+    return store.merge(batch, rows.select("pair_id", "k", "v", "emitted_at", F.to_date("emitted_at").alias("emitted_date")))
 
 
 def key_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -123,7 +123,7 @@ def word_count_store(spark: SparkSession, root: str) -> KeyedStore:
 
 def merge_word_counts(store: KeyedStore, lines: DataFrame, batch: str) -> bool:
     """Merge one batch of lines into the stored token counts."""
-    return store.merge(batch, lines.withColumn("added_date", F.to_date("added_at")))
+    return store.merge(batch, lines.select("line_id", "text", F.to_date("added_at").alias("added_date")))
 
 
 def word_count_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

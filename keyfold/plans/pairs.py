@@ -17,7 +17,7 @@ import re
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -484,4 +484,33 @@ def kv_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def kv_approx_distinct_values_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values per key."""
     df = kv_pairs(spark, data_dir).select("k", "v")
-    return approx.approx_distinct(df, "v", ["k"], rsd=0.01, alias="n_distinct_est")
+    return approx.approx_distinct_of_many(df, "v", ["k"])
+
+
+# --- a reducer written as an expression ------------------------------------------------------------------
+
+# Values that one task folds together; a hot key is dealt out to as many groups as it takes.
+FOLDED_ROWS = 100_000
+
+
+def farther_from_zero(a: Column, b: Column) -> Column:
+    """The value farther from zero; the positive one of two equally far."""
+    size_a, size_b = (F.abs(x.cast("decimal(20,0)")) for x in (a, b))
+    return F.when(size_a > size_b, a).when(size_a < size_b, b).otherwise(F.greatest(a, b))
+
+
+def kv_reduce_by_expression(spark: SparkSession, data_dir: str,
+                            rule: Callable[[Column, Column], Column] = farther_from_zero) -> DataFrame:
+    """Merge each key's values two at a time by a rule written as a Column expression.
+
+    The rule must not depend on the order or grouping of values."""
+    df = kv_pairs(spark, data_dir).select("pair_id", "k", "v")
+    buckets = max(16, df.count() // FOLDED_ROWS)
+    return A.reduce_with(df, ["k"], "v", rule, "result", salt_buckets=buckets, count="n_values")
+
+
+KV_REDUCE_BY_EXPRESSION_SQL = """
+SELECT k, count(*) AS n_values,
+       arg_max(v, CAST(abs(CAST(v AS HUGEINT)) AS HUGEINT) * 2 + CASE WHEN v > 0 THEN 1 ELSE 0 END) AS result
+FROM kv_pairs WHERE v IS NOT NULL GROUP BY k
+"""

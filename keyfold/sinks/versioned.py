@@ -28,6 +28,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold import storage
 
@@ -84,11 +85,13 @@ class KeyedStore:
             rows = rows.unionByName(p)
         return self.combine(rows)
 
-    def _ledger(self, batches: Sequence[str], parts: Sequence) -> DataFrame | None:
+    def _ledger(self, batches: Sequence[str], parts: Sequence, schema: T.StructType) -> DataFrame | None:
         """Committed ledger ids, read only from the partitions the batch can collide with."""
         if not batches or not parts:
             return None
-        ledger = self.spark.read.parquet(storage.join(self.root, "ledger"))
+        # the schema is given, as ledger entries of empty batches hold no file to take it from
+        stored = T.StructType([schema[self.id_col], schema[self.id_part_col], T.StructField("batch", T.StringType())])
+        ledger = self.spark.read.schema(stored).parquet(storage.join(self.root, "ledger"))
         return (ledger.where(F.col("batch").isin(list(batches)) & F.col(self.id_part_col).isin(list(parts)))
                 .select(self.id_part_col, self.id_col))
 
@@ -103,7 +106,7 @@ class KeyedStore:
         try:
             # the batch's distinct partition values (dates): a short list
             parts = [r[0] for r in batch_rows.select(self.id_part_col).distinct().collect()]
-            ledger = self._ledger([b for _, b in commits], parts)
+            ledger = self._ledger([b for _, b in commits], parts, batch_rows.schema)
             fresh = batch_rows
             if ledger is not None:
                 fresh = batch_rows.join(ledger, [self.id_part_col, self.id_col], "left_anti")

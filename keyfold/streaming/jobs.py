@@ -7,11 +7,11 @@ its checkpoint: already processed files are not read again, and a micro-batch
 that was cut short is replayed with the same rows and the same state.
 
 Replays in the pair feed are identical copies of a row, so they share
-`emitted_at`. Dedupe keeps pair ids only until the event-time watermark (the
-latest emission seen minus `dedupe_horizon`) passes them, which bounds the
-state; a copy arriving after that is dropped as late, which is right because
-its original was already counted. Pairs arrive at most two days after
-emission, so the default horizon of three days never drops an original.
+`emitted_at`. Jobs whose totals must hold whatever the order of the feed remember
+every pair id, so their state grows with the feed. The job that passes the
+feed on forgets ids that are older than the latest emission seen by `dedupe_horizon`,
+which bounds its state; a pair that arrives later than that is dropped as
+late. Set the horizon above the longest delay and disorder that the feed can have.
 
 `trigger_once=True` (the default) processes everything available and stops,
 which is how a finite table is consumed; pass False to keep a query running.
@@ -62,9 +62,11 @@ def _trigger(writer, run: StreamRun):
 
 
 def deduplicated_pairs(spark: SparkSession, source: str, run: StreamRun,
-                       dedupe_horizon: str = "3 days") -> DataFrame:
-    """The pair feed as a stream, each pair_id once, with its state bounded by event time."""
+                       dedupe_horizon: str | None = None) -> DataFrame:
+    """The pair feed as a stream, each pair_id once. With a horizon, older ids are forgotten."""
     s = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger)
+    if dedupe_horizon is None:
+        return s.dropDuplicates(["pair_id"])
     return (s.withColumn("_event", utc_instant("emitted_at"))
             .withWatermark("_event", dedupe_horizon)
             .dropDuplicatesWithinWatermark(["pair_id"]))
@@ -151,9 +153,10 @@ def stream_number_digit_frequency(spark: SparkSession, source: str, run: StreamR
     return table.current()
 
 
-def stream_kv_dedupe(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
+def stream_kv_dedupe(spark: SparkSession, source: str, run: StreamRun,
+                     dedupe_horizon: str = "30 days") -> DataFrame:
     """The feed with every emission exactly once, appended to a Parquet table."""
-    pairs = deduplicated_pairs(spark, source, run).drop("_event")
+    pairs = deduplicated_pairs(spark, source, run, dedupe_horizon).drop("_event")
     writer = (pairs.writeStream.outputMode("append").format("parquet")
               .option("path", run.path("table")).option("checkpointLocation", run.checkpoint))
     _finish(_trigger(writer, run).start(), run)
@@ -169,23 +172,21 @@ LATE_ROWS = T.StructType([T.StructField("pair_id", T.LongType()), T.StructField(
 def stream_late_row_quarantine(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Route pairs arriving more than two hours after emission to a side table and
     pass on-time pairs onward; each emission once."""
-    pairs = deduplicated_pairs(spark, source, run).drop("_event")
+    pairs = deduplicated_pairs(spark, source, run)
     late = lateness_micros("emitted_at", "arrived_at") > LATE_AFTER_MICROS
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_late", late)
-        side = tagged.where("_late").select(
-            "pair_id", "k", "emitted_at", "arrived_at",
-            F.timestamp_diff("SECOND", F.col("emitted_at"), F.col("arrived_at")).alias("lateness_s"))
-        side.write.mode("overwrite").parquet(run.path(f"late/batch={batch_id}"))
-        tagged.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-            run.path(f"on_time/batch={batch_id}"))
+        # one write, so that the batch and its dedupe are computed once
+        batch.withColumns({
+            "late": late, "lateness_s": F.timestamp_diff("SECOND", F.col("emitted_at"), F.col("arrived_at"))}).write.mode(
+            "overwrite").partitionBy("late").parquet(run.path(f"pairs/batch={batch_id}"))
 
     writer = pairs.writeStream.foreachBatch(route).option("checkpointLocation", run.checkpoint)
     _finish(_trigger(writer, run).start(), run)
-    if not storage.exists(spark, run.path("late")):
+    if not storage.exists(spark, run.path("pairs")):
         return spark.createDataFrame([], LATE_ROWS)
-    return spark.read.parquet(run.path("late")).select(*[f.name for f in LATE_ROWS.fields])
+    stored = T.StructType([*LATE_ROWS.fields, T.StructField("late", T.BooleanType())])
+    return spark.read.schema(stored).parquet(run.path("pairs")).where("late").drop("late", "batch")
 
 
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),

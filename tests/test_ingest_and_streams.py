@@ -137,3 +137,29 @@ def test_upsert_table_keeps_newest_row_per_key_across_compactions(spark):
     # a batch run again after a failure carries the same rows
     table.apply(spark.createDataFrame(batches[4], schema), 4)
     assert {r.k: r.n for r in table.current().collect()} == expected
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.stream_kv_sum_by_key, streams.STREAM_KV_SUM_BY_KEY_SQL),
+    (jobs.stream_kv_mark_collisions, streams.STREAM_KV_MARK_COLLISIONS_SQL),
+    (jobs.stream_kv_dedupe, streams.STREAM_KV_DEDUPE_SQL),
+    (jobs.stream_late_row_quarantine, streams.STREAM_LATE_ROW_QUARANTINE_SQL)], ids=lambda x: getattr(x, "__name__", ""))
+def test_streams_lose_nothing_of_a_feed_out_of_order(spark, odd_dir, job, sql):
+    feed, run = os.path.join(_scratch(), "feed"), StreamRun(_scratch(), max_files_per_trigger=1)
+    rows = pairs.kv_pairs(spark, odd_dir)
+    part = F.pmod(F.xxhash64("k"), F.lit(4))  # the same hours in every file
+    for i in (3, 0):
+        rows.where(part == i).coalesce(1).write.mode("append").parquet(feed)
+    job(spark, feed, run)
+    for i in (2, 1):
+        rows.where(part == i).coalesce(1).write.mode("append").parquet(feed)
+    # rows without a key hash like any other
+    assert_same(job(spark, feed, run), duck(odd_dir), sql)
+
+
+def test_store_takes_an_empty_first_batch(spark, odd_dir):
+    rows = pairs.kv_pairs(spark, odd_dir)
+    store = ingest.key_totals_store(spark, _scratch())
+    assert ingest.merge_key_totals(store, rows.limit(0), "a") and ingest.merge_key_totals(store, rows, "b")
+    assert not ingest.merge_key_totals(store, rows, "b")
+    assert_same(store.current().select("k", "n_pairs", "v_sum", "last_emitted_at"), duck(odd_dir), ingest.KEY_TOTALS_UPSERT_SQL)

@@ -197,3 +197,10 @@ def test_run_time_reducer_takes_any_function(spark, odd_dir):
     df = pairs.kv_pairs(spark, odd_dir)
     want = {r.k: r.m for r in df.where("v IS NOT NULL").groupBy("k").agg(F.max("v").alias("m")).collect()}
     assert got == want
+
+
+def test_python_reduce_without_keys_folds_all_partitions(spark):
+    values = [7 * i % 101 - 50 for i in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint").repartition(7)
+    rows = callbacks.python_reduce(df, [], "v", lambda a, b: a + b).collect()
+    assert [r.result for r in rows] == [sum(values)]
