@@ -1,9 +1,9 @@
 """Approximate aggregates: distinct counts, quantiles and heavy hitters.
 
 All three are single-pass, mergeable Spark aggregates: HyperLogLog++ sketches
-for distinct counts, Greenwald-Khanna summaries for quantiles, and a partial
-count per token for heavy hitters, so each task ships a small summary rather
-than its rows.
+for distinct counts, Greenwald-Khanna summaries for quantiles, and frequent-item
+sketches for heavy hitters, so each task ships a small summary rather than its
+rows.
 """
 
 from __future__ import annotations
@@ -63,14 +63,18 @@ def approx_quantiles(df: DataFrame, value: str, quantiles: Sequence[float],
     return src.agg(*nearest).select(F.inline(rows))
 
 
-def heavy_hitters(counts: DataFrame, token: str = "token", freq: str = "freq",
-                  share: float = 0.01, alias: str = "freq_est") -> DataFrame:
-    """Tokens whose count exceeds `share` of all occurrences.
+def heavy_hitters(df: DataFrame, token: str = "token", share: float = 0.01,
+                  alias: str = "freq_est") -> DataFrame:
+    """Tokens that make up more than `share` of all rows, with estimated counts.
 
-    `counts` is a table of per-token counts built with map-side combining (each
-    task ships one partial count per distinct token it saw). The grand total is
-    one number, computed by a scalar subquery.
+    One pass with a sketch of 100 / share items, whose counts are off by less
+    than 3 % of `share` of the rows. No token above the share is missed; one a
+    few percent below it may be reported too.
     """
-    total: Column = counts.select(F.sum(freq)).scalar()
-    return (counts.where(F.col(freq) > total * F.lit(share))
-            .select(token, F.col(freq).alias(alias)))
+    most, tracked = int(1.1 / share) + 1, int(100 / share)
+    found = df.where(F.col(token).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(token), F.lit(most), F.lit(tracked)).alias("_top"),
+        F.count(F.lit(1)).alias("_all"))
+    return (found.select("_all", F.inline("_top"))
+            .where(F.col("count") > F.col("_all") * F.lit(0.97 * share))
+            .select(F.col("item").alias(token), F.col("count").alias(alias)))

@@ -134,13 +134,5 @@ SELECT first(token ORDER BY freq DESC, token) AS most, max(freq) AS most_freq,
 
 
 def word_approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Tokens making up more than `share` of all token occurrences.
-
-    Counts are combined map-side, so each task ships one partial count per
-    token it saw; the reported counts are exact, well inside the allowed error."""
-    return approx.heavy_hitters(word_count(spark, data_dir), "token", "freq", share)
-
-
-WORD_APPROX_HEAVY_HITTERS_SQL = ("WITH" + TOKENS_CTE + """,
-c AS (SELECT token, count(*) AS freq FROM toks GROUP BY token)
-SELECT token, freq AS freq_est FROM c WHERE freq > 0.01 * (SELECT sum(freq) FROM c)""")
+    """Tokens making up more than `share` of all token occurrences, with estimated counts."""
+    return approx.heavy_hitters(tokens_of(text_lines(spark, data_dir)), "token", share)
