@@ -13,20 +13,21 @@ physical layout. Subtraction is linear, which turns every fold into sums:
 * a fold in rounds of fan-in F gives row i the sign ``(-1)**d`` where d is the
   number of non-zero base-F digits of i.
 
-Positions come from `ordered_positions`, which splits each key by an
-order-preserving bucket (say, the hour of its first order column) so a hot
-key is numbered by many tasks: per-bucket counts give per-bucket offsets, and
-rows are numbered inside their bucket only.
+Positions come from `ordered_positions`, which sorts the table once over all
+tasks. A key that is larger than a task's share is cut by volume, wherever its
+rows lie in the order, so a hot key is numbered by many tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.numbers import int_div
+from keyfold.operators.order import require_checkpoint_dir
 
 EXACT = "decimal(38,0)"
 POS, COUNT = "_i", "_n"
@@ -62,35 +63,30 @@ def _key_surrogates(keys: Sequence[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
-def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      bucket: Column | None = None) -> DataFrame:
+def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_i`, each row's zero-based position within its key in the stated
     order, and `_n`, its key's row count.
 
-    With a `bucket` (an order-preserving prefix of the order), a key is
-    numbered bucket by bucket: only per-bucket counts, one row per
-    (key, bucket), are brought together per key; rows are sorted inside their
-    (key, bucket) group, so a hot key spreads over many tasks. The join and the
-    numbering window share one hash partitioning, so the rows shuffle once.
+    The table is range-partitioned and sorted by key and order, then
+    checkpointed so that its partitions stay as they are. A row's place in its
+    partition, moved by what the key has in the partitions before, is its
+    position. Only one count per key and partition is brought together by key.
+    End the order with a unique column, so that any run of rows can be cut.
     Rows equal in every order column get distinct positions in any order.
     """
-    if bucket is None:
-        by_key = Window.partitionBy(*keys)
-        return (df.withColumn(POS, F.row_number().over(by_key.orderBy(*order)) - 1)
-                .withColumn(COUNT, F.count(F.lit(1)).over(by_key)))
+    require_checkpoint_dir(df)
     surrogate_cols, sk = _key_surrogates(keys)
-    tagged = df.select("*", *surrogate_cols, bucket.alias("_b"))
-    per_bucket = tagged.groupBy(*sk, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    earlier = Window.partitionBy(*sk).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *sk, "_b",
-        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy(*sk)).alias(COUNT),
-    )
-    inside = Window.partitionBy(*sk, "_b").orderBy(*order)
-    return (tagged.join(offsets, [*sk, "_b"])
-            .withColumn(POS, F.col("_off") + F.row_number().over(inside) - 1)
-            .drop(*sk, "_b", "_off"))
+    placed = (df.select("*", *surrogate_cols).orderBy(*sk, *order).checkpoint(eager=True)
+              .withColumns({"_p": F.spark_partition_id(), "_l": F.monotonically_increasing_id()}))
+    runs = placed.groupBy(*sk, "_p").agg(F.min("_l").alias("_start"), F.count(F.lit(1)).alias("_c"))
+    by_key = Window.partitionBy(*sk)
+    earlier = by_key.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select(*sk, "_p",
+                         (F.coalesce(F.sum("_c").over(earlier), F.lit(0)) - F.col("_start")).alias("_shift"),
+                         F.sum("_c").over(by_key).alias(COUNT))
+    return (placed.join(shifts, [*sk, "_p"])
+            .withColumn(POS, F.col("_l") + F.col("_shift"))
+            .drop(*sk, "_p", "_l", "_shift"))
 
 
 def _integer_slice(slices: Column | int) -> Column:
@@ -99,21 +95,18 @@ def _integer_slice(slices: Column | int) -> Column:
 
 
 def sliced_first_minus_rest(positioned: DataFrame, keys: Sequence[str], value: str,
-                            slices: Column | int, result: str = "result",
-                            extra_group: Sequence[str] = ()) -> DataFrame:
+                            slices: Column | int, result: str = "result") -> DataFrame:
     """Fold by subtraction inside P contiguous slices, then across the slices.
 
     Input rows carry `_i` and `_n` (see `ordered_positions`); `slices` may be a
-    number or a column (one P per row, constant within a key). `extra_group`
-    adds grouping columns, for example several P values at once.
+    number or a column (one P per row, constant within a key).
     """
     v = _exact(value)
-    groups = [*keys, *extra_group]
     per_slice = (positioned.where(F.col(value).isNotNull())
                  .withColumn("_s", _integer_slice(slices))
-                 .groupBy(*groups, "_s")
+                 .groupBy(*keys, "_s")
                  .agg((F.lit(2) * F.min_by(v, F.col(POS)) - F.sum(v)).alias("_r")))
-    return per_slice.groupBy(*groups).agg(
+    return per_slice.groupBy(*keys).agg(
         (F.lit(2) * F.min_by("_r", F.col("_s")) - F.sum("_r")).cast(EXACT).alias(result))
 
 
@@ -158,10 +151,28 @@ def tree_first_minus_rest(positioned: DataFrame, keys: Sequence[str], value: str
 def slice_sensitivity(positioned: DataFrame, keys: Sequence[str], value: str,
                       slice_counts: Sequence[int] = (1, 2, 4, 8, 16)) -> DataFrame:
     """Per key, how many distinct answers the sliced subtraction fold gives over
-    the slice counts, and whether that is more than one."""
-    fanned = positioned.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in slice_counts])))
-    per_p = sliced_first_minus_rest(fanned, keys, value, F.col("_p"), result="_res",
-                                    extra_group=["_p"])
-    return (per_p.groupBy(*keys)
-            .agg(F.count_distinct("_res").alias("n_results"))
+    the slice counts, and whether that is more than one.
+
+    Rows are aggregated once, into as many slices as the least common multiple
+    of the counts. The cuts of every count are among those, so its slices are
+    runs of the fine ones. With f the first value and t the total of a slice, a
+    slice folds to 2f - t, and all of them to 2(2f - t of the first) - sum(2f - t).
+    """
+    finest = math.lcm(*slice_counts)
+    v = _exact(value)
+    fine = (positioned.where(F.col(value).isNotNull())
+            .groupBy(*keys, _integer_slice(finest).alias("_s"))
+            .agg(F.min_by(v, F.col(POS)).alias("_f"), F.sum(v).alias("_t")))
+    in_order = Window.partitionBy(*keys).orderBy("_s")
+    fine = fine.withColumns({"_before": F.lag("_s").over(in_order), "_least": F.min("_s").over(in_order)})
+
+    def answer(count: int) -> Column:
+        own, before, least = (int_div(F.col(c), finest // count) for c in ("_s", "_before", "_least"))
+        leads = F.col("_before").isNull() | (own != before)
+        return (F.lit(4) * F.sum(F.when(F.col("_before").isNull(), F.col("_f")))
+                - F.lit(2) * F.sum(F.when(own == least, F.col("_t")))
+                - F.lit(2) * F.sum(F.when(leads, F.col("_f"))) + F.sum("_t")).cast(EXACT)
+
+    answers = fine.groupBy(*keys).agg(F.array(*map(answer, slice_counts)).alias("_answers"))
+    return (answers.select(*keys, F.size(F.array_distinct("_answers")).cast("bigint").alias("n_results"))
             .withColumn("sensitive", F.col("n_results") > 1))

@@ -120,6 +120,13 @@ def sweep_answers(ranges: DataFrame) -> DataFrame:
     return main_answers.unionByName(letter_answers)
 
 
+def range_answers(spark: SparkSession, n_size: int, slices: int, base: int = 0) -> DataFrame:
+    """(name, metric, value) suite answers for the integers base..base+n_size-1 in `slices` slices."""
+    run = spark.range(1).select(F.col("id").alias("run_id"), F.lit(n_size).cast("bigint").alias("n_size"),
+                                F.lit(slices).alias("slices"), F.lit(base).alias("base"))
+    return sweep_answers(grid_ranges(run)).drop("run_id")
+
+
 def sweep_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every grid run, generate its range with the run's slice count, compute
     the suite's answers on it, replace the stored sweep answers and return them."""

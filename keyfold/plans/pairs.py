@@ -4,7 +4,7 @@ Keys are compared exactly as stored; a NULL key is one group. The feed holds
 replays (identical copies of a row, same pair_id): jobs over "rows" count
 them, jobs over "emissions" first keep one row per pair_id. One key holds
 about a tenth of the feed, so every reducer here either combines map-side or
-splits the key by time before it meets in one place.
+splits the key before it meets in one place.
 
 The `*_SQL` constants state the same answers in DuckDB SQL over a view named
 `kv_pairs`; the tests compare both.
@@ -220,9 +220,9 @@ FROM kv_pairs WHERE v IS NOT NULL GROUP BY k
 
 
 def positioned_values(df: DataFrame) -> DataFrame:
-    """Rows with a value, numbered per key in emission order, split by hour."""
+    """Rows with a value, numbered per key in emission order."""
     valued = df.where(F.col("v").isNotNull()).select("k", "v", "emitted_at", "pair_id")
-    return folds.ordered_positions(valued, ["k"], ORDER, bucket=emission_hour(valued))
+    return folds.ordered_positions(valued, ["k"], ORDER)
 
 
 def kv_partitioned_subtract_fold(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
@@ -419,17 +419,15 @@ FROM f WHERE key_norm IS NOT NULL AND key_norm <> '' GROUP BY key_norm
 
 def kv_collision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with exactly one row and with several, over rows and over emissions."""
-    df = kv_pairs(spark, data_dir).select("k", "pair_id")
-
-    def summary(rows: DataFrame, basis: str) -> DataFrame:
-        per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("c"))
-        return per_key.agg(
-            F.lit(basis).alias("basis"),
-            F.count(F.lit(1)).alias("n_keys"),
-            F.count(F.when(F.col("c") == 1, 1)).alias("n_single"),
-            F.count(F.when(F.col("c") >= 2, 1)).alias("n_colliding"))
-
-    return summary(df, "rows").unionByName(summary(emissions(df), "emissions"))
+    per_key = kv_pairs(spark, data_dir).groupBy("k").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("pair_id").alias("emissions"))
+    bases = ("rows", "emissions")
+    counts = per_key.agg(F.count(F.lit(1)).alias("n_keys"),
+                         *[F.count_if(F.col(b) == 1).alias(f"{b}_single") for b in bases],
+                         *[F.count_if(F.col(b) >= 2).alias(f"{b}_colliding") for b in bases])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(b).alias("basis"), "n_keys", F.col(f"{b}_single").alias("n_single"),
+                 F.col(f"{b}_colliding").alias("n_colliding")) for b in bases])))
 
 
 KV_COLLISION_SUMMARY_SQL = """

@@ -11,8 +11,8 @@ from keyfold.functions.text import first_char, hour_start, last_char
 from keyfold.operators import aggregate as A
 from keyfold.operators import folds
 from keyfold.operators import frequency as Q
-from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by, map_values
-from keyfold.plans.grid import sweep_answers
+from keyfold.operators.pairs import distinct_pairs, empty_pairs, flat_map_pairs, key_by, map_values, rekey
+from keyfold.plans.grid import range_answers, sweep_answers
 from keyfold.plans.suite import suite_answers
 from keyfold.sources import ranges
 from keyfold.sources.ranges import grid_ranges
@@ -38,8 +38,8 @@ def test_map_to_length_then_sum(keyed):
 
 
 def test_rekey_by_parity_then_distinct(keyed):
-    pairs = keyed.select((F.length("value") % 2).alias("key"), F.lit(None).cast("string").alias("value"))
-    assert [tuple(r) for r in pairs.distinct().collect()] == [(1, None)]
+    pairs = rekey(keyed, F.length("value") % 2, F.lit(None).cast("string"))
+    assert [tuple(r) for r in distinct_pairs(pairs, ["key", "value"]).collect()] == [(1, None)]
 
 
 def test_constant_key_and_last_character_sorted(keyed):
@@ -53,8 +53,8 @@ def test_concatenate_in_order(keyed):
 
 
 def test_sum_of_lengths_by_key(keyed):
-    out = keyed.groupBy("key").agg(F.sum(F.length("value")).alias("s"))
-    assert {r.key: r.s for r in out.collect()} == {"c": 6, "d": 3, "z": 5}
+    out = A.reduce_by_key(map_values(keyed, F.length), ["key"], "value", ("sum",))
+    assert {r.key: r.value_sum for r in out.collect()} == {"c": 6, "d": 3, "z": 5}
 
 
 def test_constant_reducer_marks_collisions(keyed):
@@ -124,8 +124,6 @@ def test_subtraction_over_slices(spark, slices, expected):
     df = spark.range(1000).select(F.lit(0).alias("key"), F.col("id").alias("pos"), F.col("id").alias("value"))
     positioned = folds.ordered_positions(df, ["key"], ["pos"])
     assert folds.sliced_first_minus_rest(positioned, ["key"], "value", slices).first().result == expected
-    bucketed = folds.ordered_positions(df, ["key"], ["pos"], bucket=F.floor(F.col("pos") / 37))
-    assert folds.sliced_first_minus_rest(bucketed, ["key"], "value", slices).first().result == expected
 
 
 def test_grid_runs_reproduce_the_sliced_answers(spark):
@@ -142,6 +140,21 @@ def test_grid_runs_reproduce_the_sliced_answers(spark):
     assert (answers[(1, "letters", "most")], answers[(1, "letters", "least_freq")]) == ("e", "1")
 
 
+def test_one_run_over_ten_million_integers(spark):
+    answers = {(r.name, r.metric): r.value for r in range_answers(spark, 10_000_000, 8).collect()}
+    assert [answers["digits", m] for m in ("most", "most_freq", "least", "least_freq")] == ["1", "7000000", "0", "5888890"]
+    assert [answers["letters", m] for m in ("most", "most_freq", "least", "least_freq")] == ["n", "84410000", "z", "1"]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 16, 17, 40])
+def test_sensitivity_equals_one_fold_per_slice_count(spark, n):
+    df = spark.range(n).select(F.lit(0).alias("key"), F.col("id").alias("pos"), (F.col("id") * 7 % 11 - 4).alias("value"))
+    positioned = folds.ordered_positions(df, ["key"], ["pos"])
+    counts = (1, 2, 3, 4, 8, 16)
+    results = {folds.sliced_first_minus_rest(positioned, ["key"], "value", p).first().result for p in counts}
+    assert folds.slice_sensitivity(positioned, ["key"], "value", counts).first().n_results == len(results)
+
+
 def test_sensitivity_flags_subtraction_but_not_addition(spark):
     df = spark.range(1000).select(F.lit(0).alias("key"), F.col("id").alias("pos"), F.col("id").alias("value"))
     positioned = folds.ordered_positions(df, ["key"], ["pos"])
@@ -162,7 +175,7 @@ def test_first_by_key_in_order(repeated):
 
 
 def test_distinct_pairs_of_repeated_keys(repeated):
-    out = repeated.select("key", "value").distinct()
+    out = distinct_pairs(repeated, ["key", "value"])
     assert sorted(tuple(r) for r in out.collect()) == [(0, "A"), (0, "B"), (0, "C"), (1, "D")]
 
 

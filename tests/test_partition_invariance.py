@@ -16,7 +16,7 @@ ORDER = ["emitted_at", "pair_id"]
 
 
 def _answers(df):
-    positioned = folds.ordered_positions(df.where("v IS NOT NULL"), ["k"], ORDER, bucket=hour_start("emitted_at"))
+    positioned = folds.ordered_positions(df.where("v IS NOT NULL"), ["k"], ORDER)
     return {
         "reduce": rows_of_spark(A.reduce_by_key(df, ["k"], "v", ("count", "min", "max", "sum", "mean"))),
         "first": rows_of_spark(A.first_by_order(df, ["k"], ["pair_id", "txt"], ORDER)),

@@ -9,11 +9,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.numbers import ONES, TENS, spell
 from keyfold.operators import approx, callbacks, folds
-from keyfold.operators.order import with_sorted_positions
 from keyfold.plans import lines, numbers, pairs
 
 
@@ -70,7 +70,7 @@ def test_tree_fold_equals_literal_rounds(spark, fan_in):
     groups = {g: [rng.randint(-10**6, 10**6) for _ in range(rng.choice([1, 2, 5, 17, 100, 300]))] for g in range(6)}
     rows = [(g, i, v) for g, vs in groups.items() for i, v in enumerate(vs)]
     df = spark.createDataFrame(rows, "g int, pos int, v bigint")
-    positioned = folds.ordered_positions(df, ["g"], ["pos"], bucket=F.floor(F.col("pos") / 7))
+    positioned = folds.ordered_positions(df, ["g"], ["pos"])
     got = {r.g: (r.result, r.rounds) for r in folds.tree_first_minus_rest(positioned, ["g"], "v", fan_in).collect()}
     assert got == {g: _tree_fold(vs, fan_in) for g, vs in groups.items()}
 
@@ -79,7 +79,7 @@ def test_sliced_fold_equals_literal_slices(spark):
     rng = random.Random(7)
     values = [rng.randint(-1000, 1000) for _ in range(97)]
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "g int, pos int, v bigint")
-    positioned = folds.ordered_positions(df, ["g"], ["pos"], bucket=F.floor(F.col("pos") / 10))
+    positioned = folds.ordered_positions(df, ["g"], ["pos"])
     for p in (1, 2, 5, 13, 97, 150):
         cut = [[v for i, v in enumerate(values) if ((i + 1) * p - 1) // len(values) == s] for s in range(p)]
         parts = [functools.reduce(lambda a, b: a - b, c) for c in cut if c]
@@ -157,9 +157,10 @@ def test_approx_distinct_of_nothing_is_zero(spark):
     assert approx.approx_distinct(df, "k", ["p"], with_total=True).where("p = 'a'").first()[1] == 0
 
 
-def test_positions_with_buckets_match_a_plain_window(spark, odd_dir):
+def test_positions_match_a_plain_window(spark, odd_dir):
     df = pairs.kv_pairs(spark, odd_dir).where("v IS NOT NULL")
-    plain = folds.ordered_positions(df, ["k"], pairs.ORDER)
+    by_key = Window.partitionBy("k")
+    plain = df.withColumns({"_i": F.row_number().over(by_key.orderBy(*pairs.ORDER)) - 1, "_n": F.count("*").over(by_key)})
     split = pairs.positioned_values(df)
     cols = ["pair_id", "_i", "_n"]
     a = {tuple(r) for r in plain.select(*cols).collect()}
@@ -172,7 +173,6 @@ def test_positions_with_buckets_match_a_plain_window(spark, odd_dir):
 def test_positions_never_need_a_global_window(spark, odd_dir):
     plan = pairs.kv_sort_pairs(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    assert with_sorted_positions is not None
 
 
 def test_python_reduce_with_early_flushes(spark, odd_dir, monkeypatch):

@@ -35,17 +35,23 @@ def skewed(spark):
 
 
 def test_hot_key_positions_are_numbered_by_many_tasks(spark, skewed, uncoalesced):
-    positioned = folds.ordered_positions(skewed, ["k"], ["emitted_at", "pair_id"],
-                                         bucket=hour_start("emitted_at"))
+    positioned = folds.ordered_positions(skewed, ["k"], ["emitted_at", "pair_id"])
     hot = positioned.where("k = 'hot'").select("_i", "_n", F.spark_partition_id().alias("p"))
     assert hot.select("p").distinct().count() > 1
     assert sorted(r._i for r in hot.collect()) == list(range(10000))
     assert {r._n for r in hot.select("_n").distinct().collect()} == {10000}
 
 
+def test_a_hot_key_within_one_hour_is_numbered_by_many_tasks(spark, skewed, uncoalesced):
+    at_once = skewed.withColumn("emitted_at", F.lit(dt.datetime(2026, 3, 2)).cast("timestamp_ntz"))
+    positioned = folds.ordered_positions(at_once, ["k"], ["emitted_at", "pair_id"]).where("k = 'hot'")
+    shares = [r["count"] for r in positioned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 10000 and max(shares) < 10000
+    assert [r._i for r in positioned.orderBy("pair_id").collect()] == list(range(10000))
+
+
 def test_hot_key_fold_is_exact(spark, skewed):
-    positioned = folds.ordered_positions(skewed, ["k"], ["emitted_at", "pair_id"],
-                                         bucket=hour_start("emitted_at"))
+    positioned = folds.ordered_positions(skewed, ["k"], ["emitted_at", "pair_id"])
     got = folds.sliced_first_minus_rest(positioned, ["k"], "v", 8).where("k = 'hot'").first().result
     values = [r.v for r in skewed.where("k = 'hot'").orderBy("emitted_at", "pair_id").collect()]
     n = len(values)
