@@ -7,11 +7,9 @@ its checkpoint: already processed files are not read again, and a micro-batch
 that was cut short is replayed with the same rows and the same state.
 
 Replays in the pair feed are identical copies of a row, so they share
-`emitted_at`. Jobs whose totals must hold whatever the order of the feed remember
-every pair id, so their state grows with the feed. The job that passes the
-feed on forgets ids that are older than the latest emission seen by `dedupe_horizon`,
-which bounds its state; a pair that arrives later than that is dropped as
-late. Set the horizon above the longest delay and disorder that the feed can have.
+`emitted_at`. Jobs that count each emission once keep the ids they have seen in
+files by day of emission, and compare a micro-batch with the days of its own rows
+only. No state grows with the feed, and pairs count however late they come.
 
 `trigger_once=True` (the default) processes everything available and stops,
 which is how a finite table is consumed; pass False to keep a query running.
@@ -19,6 +17,7 @@ which is how a finite table is consumed; pass False to keep a query running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +29,10 @@ from keyfold import storage
 from keyfold.functions.numbers import DIGITS, digit_counts
 from keyfold.functions.text import hour_start, word_tokens
 from keyfold.operators.aggregate import EXACT, exact_sum
+from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import KV_PAIRS, NUMBERS, TEXT_LINES
 from keyfold.streaming.feed import lateness_micros, read_stream, utc_instant
-from keyfold.streaming.tables import KeyUpsertTable
+from keyfold.streaming.tables import KeyUpsertTable, OnceTable
 
 LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
 
@@ -61,15 +61,22 @@ def _trigger(writer, run: StreamRun):
     return writer.trigger(availableNow=True) if run.trigger_once else writer
 
 
-def deduplicated_pairs(spark: SparkSession, source: str, run: StreamRun,
-                       dedupe_horizon: str | None = None) -> DataFrame:
-    """The pair feed as a stream, each pair_id once. With a horizon, older ids are forgotten."""
-    s = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger)
-    if dedupe_horizon is None:
-        return s.dropDuplicates(["pair_id"])
-    return (s.withColumn("_event", utc_instant("emitted_at"))
-            .withWatermark("_event", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["pair_id"]))
+def _each_batch(rows: DataFrame, run: StreamRun, apply: Callable[[DataFrame, int], object]) -> None:
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: apply(batch, batch_id)).option("checkpointLocation", run.checkpoint)
+    _finish(_trigger(writer, run).start(), run)
+
+
+def _merge_pairs(spark: SparkSession, source: str, run: StreamRun, aggregate: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per-key results over the streamed feed, each pair_id once, merged batch by batch."""
+    def store(session: SparkSession) -> KeyedStore:
+        return KeyedStore(session, run.path("table"), "pair_id", "emitted_date", aggregate, combine)
+
+    pairs = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger).select(
+        "pair_id", "k", "v", "txt", F.to_date("emitted_at").alias("emitted_date"))
+    _each_batch(pairs, run, lambda batch, batch_id: store(batch.sparkSession).merge(str(batch_id), batch))
+    merged = store(spark).current()
+    return aggregate(spark.createDataFrame([], pairs.schema)) if merged is None else merged
 
 
 def _upsert(updates: DataFrame, run: StreamRun, table: KeyUpsertTable) -> StreamingQuery:
@@ -81,34 +88,23 @@ def _upsert(updates: DataFrame, run: StreamRun, table: KeyUpsertTable) -> Stream
     return query
 
 
-SUM_BY_KEY = T.StructType([T.StructField("k", T.StringType()), T.StructField("n_pairs", T.LongType()),
-                           T.StructField("v_sum", T.DecimalType(38, 0))])
-
-
 def stream_kv_sum_by_key(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Running per-key emission counts and exact value sums, replays counted once."""
-    pairs = deduplicated_pairs(spark, source, run)
-    totals = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("n_pairs"),
-                                    F.coalesce(exact_sum("v"), F.lit(0).cast(EXACT)).alias("v_sum"))
-    table = KeyUpsertTable(spark, run.path("table"), ["k"], SUM_BY_KEY)
-    _upsert(totals, run, table)
-    return table.current()
-
-
-MARKED = T.StructType([T.StructField("k", T.StringType()), T.StructField("n_pairs", T.LongType()),
-                       T.StructField("value", T.StringType())])
+    return _merge_pairs(
+        spark, source, run,
+        lambda new: new.groupBy("k").agg(F.count(F.lit(1)).alias("n_pairs"),
+                                         F.coalesce(exact_sum("v"), F.lit(0).cast(EXACT)).alias("v_sum")),
+        lambda both: both.groupBy("k").agg(F.sum("n_pairs").alias("n_pairs"), F.sum("v_sum").cast(EXACT).alias("v_sum")))
 
 
 def stream_kv_mark_collisions(spark: SparkSession, source: str, run: StreamRun,
                               marker: str = "hello") -> DataFrame:
     """Per key its only text, or the marker once a second emission arrives."""
-    pairs = deduplicated_pairs(spark, source, run)
-    per_key = pairs.groupBy("k").agg(F.count(F.lit(1)).alias("n_pairs"), F.max("txt").alias("_one"))
-    marked = per_key.select("k", "n_pairs",
-                            F.when(F.col("n_pairs") == 1, F.col("_one")).otherwise(F.lit(marker)).alias("value"))
-    table = KeyUpsertTable(spark, run.path("table"), ["k"], MARKED)
-    _upsert(marked, run, table)
-    return table.current()
+    per_key = _merge_pairs(
+        spark, source, run,
+        lambda new: new.groupBy("k").agg(F.count(F.lit(1)).alias("n_pairs"), F.max("txt").alias("one")),
+        lambda both: both.groupBy("k").agg(F.sum("n_pairs").alias("n_pairs"), F.max("one").alias("one")))
+    return per_key.select("k", "n_pairs", F.when(F.col("n_pairs") == 1, F.col("one")).otherwise(F.lit(marker)).alias("value"))
 
 
 FIRST_BY_KEY = T.StructType([T.StructField("k", T.StringType()), T.StructField("pair_id", T.LongType()),
@@ -153,40 +149,30 @@ def stream_number_digit_frequency(spark: SparkSession, source: str, run: StreamR
     return table.current()
 
 
-def stream_kv_dedupe(spark: SparkSession, source: str, run: StreamRun,
-                     dedupe_horizon: str = "30 days") -> DataFrame:
+def stream_kv_dedupe(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """The feed with every emission exactly once, appended to a Parquet table."""
-    pairs = deduplicated_pairs(spark, source, run, dedupe_horizon).drop("_event")
-    writer = (pairs.writeStream.outputMode("append").format("parquet")
-              .option("path", run.path("table")).option("checkpointLocation", run.checkpoint))
-    _finish(_trigger(writer, run).start(), run)
-    return spark.read.schema(KV_PAIRS).parquet(run.path("table"))
+    table = OnceTable(spark, run.path("table"), "pair_id", "emitted_at", KV_PAIRS)
+    _each_batch(read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger), run, table.apply)
+    return table.rows()
 
 
-LATE_ROWS = T.StructType([T.StructField("pair_id", T.LongType()), T.StructField("k", T.StringType()),
-                          T.StructField("emitted_at", T.TimestampNTZType()),
-                          T.StructField("arrived_at", T.TimestampNTZType()),
-                          T.StructField("lateness_s", T.LongType())])
+ROUTED = T.StructType([T.StructField("pair_id", T.LongType()), T.StructField("k", T.StringType()),
+                       T.StructField("v", T.LongType()), T.StructField("txt", T.StringType()),
+                       T.StructField("emitted_at", T.TimestampNTZType()), T.StructField("arrived_at", T.TimestampNTZType()),
+                       T.StructField("producer", T.StringType()), T.StructField("lateness_s", T.LongType()),
+                       T.StructField("late", T.BooleanType())])
 
 
 def stream_late_row_quarantine(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Route pairs arriving more than two hours after emission to a side table and
     pass on-time pairs onward; each emission once."""
-    pairs = deduplicated_pairs(spark, source, run)
-    late = lateness_micros("emitted_at", "arrived_at") > LATE_AFTER_MICROS
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        # one write, so that the batch and its dedupe are computed once
-        batch.withColumns({
-            "late": late, "lateness_s": F.timestamp_diff("SECOND", F.col("emitted_at"), F.col("arrived_at"))}).write.mode(
-            "overwrite").partitionBy("late").parquet(run.path(f"pairs/batch={batch_id}"))
-
-    writer = pairs.writeStream.foreachBatch(route).option("checkpointLocation", run.checkpoint)
-    _finish(_trigger(writer, run).start(), run)
-    if not storage.exists(spark, run.path("pairs")):
-        return spark.createDataFrame([], LATE_ROWS)
-    stored = T.StructType([*LATE_ROWS.fields, T.StructField("late", T.BooleanType())])
-    return spark.read.schema(stored).parquet(run.path("pairs")).where("late").drop("late", "batch")
+    # both are folders of one table, so that each batch is written once
+    table = OnceTable(spark, run.path("pairs"), "pair_id", "emitted_at", ROUTED, split_by=["late"])
+    routed = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger).withColumns({
+        "lateness_s": F.timestamp_diff("SECOND", F.col("emitted_at"), F.col("arrived_at")),
+        "late": lateness_micros("emitted_at", "arrived_at") > LATE_AFTER_MICROS})
+    _each_batch(routed, run, table.apply)
+    return table.rows().where("late").select("pair_id", "k", "emitted_at", "arrived_at", "lateness_s")
 
 
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),

@@ -1,4 +1,8 @@
-"""Result tables that a streaming query updates once per micro-batch.
+"""Tables that a streaming query writes once per micro-batch.
+
+`OnceTable` takes each id once, however late or often its rows come. The table is its own
+memory of ids: rows lie in folders by day, and a batch is compared only with the days that
+its rows are from. So no state is held, and nothing is ever too late to be judged.
 
 `KeyUpsertTable` is merge-on-read. Each micro-batch writes only the rows of
 the keys it changed, as `delta/batch=<id>/`, then a commit marker; a batch
@@ -76,3 +80,36 @@ class KeyUpsertTable:
         if len(since) >= self.compact_every:
             self.current().write.mode("overwrite").parquet(self._snapshot_path(batch_id))
             storage.touch(self.spark, storage.join(self.root, "_commits", "snapshot", str(batch_id)))
+
+
+class OnceTable:
+    def __init__(self, spark: SparkSession, root: str, id_col: str, time_col: str, schema: T.StructType,
+                 split_by: Sequence[str] = ()):
+        """Rows with equal ids must have equal times. Columns in `split_by` get folders of their own."""
+        self.spark = spark
+        self.root = root
+        self.id_col = id_col
+        self.time_col = time_col
+        self.schema = schema
+        self.split_by = list(split_by)
+
+    def rows(self) -> DataFrame:
+        """All rows so far."""
+        if not storage.exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the rows of a micro-batch whose ids are new. A batch that runs again replaces its own rows."""
+        spark = batch.sparkSession
+        rows = batch.withColumn("day", F.to_date(self.time_col))
+        # the calendar days of one batch: a short list
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        folders = [f for f in (storage.join(self.root, f"day={d}") for d in days) if storage.exists(spark, f)]
+        new = rows.dropDuplicates([self.id_col])
+        if folders:
+            ids = T.StructType([self.schema[self.id_col], T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())])
+            known = spark.read.schema(ids).option("basePath", self.root).parquet(*folders).where(F.col("batch") < batch_id)
+            new = new.join(known, ["day", self.id_col], "left_anti")
+        (new.select(*self.schema.names, "day", F.lit(batch_id).alias("batch")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch", *self.split_by).parquet(self.root))

@@ -3,6 +3,7 @@ are no-ops when repeated, and streams that resume after a stop."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -16,7 +17,7 @@ from keyfold.plans import ingest, numbers, pairs, streams
 from keyfold.sources.tables import SchemaMismatch, read_path
 from keyfold.streaming import jobs
 from keyfold.streaming.jobs import StreamRun
-from keyfold.streaming.tables import KeyUpsertTable
+from keyfold.streaming.tables import KeyUpsertTable, OnceTable
 
 
 def _scratch() -> str:
@@ -157,6 +158,28 @@ def test_streams_lose_nothing_of_a_feed_out_of_order(spark, odd_dir, job, sql):
     assert_same(job(spark, feed, run), duck(odd_dir), sql)
 
 
+def test_stream_keeps_pairs_of_any_age_once(spark):
+    # made-up pairs: the second file holds a replay of the first, and a pair from months before, twice
+    columns = "pair_id bigint, k string, v bigint, txt string, emitted_at timestamp_ntz, arrived_at timestamp_ntz, producer string"
+    now, old = dt.datetime(2026, 3, 2, 12), dt.datetime(2025, 11, 1)
+    first, late = (1, "a", 5, None, now, now, "p"), (2, None, None, "x", old, now, "p")
+    feed, kept, sums = os.path.join(_scratch(), "feed"), StreamRun(_scratch()), StreamRun(_scratch())
+    for rows in ([first], [first, late, late], [late]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(feed)
+        result, totals = jobs.stream_kv_dedupe(spark, feed, kept), jobs.stream_kv_sum_by_key(spark, feed, sums)
+    assert sorted(map(tuple, result.collect())) == [first, late]
+    assert {tuple(r) for r in totals.collect()} == {("a", 1, 5), (None, 1, 0)}
+
+
+def test_once_table_replaces_a_batch_that_runs_again(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("at", T.TimestampNTZType())])
+    table, day = OnceTable(spark, os.path.join(_scratch(), "t"), "id", "at", schema), dt.datetime(2026, 3, 2)
+    assert table.rows().isEmpty()
+    for batch_id, ids in ((0, [1, 2]), (1, [2, 3]), (1, [2, 3]), (2, []), (3, [1])):
+        table.apply(spark.createDataFrame([(i, day) for i in ids], schema), batch_id)
+    assert sorted(r.id for r in table.rows().collect()) == [1, 2, 3]
+
+
 def test_store_takes_an_empty_first_batch(spark, odd_dir):
     rows = pairs.kv_pairs(spark, odd_dir)
     store = ingest.key_totals_store(spark, _scratch())
