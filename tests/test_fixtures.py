@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.numbers import spell
-from keyfold.functions.text import first_char, hour_start, last_char
+from keyfold.functions.text import first_char, hour_start, last_char, word_tokens
 from keyfold.operators import aggregate as A
 from keyfold.operators import folds
 from keyfold.operators import frequency as Q
@@ -245,3 +245,14 @@ def test_hours_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set(key, before)
     assert hours == ["2026-03-08 02:00:00", "2026-11-01 01:00:00"]
+
+
+@pytest.mark.parametrize("text, tokens", [
+    ("\u039f\u0394\u039f\u03a3", ["\u03bf\u03b4\u03bf\u03c2"]),  # a final sigma
+    ("\u0130X", ["i\u0307x"]),  # a dotted capital I
+    ("Cafe\u0301", ["caf\u00e9"]),  # a decomposed accent
+    ("one\u00a0TWO", ["one", "two"]),  # a no-break space
+    ("one\u200btwo", ["one", "two"]),  # a zero-width space
+    ("it's 3.5", ["it", "s", "3", "5"]), ("", []), (None, [])], ids=ascii)
+def test_tokens_of_unusual_characters(spark, text, tokens):
+    assert spark.createDataFrame([(text,)], "t string").select(word_tokens("t")).first()[0] == tokens
