@@ -136,6 +136,8 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = keyed.dropDuplicates([id_column, "_key"]).join(
         rows, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")))
     words = F.regexp_extract_all(F.col(text_column), F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("_used", lambda u: F.slice(words, (u["first_word"] + 1).cast("int"), u["words"].cast("int")))), "")
+    # the words are an element of an array here, so that the text is split once and not for each block
+    cut = F.array_join(F.flatten(F.flatten(F.transform(F.array(words), lambda w: F.transform(
+        "_used", lambda u: F.slice(w, (u["first_word"] + 1).cast("int"), u["words"].cast("int")))))), "")
     return found.withColumn(text_column, F.when(F.col("_words") == F.col("size"), F.col(text_column)).otherwise(
         F.btrim(cut, F.lit(SPACES)))).select(*docs.columns)
