@@ -25,17 +25,22 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat id and text one is kept. Documents without words all stay.
+    NULL ids come last; of several texts with that id one is kept, and so is one
+    of rows that repeat id and text. Documents without words all stay.
     """
     groups = stored(near_duplicates.near_duplicates(docs), "groups")
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_dropped")).distinct()
     keyed = docs.withColumn("_key", F.xxhash64("text"))
-    left = keyed.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_dropped")), "left_anti")
-    winners = groups.where("kept and n_shingles > 0")
-    if winners.groupBy("component_id", "doc_id", "n_shingles").count().where("count > 1").isEmpty():
+
+    def among(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+        texts = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_found")).distinct()
+        return rows.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_found")), how)
+
+    left = among(keyed, groups.where("not chosen"), "left_anti")
+    repeated = groups.where("chosen and n_shingles > 0").groupBy("doc_id", "text_key").count().where("count > 1")
+    if repeated.isEmpty():
         return left.drop("_key")
-    wordless = mixing.word_count("text") == 0
-    return left.where(~wordless).dropDuplicates(["doc_id"]).union(left.where(wordless)).drop("_key")
+    once = among(left, repeated, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return among(left, repeated, "left_anti").union(once).drop("_key")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

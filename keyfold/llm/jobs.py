@@ -93,4 +93,4 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their runs of four words."""
-    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=4).drop("text_key")
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=4).drop("text_key", "chosen")

@@ -173,8 +173,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """Group documents with similar word shingles.
 
     Returns one row for each document: id, text_key (xxhash64 of the text),
-    n_shingles, component_id (the smallest id in the group) and kept (whether
-    the document has that id). Words end at ASCII white space, A-Z count as a-z. A text with
+    n_shingles, component_id (the smallest id in the group), kept (whether
+    the document has that id) and chosen (whether it also has the smallest text_key of
+    those with that id, so that one text is chosen in each group whatever its ids). Words end at ASCII white space, A-Z count as a-z. A text with
     fewer words than a shingle is one shingle; one without words, or NULL, is a group of its own.
     NULL ids count as larger than others; a group of NULL ids alone has a NULL component_id and is kept.
     Repeated rows are copies like any other. An empty table gives no rows.
@@ -217,10 +218,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     rooted = described.select("id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
-    least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
+    least = rooted.where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("least"))
+    alone = F.col("root").isNull()
     return rooted.join(least, "root", "left").select(
         F.col("id").alias(id_column), "text_key", "n_shingles",
-        F.when(F.col("root").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")).withColumn(
+        F.when(alone, F.col("id")).otherwise(F.col("least.id")).alias("component_id"),
+        (alone | F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_key") == F.col("least.text_key"))).alias("chosen")).withColumn(
         "kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 
 

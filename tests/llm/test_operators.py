@@ -11,6 +11,7 @@ import pytest
 from samples import prose
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyfold.llm import (archives, decontamination, importance, mixing, near_duplicates, ngram_model, quality_rules, token_files,
                          toxicity, url_filters, words)
 from keyfold.storage import fresh_folder
@@ -58,6 +59,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == {doc: least[g] for (doc, _), g in zip(rows, group)}
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [prose(i, 50) for i in range(6)]
+    near = texts[0] + " more"
+    rows = [(None, texts[0]), (None, near), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[4]),
+            (8, texts[5]), (None, texts[5]), (None, None), (None, None), (9, "")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    found = Counter((r.doc_id, texts[0] if r.text == near else r.text) for r in kept)
+    assert found == Counter([(None, t) for t in texts[:3]] + [(7, texts[3]), (7, texts[4]), (8, texts[5]), (None, None), (None, None), (9, "")])
+
+
 def test_benchmark_spans_are_the_hit_words(spark):
     item = prose(50, 20)
     docs = [(1, f'É "{item.upper()}", {prose(51, 30)}'), (2, prose(52, 50)), (3, None), (4, "Short answer!"), (5, " ".join(item.split()[:12]))]
