@@ -8,7 +8,8 @@ a document score, the probability that any of them is, and point out the offendi
 without evidence are left out, else the length of a clean text would count against it.)
 
 Labels mark documents, not words. Words to learn from are labelled first: in
-toxic documents, those with word forms that many toxic documents have and clean ones lack.
+toxic documents, those with word forms that toxic documents have far more often than clean ones.
+Clean documents may quote an insult or be labelled wrongly: the field's weights settle mixed evidence.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from keyfold.llm.words import PUNCTUATION, Words, hash_words, mix, shingles, sli
 FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 2_000, 3_000, 50_000
 PREFIXES = (4, 5, 6)
 STEPS = 60
+#: How many times as often toxic documents have a word form to learn from as clean ones.
+APART = 5
 
 
 @dataclass(frozen=True)
@@ -118,16 +121,36 @@ def _document_counts(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def telling_features(features: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Features that toxic documents have and clean ones lack, in so many documents that chance
-    would not give a single one."""
-    docs = [features[a:b].reshape(-1) for a, b in zip(offsets[:-1], offsets[1:])]
-    known, times = _document_counts([d[d != 0] for d, t in zip(docs, toxic) if t])
-    least = max(3, int(np.ceil(np.log(0.01 / max(1, len(known))) / np.log(min(0.9, toxic.mean() + 1e-9)))))
-    known, times = known[times >= least], times[times >= least]
-    clean, in_clean = _document_counts([d[find(d, known) < len(known)] for d, t in zip(docs, toxic) if not t])
-    often = np.zeros(len(known), np.int64)
-    often[np.searchsorted(known, clean)] = in_clean
-    return known[often <= 0.01 * times]
+    """Features that toxic documents have several times as often as clean ones, in more documents than chance would give.
+
+    Toxic documents with such a feature are then set aside. The others are fewer, so that a
+    rare insult stands out among them; this goes on until nothing new is found.
+    """
+    docs = [np.unique(features[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    ill, well = [d[d != 0] for d, t in zip(docs, toxic) if t], [d for d, t in zip(docs, toxic) if not t]
+    known, times = _document_counts(ill)
+    limit = np.log(max(1, len(known)) / 0.01)
+    known, times = known[times >= 3], times[times >= 3]
+    ids, in_clean = _document_counts([d[find(d, known) < len(known)] for d in well])
+    clean = np.zeros(len(known), np.int64)
+    clean[np.searchsorted(known, ids)] = in_clean
+    # one more document, spread like the sample, keeps the rates of rare features from being 0
+    share = len(ill) / max(1, len(docs))
+    apart = (times + share) * len(well) >= APART * (clean + 1 - share) * len(ill)
+    known, clean = known[apart], clean[apart]
+    told, left = np.zeros(len(known), bool), [np.searchsorted(known, d[find(d, known) < len(known)]) for d in ill]
+    while left:
+        share = min(0.9, len(left) / (len(left) + len(well)))
+        times = np.bincount(np.concatenate(left), minlength=len(known))
+        both = np.maximum(times + clean, 1)
+        # Chernoff's bound of the chance that so many of the documents with a feature are toxic
+        surprise = times * np.log(np.maximum(times, 1) / both / share) + clean * np.log(np.maximum(clean, 1) / both / (1 - share))
+        new = ~told & (times >= 3) & (times > share * both) & (surprise >= limit)
+        if not new.any():
+            break
+        told |= new
+        left = [d for d in left if not told[d].any()]
+    return known[told]
 
 
 def _different(words: Words) -> np.ndarray:

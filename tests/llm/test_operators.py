@@ -124,6 +124,17 @@ def test_toxic_words_are_found_in_unseen_text(spark):
     assert all("grumbol" in r.text[s.start:s.end] for r in found for s in r.toxic_spans)
 
 
+def test_insults_are_learned_if_rare_or_quoted(spark):
+    # made-up insults: "grumbol" is also in some clean documents, "snarvik" in few toxic ones
+    def insult(i):
+        return " you snarvik" if i % 100 == 0 else " you grumbol" if i % 4 == 0 or i % 50 == 1 else ""
+    docs = [(i, prose(i, 40) + insult(i)) for i in range(1000)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(800)], "doc_id bigint, toxic int")
+    found = toxicity.find_toxic_text(frame.where("doc_id >= 800"), toxicity.fit(frame, labels)).collect()
+    assert all((r.toxicity >= 0.5) == bool(insult(r.doc_id)) for r in found)
+
+
 def test_archives_give_back_every_payload(spark):
     pages = [(1, "http://a/", prose(1, 20_000)), (2, "http://b/", "é" * 900), (3, None, "é" * 900), (4, "x", None), (5, "y", "WARC/1.1\r\n\r\n")]
     path = fresh_folder(spark, "archives")
