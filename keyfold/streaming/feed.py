@@ -1,4 +1,4 @@
-"""Reading tables as streams, and event-time columns for watermarks.
+"""Reading tables as streams, and how late their rows arrive.
 
 The stream source is Spark's file source with a declared schema: every new
 Parquet file in the folder becomes input of a later micro-batch, and the
@@ -28,16 +28,5 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def utc_instant(ntz: str) -> Column:
-    """The wall-clock time of a TIMESTAMP_NTZ column read as UTC, as a TIMESTAMP.
-
-    Watermarks need a TIMESTAMP column; reading the wall clock as UTC keeps
-    hour boundaries on the hour whatever the session time zone is.
-    """
-    c = F.col(ntz)
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
-
-
 def lateness_micros(emitted: str, arrived: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.col(emitted), F.col(arrived))

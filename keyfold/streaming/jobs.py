@@ -17,10 +17,10 @@ which is how a finite table is consumed; pass False to keep a query running.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +31,7 @@ from keyfold.functions.text import hour_start, word_tokens
 from keyfold.operators.aggregate import EXACT, exact_sum
 from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import KV_PAIRS, NUMBERS, TEXT_LINES
-from keyfold.streaming.feed import lateness_micros, read_stream, utc_instant
+from keyfold.streaming.feed import lateness_micros, read_stream
 from keyfold.streaming.tables import KeyUpsertTable, OnceTable
 
 LATE_AFTER_MICROS = 2 * 3600 * 1_000_000
@@ -67,13 +67,14 @@ def _each_batch(rows: DataFrame, run: StreamRun, apply: Callable[[DataFrame, int
 
 
 def _merge_pairs(spark: SparkSession, source: str, run: StreamRun, aggregate: Callable[[DataFrame], DataFrame],
-                 combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                 combine: Callable[[DataFrame], DataFrame], columns: Sequence[Column | str] = ("k", "v", "txt"),
+                 where: Column | str = "true") -> DataFrame:
     """Per-key results over the streamed feed, each pair_id once, merged batch by batch."""
     def store(session: SparkSession) -> KeyedStore:
         return KeyedStore(session, run.path("table"), "pair_id", "emitted_date", aggregate, combine)
 
-    pairs = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger).select(
-        "pair_id", "k", "v", "txt", F.to_date("emitted_at").alias("emitted_date"))
+    pairs = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger).where(where).select(
+        "pair_id", *columns, F.to_date("emitted_at").alias("emitted_date"))
     _each_batch(pairs, run, lambda batch, batch_id: store(batch.sparkSession).merge(str(batch_id), batch))
     merged = store(spark).current()
     return aggregate(spark.createDataFrame([], pairs.schema)) if merged is None else merged
@@ -175,49 +176,15 @@ def stream_late_row_quarantine(spark: SparkSession, source: str, run: StreamRun)
     return table.rows().where("late").select("pair_id", "k", "emitted_at", "arrived_at", "lateness_s")
 
 
-WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampNTZType()),
-                              T.StructField("k", T.StringType()), T.StructField("n_pairs", T.LongType())])
-
-
-def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet past the watermark)."""
-    for operator in (0, 1):
-        state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-        key_fields = state.schema["key"].dataType.fieldNames()
-        if "window" in key_fields and "k" in key_fields:
-            # the hour column is kept under a generated name next to the window
-            hour = [f for f in key_fields if f not in ("window", "k")][0]
-            count_field = state.schema["value"].dataType.fieldNames()[0]
-            return state.select(F.col(f"key.{hour}").cast("timestamp_ntz").alias("window_start"),
-                                F.col("key.k").alias("k"),
-                                F.col(f"value.{count_field}").cast("bigint").alias("n_pairs"))
-    raise RuntimeError("no window state found in " + checkpoint)
-
-
-def stream_kv_windowed_counts(spark: SparkSession, source: str, run: StreamRun,
-                              allowed_delay: str = "3 hours") -> DataFrame:
+def stream_kv_windowed_counts(spark: SparkSession, source: str, run: StreamRun) -> DataFrame:
     """Emissions per key in tumbling hours of emission time, late pairs left out.
 
-    A pair is late when it arrives more than two hours after emission. On-time
-    pairs arrive in emission order give or take two hours, so a watermark
-    `allowed_delay` behind the latest emission closes each hour once no
-    on-time pair can still fall in it; closed hours are appended to the
-    table and their state is dropped. Once a finite feed is consumed, the
-    hours still open are read from the query's state and added to the result.
+    A pair is late when it arrives more than two hours after emission, whenever
+    it is delivered. Windows stay open: pairs of a later batch correct them.
     """
-    s = read_stream(spark, source, KV_PAIRS, run.max_files_per_trigger)
-    on_time = s.where(lateness_micros("emitted_at", "arrived_at") <= LATE_AFTER_MICROS)
-    counted = (on_time.withColumn("_event", utc_instant("emitted_at"))
-               .withWatermark("_event", allowed_delay)
-               .dropDuplicatesWithinWatermark(["pair_id"])
-               .groupBy(F.window("_event", "1 hour"),
-                        hour_start("emitted_at").alias("window_start"), "k")
-               .agg(F.count(F.lit(1)).alias("n_pairs"))
-               .select("window_start", "k", "n_pairs"))
-    writer = (counted.writeStream.outputMode("append").format("parquet")
-              .option("path", run.path("table")).option("checkpointLocation", run.checkpoint))
-    _finish(_trigger(writer, run).start(), run)
-    closed = spark.read.schema(WINDOW_COUNTS).parquet(run.path("table"))
-    if not run.trigger_once:
-        return closed
-    return closed.unionByName(_open_windows(spark, run.checkpoint))
+    return _merge_pairs(
+        spark, source, run,
+        lambda new: new.groupBy("window_start", "k").agg(F.count(F.lit(1)).alias("n_pairs")),
+        lambda both: both.groupBy("window_start", "k").agg(F.sum("n_pairs").alias("n_pairs")),
+        columns=[hour_start("emitted_at").alias("window_start"), "k"],
+        where=lateness_micros("emitted_at", "arrived_at") <= LATE_AFTER_MICROS)

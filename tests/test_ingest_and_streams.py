@@ -143,6 +143,7 @@ def test_upsert_table_keeps_newest_row_per_key_across_compactions(spark):
 @pytest.mark.parametrize("job, sql", [
     (jobs.stream_kv_sum_by_key, streams.STREAM_KV_SUM_BY_KEY_SQL),
     (jobs.stream_kv_mark_collisions, streams.STREAM_KV_MARK_COLLISIONS_SQL),
+    (jobs.stream_kv_windowed_counts, streams.STREAM_KV_WINDOWED_COUNTS_SQL),
     (jobs.stream_kv_dedupe, streams.STREAM_KV_DEDUPE_SQL),
     (jobs.stream_late_row_quarantine, streams.STREAM_LATE_ROW_QUARANTINE_SQL)], ids=lambda x: getattr(x, "__name__", ""))
 def test_streams_lose_nothing_of_a_feed_out_of_order(spark, odd_dir, job, sql):
