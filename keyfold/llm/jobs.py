@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log probability of each document by a bigram model of nine tenths of them, beside that of single words."""
+    """Log probability of each document by a trigram model of nine tenths of them, beside that of single words."""
     docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), id_remainder("doc_id", 10) == 0
     model = ngram_model.train(docs.where(~held_out))
     return ngram_model.score(docs.withColumn("held_out", held_out), model).select(

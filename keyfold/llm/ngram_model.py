@@ -1,26 +1,27 @@
-"""An interpolated modified Kneser-Ney bigram model, counted in Spark.
+"""An interpolated modified Kneser-Ney model of any order, counted in Spark.
 
 Training
 1. Every task counts the words of its texts as 64-bit hashes. Counts meet by hash
    range, and each range is stored as a sorted array. A word's id is its place in them.
-2. Every task counts pairs of neighbouring ids. Pairs meet by their first word; the pairs of
-   frequent words are dealt out further, in proportion to their count. Each share is a sorted
-   array of pairs with their counts.
-3. For each word, the shares are added up: how often it is a context, with how many
-   different successors seen once, twice or more often, and after how many
-   different words it occurs.
+2. Every task counts runs of as many neighbouring ids as the order says. Runs meet by their last word but
+   one; those of frequent words and contexts are dealt out further, in proportion to their count. Each share is a
+   sorted array of 64-bit hashes of runs with their counts, and one of their contexts: how often each occurs, with how
+   many different successors seen once, twice or more often.
+3. Runs without their first word are counted and stored likewise, by how many different words they follow,
+   and so on down to single words.
 
-Scoring tasks map the arrays into memory and look up sorted blocks of pairs.
+Scoring tasks map the arrays into memory and look up sorted blocks of runs.
 
 Counts travel as packed arrays, not as a row for each word, and nothing of the
-corpus is gathered in one place. A text is its words and one end marker, which is also
+corpus is gathered in one place. A text is its words and one end marker; end markers are also
 what comes before the first word.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.llm.shared_files import map_array, write_array
-from keyfold.llm.tables import ship_package, stored, without
+from keyfold.llm.tables import ship_package, without
 from keyfold.llm.words import END_OF_TEXT, hash_words, mix, slices
 from keyfold.storage import fresh_folder
 
-#: Training tokens for each range of words and each share of pairs; bounds what a task holds.
-WORD_TOKENS, PAIR_TOKENS = 16_000_000, 4_000_000
+#: Training tokens for each range of words and each share of runs; bounds what a task holds.
+WORD_TOKENS, RUN_TOKENS = 16_000_000, 4_000_000
 _PACKED = "part int, keys binary, counts binary"
+_LEVELS = f"level int, {_PACKED}, n bigint"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +64,18 @@ def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Record
         pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], names=["part", "keys", "counts"])
 
 
+def _packed_runs(part: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Runs are sorted and travel byte by byte, all first bytes before all second ones: so they compress to a fraction."""
+    order = np.argsort((runs[:, 0].astype(np.uint64) << np.uint64(32)) | runs[:, 1])
+    packed = _packed(part[order], runs[order], counts[order])
+    planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 4 * runs.shape[1]).T.tobytes() for x in packed.column("keys")]
+    return packed.set_column(1, "keys", pa.array(planes, pa.binary()))
+
+
+def _unpacked_runs(packed: bytes, level: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4 * level, -1).T).view(np.uint32)
+
+
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum the counts (rows) of equal keys; keys come out sorted."""
     order = np.argsort(keys, kind="stable")
@@ -84,9 +98,10 @@ class Model:
     n_words: int                     # different words
     n_tokens: int
     shares: int
-    n_pairs: int = 0
-    discounts: tuple[float, ...] = ()       # for pairs seen 0, 1, 2 and more times
-    word_discounts: tuple[float, ...] = ()  # for words after 0, 1, 2 and more different words
+    order: int
+    n_pairs: int = 0                 # different pairs of neighbours
+    discounts: tuple[tuple[float, ...], ...] = ()  # for runs of 1, 2 and more words: what counts of 0, 1, 2 and more lose
+    rest: float = 0.0                # the part of the mass that goes to all words alike
 
     def array(self, name: str, part: int) -> np.ndarray:
         return map_array(f"{self.folder}/{name}-{part}.npy")
@@ -106,20 +121,61 @@ class Model:
             counts[here] = np.where(found, self.array("counts", part)[at], 0)
         return ids, counts
 
-    def share_of(self, pairs: np.ndarray, first_counts: np.ndarray) -> np.ndarray:
-        """The share a pair is stored in; frequent first words have several."""
-        spread = (first_counts * self.shares // max(1, self.n_tokens) + 1).astype(np.uint64)
-        return ((mix(pairs >> np.uint64(32)) + mix(pairs) % spread) % np.uint64(self.shares)).astype(np.int32)
+    def counts_of(self, ids: np.ndarray) -> np.ndarray:
+        """How often each of some known words occurs."""
+        out, parts = np.zeros(ids.shape, np.int64), np.searchsorted(self.firsts, ids, "right") - 1
+        for part in np.unique(parts):
+            here = parts == part
+            out[here] = self.array("counts", part)[ids[here] - self.firsts[part]]
+        return out
+
+    @property
+    def common_parts(self) -> int:
+        """Parts that hold the contexts whose runs are in several shares; they are numbered after the shares."""
+        return self.shares // 16 + 1
+
+    def places(self, runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of runs and of their contexts, and where each is stored; `counts` has those of the runs' words."""
+        context = np.zeros(len(runs), np.uint64)
+        for i in range(runs.shape[1] - 1):
+            context = mix(context * np.uint64(3) + runs[:, i] + np.uint64(1))
+        run = mix(context * np.uint64(3) + runs[:, -1] + np.uint64(1))
+
+        def spread(times: np.ndarray) -> np.ndarray:
+            return (times * self.shares // max(1, self.n_tokens) + 1).astype(np.uint64)
+
+        # a context is no more frequent than its rarest word
+        own = spread(counts[:, :-1].min(axis=1))
+        share = ((mix(runs[:, -2].astype(np.uint64)) >> np.uint64(1)) + context % spread(counts[:, -2]) + run % own) % np.uint64(self.shares)
+        common = np.uint64(self.shares) + context % np.uint64(self.common_parts)
+        return run, context, share.astype(np.int32), np.where(own > 1, common, share).astype(np.int32)
+
+    def fetch(self, keys: np.ndarray, parts: np.ndarray, name: str, values: str, columns: tuple[int, ...] = ()) -> np.ndarray:
+        """Stored values of keys, 0 for unknown ones."""
+        out, order = np.zeros((len(keys), *columns), np.int64), np.lexsort((keys, parts))
+        cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
+        for first, last in zip(cuts, [*cuts[1:], len(order)]):
+            rows = order[first:last]
+            known = self.array(name, parts[rows[0]])
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
+                found = known[at] == keys[rows]
+                out[rows[found]] = self.array(values, parts[rows[0]])[at[found]]
+        return out
 
 
 def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids and counts of all tokens, ids of those before them with their counts, and offsets."""
+    """Ids and counts of the different words, the run that ends in each token as places in them, and offsets."""
     hashes, offsets = tokens(texts)
     different, back = np.unique(hashes, return_inverse=True)
     end = np.searchsorted(different, END_OF_TEXT)
     ids, counts = model.look_up(different)
-    before = np.concatenate([[end], back[:-1]])
-    return ids, counts, np.stack([before, back]), offsets
+    place = np.arange(len(back)) - np.repeat(offsets[:-1], np.diff(offsets))
+    runs = np.full((len(back), model.order), end, np.int32)
+    for i in range(model.order):
+        inside = np.flatnonzero(place >= i)
+        runs[inside, model.order - 1 - i] = back[inside - i]
+    return ids, counts, runs, offsets
 
 
 def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -137,46 +193,77 @@ def store_words(frame: pd.DataFrame, folder: str) -> pd.DataFrame:
     return pd.DataFrame({"part": [part], "n": [len(keys)], "total": [int(counts.sum())]})
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+def count_runs(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in slices(batch.column("text"), 1 << 24):
-            ids, counts, places, _ = _coded(model, batch.column("text").slice(a, b - a))
-            keys, times = np.unique((ids[places[0]].astype(np.uint64) << np.uint64(32)) | ids[places[1]].astype(np.uint64),
-                                    return_counts=True)
-            order = np.argsort(ids, kind="stable")
-            first = counts[order][np.searchsorted(ids[order], (keys >> np.uint64(32)).astype(np.int64))]
-            yield _packed(model.share_of(keys, first), keys, times.astype(np.uint32))
+            ids, counts, runs, _ = _coded(model, batch.column("text").slice(a, b - a))
+            keys, _, shares, _ = model.places(ids.astype(np.uint32)[runs], counts[runs])
+            _, first, times = np.unique(keys, return_index=True, return_counts=True)
+            yield _packed_runs(shares[first], ids.astype(np.uint32)[runs[first]], times.astype(np.uint32))
 
 
-def store_pairs(frame: pd.DataFrame, model: Model) -> pd.DataFrame:
-    """Store a share of pairs; give what it adds to the statistics of words, by range of words."""
-    part = int(frame["part"].iloc[0])
-    keys, counts = _gathered(frame, "u8", "u4")
-    write_array(f"{model.folder}/pairs-{part}.npy", keys)
-    write_array(f"{model.folder}/times-{part}.npy", counts)
-    first, second = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    as_context = np.stack([counts.astype(np.int64), counts == 1, counts == 2, counts > 2, counts < 0], axis=1)
-    contexts, sums = _added(first, as_context)
-    after, times = np.unique(second, return_counts=True)
-    continued = np.zeros((len(after), 5), np.int64)
-    continued[:, 4] = times
-    ids, stats = _added(np.concatenate([contexts, after]), np.concatenate([sums, continued]))
-    which = np.searchsorted(model.firsts, ids, "right") - 1
-    rows = _packed(which, ids, stats).to_pandas()
-    rows["n"] = 0
-    seen = [int((counts == i).sum()) for i in (1, 2, 3, 4)]
-    return pd.concat([rows, pd.DataFrame({"part": [-i for i in (1, 2, 3, 4, 5)], "keys": [b""] * 5, "counts": [b""] * 5,
-                                          "n": [*seen, len(keys)]})])[["part", "keys", "counts", "n"]]
-
-
-def store_statistics(frame: pd.DataFrame, model: Model) -> pd.DataFrame:
-    part = int(frame["part"].iloc[0])
-    ids, stats = _gathered(frame, "i8", "i8", 5)
-    size = [*model.firsts, model.n_words][part + 1] - model.firsts[part]
-    table = np.zeros((size, 5), np.int64)
-    table[ids - model.firsts[part]] = stats
-    write_array(f"{model.folder}/statistics-{part}.npy", table)
-    return pd.DataFrame({f"n{i}": [int((table[:, 4] == i).sum())] for i in (1, 2, 3, 4)} | {"n5": [int((table[:, 4] > 2).sum())]})
+def _rows(level: int, packed: pa.RecordBatch) -> pd.DataFrame:
+    return packed.to_pandas().assign(level=level, n=0)
+
+
+def _totals(level: int, part: int, numbers: list[int]) -> pd.DataFrame:
+    """Numbers to be added up over the parts of a level, and which part they are from."""
+    return pd.DataFrame({"level": 0, "part": [8 * level + i for i in range(len(numbers))],
+                         "keys": [np.int32(part).tobytes(), *[b""] * (len(numbers) - 1)], "counts": b"", "n": numbers})
+
+
+def store_level(frame: pd.DataFrame, model: Model) -> pd.DataFrame:
+    """Store one part of a level, and give what it adds to others.
+
+    Levels are the lengths of runs; negative ones have the contexts that several shares have runs of,
+    and 0 has totals.
+    """
+    level, part = int(frame["level"].iloc[0]), int(frame["part"].iloc[0])
+    if level == 0:
+        out = [pd.DataFrame({"level": [0], "part": [part], "keys": [b"".join(frame["keys"])], "counts": [b""], "n": [int(frame["n"].sum())]})]
+    elif level < 0:
+        _store_contexts(model, -level, part, *_gathered(frame, "u8", "i8", 4))
+        out = [_totals(-level, part, [0])]
+    elif level == 1:
+        ids, after = _gathered(frame, "u4", "u4")
+        table = np.zeros([*model.firsts, model.n_words][part + 1] - model.firsts[part], np.int64)
+        table[ids - model.firsts[part]] = after
+        write_array(f"{model.folder}/after-{part}.npy", table)
+        out = [_totals(1, part, [0, *(int((after == i).sum()) for i in (1, 2, 3, 4)), int((after > 2).sum()), int(table.sum())])]
+    else:
+        out = _store_runs(frame, model, level, part)
+    return pd.concat(out)[["level", "part", "keys", "counts", "n"]]
+
+
+def _store_contexts(model: Model, level: int, part: int, keys: np.ndarray, followed: np.ndarray) -> None:
+    """Contexts that occur once are left out: that they occur is known from the shorter runs."""
+    keys, followed = keys[followed[:, 0] > 1], followed[followed[:, 0] > 1]
+    write_array(f"{model.folder}/contexts{level}-{part}.npy", keys)
+    write_array(f"{model.folder}/followed{level}-{part}.npy", followed.astype(np.uint32 if followed.max(initial=0) < 1 << 32 else np.int64))
+
+
+def _store_runs(frame: pd.DataFrame, model: Model, level: int, part: int) -> list[pd.DataFrame]:
+    runs, times = np.concatenate([_unpacked_runs(x, level) for x in frame["keys"]]), np.frombuffer(b"".join(frame["counts"]), "u4")
+    keys, contexts, _, homes = model.places(runs, model.counts_of(runs))
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    times, order = np.add.reduceat(times[order], first), order[first]
+    write_array(f"{model.folder}/runs{level}-{part}.npy", keys[order])
+    write_array(f"{model.folder}/times{level}-{part}.npy", times.astype(np.min_scalar_type(times.max())))
+    runs, contexts, common = runs[order], contexts[order], homes[order] >= model.shares
+    followed = np.stack([times.astype(np.int64), times == 1, times == 2, times > 2], axis=1)
+    _store_contexts(model, level, part, *_added(contexts[~common], followed[~common]))
+    out = [_totals(level, part, [0, *(int((times == i).sum()) for i in (1, 2, 3, 4))])]
+    if common.any():
+        shared, sums = _added(contexts[common], followed[common])
+        out.append(_rows(-level, _packed((shared % np.uint64(model.common_parts)).astype(np.int32) + model.shares, shared, sums)))
+    shorter = runs[:, 1:]
+    if level == 2:
+        ids, after = np.unique(shorter, return_counts=True)
+        return [*out, _rows(1, _packed(np.searchsorted(model.firsts, ids, "right") - 1, ids, after.astype(np.uint32)))]
+    keys, _, shares, _ = model.places(shorter, model.counts_of(shorter))
+    _, first, after = np.unique(keys, return_index=True, return_counts=True)
+    return [*out, _rows(level - 1, _packed_runs(shares[first], shorter[first], after.astype(np.uint32)))]
 
 
 def discounts(n: list[int]) -> tuple[float, ...]:
@@ -191,75 +278,94 @@ def discounts(n: list[int]) -> tuple[float, ...]:
     return (0.0, *(d if 0 < d < i else 0.5 for i, d in enumerate(found, 1)))
 
 
-def train(docs: DataFrame, text_column: str = "text") -> Model:
-    """Count whole texts (NULL: empty) and store the model in the session's shared folder."""
+def train(docs: DataFrame, text_column: str = "text", order: int = 3) -> Model:
+    """Count whole texts (NULL: empty) and store the model in the session's shared folder.
+
+    A word's probability depends on the order - 1 words before it.
+    """
+    if order < 2:
+        raise ValueError("the order is 2 at least")
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     # most texts have words of about six bytes
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0] // 6 + 1
     folder = fresh_folder(spark, "ngrams")
-    parts, shares = int(size // WORD_TOKENS + 1), int(size // PAIR_TOKENS + 1)
+    parts, shares = int(size // WORD_TOKENS + 1), int(size // RUN_TOKENS + 1)
     words = {r.part: r for r in texts.mapInArrow(lambda b: count_words(b, parts), _PACKED).groupBy("part").applyInPandas(
         lambda frame: store_words(frame, folder), "part int, n bigint, total bigint").collect()}
     if not words:
-        return Model(folder, (), 0, 0, shares)
+        return Model(folder, (), 0, 0, shares, order)
     for missing in set(range(parts)) - set(words):
         for name, kind in (("words", np.uint64), ("counts", np.int64)):
             write_array(f"{folder}/{name}-{missing}.npy", np.zeros(0, kind))
     sizes = [words[i].n if i in words else 0 for i in range(parts)]
     model = Model(folder, tuple(int(x) for x in np.cumsum([0, *sizes[:-1]])), sum(sizes),
-                  sum(r.total for r in words.values()), shares)
+                  sum(r.total for r in words.values()), shares, order)
     if model.n_words >= 1 << 32:
         raise ValueError("more different words than 32-bit ids")
-    shared = stored(texts.mapInArrow(lambda b: count_pairs(b, model), _PACKED).groupBy("part").applyInPandas(
-        lambda frame: store_pairs(frame, model), f"{_PACKED}, n bigint"), "ngram_statistics")
-    totals = {r.part: r.n for r in shared.where("part < 0").groupBy("part").agg(F.sum("n").alias("n")).collect()}
-    after = shared.where("part >= 0").groupBy("part").applyInPandas(
-        lambda frame: store_statistics(frame, model), "n1 bigint, n2 bigint, n3 bigint, n4 bigint, n5 bigint").groupBy().sum().first()
-    pair, word = discounts([totals[-i] for i in (1, 2, 3, 4)]), discounts(list(after))
-    # the last one is the part of the mass that goes to all words alike
-    rest = (word[1] * after[0] + word[2] * after[1] + word[3] * after[4]) / totals[-5]
-    return Model(folder, model.firsts, model.n_words, model.n_tokens, shares, totals[-5], pair, (*word, rest))
+    rows = texts.mapInArrow(lambda b: count_runs(b, model), _PACKED).select(
+        F.lit(order).alias("level"), "part", "keys", "counts", F.lit(0).cast("bigint").alias("n"))
+    for _ in range(order):
+        rows = rows.groupBy("level", "part").applyInPandas(lambda frame: store_level(frame, model), _LEVELS)
+    totals, present = Counter(), defaultdict(set)
+    for r in rows.groupBy("part").agg(F.sum("n").alias("n"), F.collect_list("keys").alias("keys")).collect():
+        totals[r.part] += r.n
+        present[r.part // 8].update(np.frombuffer(b"".join(r.keys), np.int32).tolist())
+    for level in range(2, order + 1):
+        for missing in set(range(shares + model.common_parts)) - present[level]:
+            _store_contexts(model, level, missing, np.zeros(0, np.uint64), np.zeros((0, 4), np.int64))
+            if missing < shares:
+                write_array(f"{folder}/runs{level}-{missing}.npy", np.zeros(0, np.uint64))
+                write_array(f"{folder}/times{level}-{missing}.npy", np.zeros(0, np.uint32))
+    found = tuple(discounts([totals[8 * level + i] for i in (1, 2, 3, 4)]) for level in range(1, order + 1))
+    rest = (found[0][1] * totals[9] + found[0][2] * totals[10] + found[0][3] * totals[13]) / totals[14]
+    return replace(model, n_pairs=totals[14], discounts=found, rest=rest)
+
+
+def _chances(model: Model, ids: np.ndarray, counts: np.ndarray, runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The probability of each token after those before it."""
+    after = np.zeros(len(ids), np.int64)
+    parts = np.where(ids >= 0, np.searchsorted(model.firsts, ids, "right") - 1, -1)
+    for part in np.unique(parts[parts >= 0]):
+        after[parts == part] = model.array("after", part)[ids[parts == part] - model.firsts[part]]
+    off = np.array(model.discounts)
+    chance = ((after - off[0][np.minimum(after, 3)]) / model.n_pairs + model.rest / (model.n_words + 1))[runs[:, -1]]
+    codes = ids.astype(np.uint32)  # unknown words get the greatest number, which no word has
+    seen = counts[runs[:, -2]] > 0  # whether the context occurs
+    for level in range(2, model.order + 1):
+        last = runs[:, -level:]
+        keys, contexts, shares, homes = model.places(codes[last], counts[last])
+        _, first, back = np.unique(keys, return_index=True, return_inverse=True)
+        times = model.fetch(keys[first], shares[first], f"runs{level}", f"times{level}")
+        followed = model.fetch(contexts[first], homes[first], f"contexts{level}", f"followed{level}", (4,))
+        followed[seen[first] & (followed[:, 0] == 0)] = 1, 1, 0, 0
+        total = np.maximum(followed[:, 0], 1)
+        left = np.where(followed[:, 0] > 0, followed[:, 1:] @ off[level - 1][1:] / total, 1.0)
+        chance = ((times - off[level - 1][np.minimum(times, 3)]) / total)[back] + left[back] * chance
+        seen = np.concatenate([[True], times[back][:-1] > 0])
+        seen[offsets[:-1]] = True
+    return chance
+
+
+def chances(model: Model, texts: pa.Array) -> list[np.ndarray]:
+    """For every text the probabilities of its words and its end."""
+    ids, counts, runs, offsets = _coded(model, texts)
+    return np.split(_chances(model, ids, counts, runs, offsets), offsets[1:-1])
 
 
 def score_texts(model: Model, texts: pa.Array) -> list[np.ndarray]:
     """For every text: n_tokens, n_known, base_score and score."""
-    ids, counts, places, offsets = _coded(model, texts)
-    before, here = places
+    ids, counts, runs, offsets = _coded(model, texts)
+    here = runs[:, -1]
     if not model.n_tokens:  # nothing was learned: the one unknown word is certain
         n = np.diff(offsets)
         return [n, n * 0, n * 0.0, n * 0.0]
-    stats = np.zeros((len(ids), 5), np.int64)
-    parts = np.where(ids >= 0, np.searchsorted(model.firsts, ids, "right") - 1, -1)
-    for part in np.unique(parts[parts >= 0]):
-        stats[parts == part] = model.array("statistics", part)[ids[parts == part] - model.firsts[part]]
-    off, word_off = np.array(model.discounts), np.array(model.word_discounts)
-    after = stats[:, 4]
-    lower = (after - word_off[np.minimum(after, 3)]) / model.n_pairs + word_off[4] / (model.n_words + 1)
-    context = stats[:, 0]
-    left = np.where(context > 0, stats[:, 1:4] @ off[1:] / np.maximum(context, 1), 1.0)
-
-    pairs, back = np.unique((before.astype(np.uint64) << np.uint64(32)) | here.astype(np.uint64), return_inverse=True)
-    a, b = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    both = np.flatnonzero((ids[a] >= 0) & (ids[b] >= 0))
-    keys = (ids[a[both]].astype(np.uint64) << np.uint64(32)) | ids[b[both]].astype(np.uint64)
-    share = model.share_of(keys, counts[a[both]])
-    order = np.lexsort((keys, share))
-    times = np.zeros(len(pairs), np.int64)
-    cuts = np.flatnonzero(np.diff(share[order], prepend=-1))
-    for first, last in zip(cuts, [*cuts[1:], len(order)]):
-        rows = order[first:last]
-        known = model.array("pairs", share[rows[0]])
-        if len(known):
-            at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-            found = known[at] == keys[rows]
-            times[both[rows[found]]] = model.array("times", share[rows[0]])[at[found]]
-    chance = (times - off[np.minimum(times, 3)]) / np.maximum(context[a], 1) + left[a] * lower[b]
+    chance = _chances(model, ids, counts, runs, offsets)
     base = np.log10((counts + 0.1) / (model.n_tokens + 0.1 * (model.n_words + 1)))
     starts = offsets[:-1]
     return [np.diff(offsets), np.add.reduceat((counts > 0).astype(np.int64)[here], starts),
-            np.add.reduceat(base[here], starts), np.add.reduceat(np.log10(chance)[back], starts)]
+            np.add.reduceat(base[here], starts), np.add.reduceat(np.log10(chance), starts)]
 
 
 def score_batch(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]:

@@ -114,6 +114,25 @@ def test_ngram_probabilities_sum_to_one(spark):
     assert (n == 41).all() and (known <= 41).all() and np.isfinite(base).all() and np.isfinite(score).all()
 
 
+@pytest.mark.parametrize("shares", [1, 7])
+def test_ngram_model_uses_all_words_before(spark, monkeypatch, shares):
+    # what follows "x" depends on the word before it
+    texts = [f"{a} x {b}" for a, b in (("a", "b"), ("c", "d")) for _ in range(20)] + [prose(i, 30) for i in range(20)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    if shares > 1:
+        monkeypatch.setattr(ngram_model, "RUN_TOKENS", sum(len(t) + 1 for t in texts) // 6 // shares)
+    for order in (2, 3, 4):
+        model = ngram_model.train(docs, order=order)
+        right, wrong = ngram_model.score_texts(model, pa.array(["a x b", "a x d"]))[3]
+        assert right > wrong + 0.5 if order > 2 else abs(right - wrong) < 1e-9
+        # all words, the end and an unknown word share the probability of 1 after "a x"
+        known = sorted({w for t in texts for w in t.split()})
+        ids, counts = model.look_up(np.sort(words.hash_words(pa.array([" ".join(known)])).hashes))
+        assert (ids >= 0).all() and counts.sum() + len(texts) == model.n_tokens
+        chance = ngram_model.chances(model, pa.array([f"a x {w}" for w in [*known, "unseen"]] + ["a x"]))
+        assert abs(sum(c[2] for c in chance) - 1) < 1e-9
+
+
 def test_toxic_words_are_found_in_unseen_text(spark):
     # "grumbol" is a made-up insult
     docs = [(i, prose(i, 40) + (" you grumbol" + "sen"[i % 3] if i % 4 == 0 else "")) for i in range(400)]
