@@ -233,13 +233,13 @@ def _unsettled(bucketed: DataFrame, groups: DataFrame) -> DataFrame:
 
     Nodes outside a bucket's largest group are guests of all members of that group.
     They are also compared with one another; buckets with the same such nodes are
-    taken once.
+    taken once. Where each node is in a group of its own, no group is set apart.
     """
     # least and greatest node have met all others, so three nodes are settled
     placed = bucketed.join(groups, "node", "left").select("band", "node", "low", "high", F.coalesce("root", "node").alias("root"))
     largest = placed.groupBy("band", "root").count().groupBy("band").agg(
         F.max(F.struct("count", "root")).alias("top"), F.sum("count").alias("all")).where("all > 3 and top.count < all")
-    rest = placed.join(largest, "band").where("root <> top.root")
+    rest = placed.join(largest, "band").where("root <> top.root or top.count = 1")
     guests = rest.where("top.count > 1").select(F.col("top.root").alias("task"), "node", F.lit(True).alias("guest")).distinct()
     hosts = guests.select("task").distinct().join(
         groups, F.col("task") == F.col("root")).select("task", "node", F.lit(False))

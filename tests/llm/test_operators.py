@@ -59,6 +59,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == {doc: least[g] for (doc, _), g in zip(rows, group)}
 
 
+def test_lone_nodes_of_a_bucket_all_meet(spark):
+    # the greatest node is linked to one outside the bucket, so that a middle one has the greatest root
+    bucket = spark.createDataFrame([(1, bytearray(n), bytearray(b"b"), bytearray(b"e")) for n in (b"b", b"c", b"d", b"e")],
+                                   "band bigint, node binary, low binary, high binary")
+    groups = spark.createDataFrame([(bytearray(n), bytearray(b"a")) for n in (b"a", b"e")], "node binary, root binary")
+    tasks = near_duplicates._unsettled(bucket, groups).collect()
+    assert {(bytes(r.node), r.guest) for r in tasks} == {(n, g) for n in (b"c", b"d") for g in (True, False)}
+
+
 def test_different_texts_stay_whatever_their_ids(spark):
     texts = [prose(i, 50) for i in range(6)]
     near = texts[0] + " more"
