@@ -13,7 +13,8 @@ form a group.
    filled. Two sketches agree in a coordinate with a probability equal to the
    similarity, concentrated as if coordinates were independent.
 3. Sketches are cut into bands; sets that share a band are candidates. With 40
-   bands of 6 a pair at 0.8 is missed with a probability of about 5 in a million.
+   bands of 6 a pair at 0.8 is missed with a probability of about 5 in a million. Lower
+   thresholds have shorter bands, and as many as that probability takes.
 4. In each bucket all nodes are compared with the least and the greatest node on
    their full sets. A bucket that still holds several groups has its
    other nodes compared in blocks with the members of the largest one, and with
@@ -24,6 +25,7 @@ form a group.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,13 +37,25 @@ from keyfold.llm.components import connected_components
 from keyfold.llm.tables import ship_package, stored
 from keyfold.llm.words import hash_words, mix, shingles, slices
 
-BANDS, ROWS = 40, 6
+#: Rows of a band at most, bands that shorter ones are preferred to, and the chance to miss a pair at the threshold.
+ROWS, BANDS, MISSED = 6, 50, 5.3e-6
 #: Hosts in a block, and guests that one copy of a block serves.
 BLOCK, GUESTS = 256, 2048
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW40 = np.uint64((1 << 40) - 1)
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and their rows for a threshold; from 80 on they are the same."""
+    if not 1 <= percent <= 100:
+        raise ValueError("percent is from 1 to 100")
+    for rows in range(ROWS, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 80) / 100) ** rows))
+        if bands <= BANDS:
+            break
+    return bands, rows
+
+
 def sketches(values: np.ndarray, owner: np.ndarray, sets: int, size: int) -> np.ndarray:
     """A sketch of `size` coordinates for each of `sets` sets; `values[i]` is in set `owner[i]`."""
     out = np.full((sets, size), _EMPTY, np.uint64)
@@ -71,23 +85,25 @@ def _digest(values: np.ndarray) -> bytes:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
 
 
-def describe_batch(batch: pa.RecordBatch, shingle: int) -> Iterator[pa.RecordBatch]:
+def describe_batch(batch: pa.RecordBatch, shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Set size, digest and band keys of every text."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
+    count, length = banding(percent)
+    keys = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
     for at, sets in _sets(batch.column("text"), shingle):
         sizes = np.array([len(s) for s in sets], np.int64)
-        # fewer than four shingles are similar only if equal
-        banded = np.flatnonzero(sizes >= 4)
-        bands = np.zeros((0, BANDS), np.uint64)
+        # a set that one more shingle makes too different is similar only to equal ones
+        large = (sizes > 0) & (100 * sizes >= percent * (sizes + 1))
+        banded = np.flatnonzero(large)
+        bands = np.zeros((0, count), np.uint64)
         if len(banded):
             chosen = [sets[i] for i in banded]
             coordinates = sketches(np.concatenate(chosen), np.repeat(np.arange(len(chosen)), sizes[banded]),
-                                   len(chosen), BANDS * ROWS).reshape(len(chosen), BANDS, ROWS)
-            bands = np.broadcast_to(keys, (len(chosen), BANDS)).copy()
-            for r in range(ROWS):
+                                   len(chosen), count * length).reshape(len(chosen), count, length)
+            bands = np.broadcast_to(keys, (len(chosen), count)).copy()
+            for r in range(length):
                 bands = mix(bands * np.uint64(3) + coordinates[:, :, r])
         ends = np.zeros(len(sets) + 1, np.int32)
-        ends[1:] = np.cumsum((sizes >= 4) * BANDS)
+        ends[1:] = np.cumsum(large * count)
         rows = batch.slice(at, len(sets))
         yield pa.RecordBatch.from_arrays([
             rows.column("id"), rows.column("text_key"), pa.array(sizes),
@@ -180,13 +196,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     NULL ids count as larger than others; a group of NULL ids alone has a NULL component_id and is kept.
     Repeated rows are copies like any other. An empty table gives no rows.
     """
+    banding(percent)  # refuses a wrong threshold before any work
     spark = docs.sparkSession
     ship_package(spark)
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     kind = source.schema["id"].dataType.simpleString()
     described = stored(source.mapInArrow(
-        lambda batches: (out for b in batches for out in describe_batch(b, shingle)),
+        lambda batches: (out for b in batches for out in describe_batch(b, shingle, percent)),
         f"id {kind}, text_key bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
 
     nodes = described.where("node is not null").groupBy("node").agg(

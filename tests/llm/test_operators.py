@@ -59,6 +59,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == {doc: least[g] for (doc, _), g in zip(rows, group)}
 
 
+def test_near_duplicates_at_a_lower_threshold(spark):
+    assert near_duplicates.banding(80) == near_duplicates.banding(100) == (40, 6)
+    rows = [(0, "a b"), (1, "a b c")]  # half of the words or more are the same in each pair
+    for i in range(1, 60):
+        same = [f"same{i}x{j}" for j in range(20)]
+        rows += [(2 * i + k, " ".join([*same, *(f"own{i}x{k}x{j}" for j in range(9))])) for k in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle=1, percent=50).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_lone_nodes_of_a_bucket_all_meet(spark):
     # the greatest node is linked to one outside the bucket, so that a middle one has the greatest root
     bucket = spark.createDataFrame([(1, bytearray(n), bytearray(b"b"), bytearray(b"e")) for n in (b"b", b"c", b"d", b"e")],
