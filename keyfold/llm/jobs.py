@@ -1,4 +1,4 @@
-"""Training-data jobs over the tables documents, pages, labels and benchmark of a data folder."""
+"""Training-data jobs over the tables documents, pages, labels, benchmark and embeddings of a data folder."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm import (archives, decontamination, importance, mixing, near_duplicates, ngram_model, quality_rules,
-                         token_files, toxicity, url_filters)
+from keyfold.llm import (archives, clustering, decontamination, fingerprints, importance, infilling, mixing, near_duplicates,
+                         ngram_model, quality_rules, token_files, toxicity, url_filters)
 from keyfold.llm.tables import id_remainder, read
 from keyfold.storage import fresh_folder
 
@@ -94,3 +94,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their runs of four words."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=4).drop("text_key", "chosen")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints of four-word runs differ in four bits at most."""
+    return fingerprints.fingerprint_groups(read(spark, data_dir, "documents"), shingle=4)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids."""
+    return clustering.k_means(read(spark, data_dir, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents to fill in their middle, with digests of the result and of the text restored from it."""
+    found = infilling.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+                        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(), 256).alias("restored_sha256"))
