@@ -16,14 +16,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfold.plans import grid, ingest, lines, numbers, pairs, streams, suite, words
+from keyfold.plans import feed, grid, ingest, lines, numbers, pairs, streams, suite, words
 from keyfold.sinks.results import write_result
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the form job(spark, data_dir, ...) in keyfold.plans, by name."""
     found: dict[str, Callable[..., DataFrame]] = {}
-    for module in (numbers, suite, grid, pairs, words, lines, ingest, streams):
+    for module in (numbers, suite, grid, pairs, feed, words, lines, ingest, streams):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

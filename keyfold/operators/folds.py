@@ -63,6 +63,17 @@ def _key_surrogates(keys: Sequence[str]) -> tuple[list[Column], list[str]]:
     return cols, names
 
 
+def _placed_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table sorted by key and order over all tasks, with `_p`, a row's partition, and `_l`, which grows within it.
+
+    Also returns the names of the columns that stand in for the keys."""
+    require_checkpoint_dir(df)
+    surrogate_cols, sk = _key_surrogates(keys)
+    placed = (df.select("*", *surrogate_cols).orderBy(*sk, *order).checkpoint(eager=True)
+              .withColumns({"_p": F.spark_partition_id(), "_l": F.monotonically_increasing_id()}))
+    return placed, sk
+
+
 def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `_i`, each row's zero-based position within its key in the stated
     order, and `_n`, its key's row count.
@@ -74,10 +85,7 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
     End the order with a unique column, so that any run of rows can be cut.
     Rows equal in every order column get distinct positions in any order.
     """
-    require_checkpoint_dir(df)
-    surrogate_cols, sk = _key_surrogates(keys)
-    placed = (df.select("*", *surrogate_cols).orderBy(*sk, *order).checkpoint(eager=True)
-              .withColumns({"_p": F.spark_partition_id(), "_l": F.monotonically_increasing_id()}))
+    placed, sk = _placed_in_order(df, keys, order)
     runs = placed.groupBy(*sk, "_p").agg(F.min("_l").alias("_start"), F.count(F.lit(1)).alias("_c"))
     by_key = Window.partitionBy(*sk)
     earlier = by_key.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
@@ -89,6 +97,36 @@ def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str])
             .drop(*sk, "_p", "_l", "_shift"))
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str],
+                   total: str = "running_total") -> DataFrame:
+    """Add `total`, the exact sum of the key's values up to and including each row, in the stated order.
+
+    NULL values add nothing; before the key's first value the total is 0. Rows
+    are placed as for `ordered_positions`: sums run within a partition, and
+    start from what the key has in the partitions before. So a hot key is summed
+    up by many tasks, and only one sum per key and partition is brought together.
+    """
+    placed, sk = _placed_in_order(df, keys, order)
+    earlier = Window.partitionBy(*sk).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(*sk, "_p").agg(F.sum(_exact(value)).alias("_t")).select(
+        *sk, "_p", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy(*sk, "_p").orderBy("_l").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (placed.join(starts, [*sk, "_p"])
+            .withColumn(total, (F.col("_before") + F.coalesce(F.sum(_exact(value)).over(so_far), F.lit(0))).cast(EXACT))
+            .drop(*sk, "_p", "_l", "_before"))
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], median: str = "median") -> DataFrame:
+    """The exact median of each key's non-NULL values, as a double: with an even number of values the mean of the middle two.
+
+    The table is sorted over all tasks instead of gathering a key's values, so a
+    key may hold any share of the rows. `order` has further columns that make rows distinct.
+    """
+    placed = ordered_positions(df.where(F.col(value).isNotNull()), keys, [value, *order])
+    middle = (F.col(POS) == int_div(F.col(COUNT) - 1, 2)) | (F.col(POS) == int_div(F.col(COUNT), 2))
+    return placed.where(middle).groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias(median))
+
+
 def _integer_slice(slices: Column | int) -> Column:
     p = F.lit(slices).cast("bigint") if isinstance(slices, int) else slices.cast("bigint")
     return int_div((F.col(POS) + 1) * p - 1, F.col(COUNT))

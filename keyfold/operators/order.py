@@ -61,3 +61,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_k_by_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first k rows of each group in the stated order, ranked 1..k.
+
+    Spark applies the limit within each task before the shuffle, so a group
+    sends k rows per task at most, whatever its size.
+    """
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return df.withColumn(rank, place.cast("int")).where(F.col(rank) <= k)

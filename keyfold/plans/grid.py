@@ -21,7 +21,7 @@ from keyfold.operators.pairs import empty_pairs, flat_map_pairs
 from keyfold.plans.numbers import BLOCK_NAMES_CTE
 from keyfold.plans.answers import (EXACT, answer_rows, extreme_answers, extremes_of_counts,
                                    int_text, mean_text)
-from keyfold.sinks.results import read_result, write_result
+from keyfold.sinks.results import replace_result
 from keyfold.sources.ranges import grid_ranges
 from keyfold.sources.tables import read_table
 
@@ -130,9 +130,7 @@ def range_answers(spark: SparkSession, n_size: int, slices: int, base: int = 0)
 def sweep_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every grid run, generate its range with the run's slice count, compute
     the suite's answers on it, replace the stored sweep answers and return them."""
-    target = out_dir or storage.fresh_folder(spark, "sweep_report")
-    write_result(sweep_answers(grid_ranges(grid(spark, data_dir))), target, "overwrite")
-    return read_result(spark, target)
+    return replace_result(sweep_answers(grid_ranges(grid(spark, data_dir))), out_dir or storage.join(storage.output_root(spark), "sweep_report"))
 
 
 SWEEP_REPORT_SQL = ("WITH" + _SLICED_FOLD_CTE + "," + BLOCK_NAMES_CTE + """,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.text import word_tokens
 from keyfold.operators import approx
 from keyfold.operators import frequency as Q
-from keyfold.operators.order import top_k
+from keyfold.operators.order import top_k, top_k_by_group
 from keyfold.sources.tables import read_table
 
 # Lines are grouped in runs of 2**16 consecutive ids while their index lists
@@ -136,3 +136,48 @@ SELECT first(token ORDER BY freq DESC, token) AS most, max(freq) AS most_freq,
 def word_approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Tokens making up more than `share` of all token occurrences, with estimated counts."""
     return approx.heavy_hitters(tokens_of(text_lines(spark, data_dir)), "token", share)
+
+
+def next_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every token, which tokens follow it on a line, how often, and at what share.
+
+    Pairs are counted map-side before they meet, and a token's total is taken from the counted pairs."""
+    tokens = text_lines(spark, data_dir).select(word_tokens("text").alias("t"))
+    rest = F.greatest(F.size("t") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("t", 1, rest).alias("token"), F.slice("t", 2, rest).alias("next_token"))
+    counts = tokens.select(F.inline(pairs)).groupBy("token", "next_token").agg(F.count(F.lit(1)).alias("freq"))
+    totals = counts.groupBy("token").agg(F.sum("freq").alias("total"))
+    return counts.join(totals, "token").select("token", "next_token", "freq", (F.col("freq") / F.col("total")).alias("share"))
+
+
+NEXT_WORD_TABLE_SQL = r"""
+WITH lists AS (
+  SELECT regexp_extract_all(lower(replace(nfc_normalize(text), 'İ', 'i̇')), '[\p{L}\p{Nd}\p{M}]+') AS t
+  FROM text_lines WHERE text IS NOT NULL
+),
+p AS (SELECT unnest(t[:-2]) AS token, unnest(t[2:]) AS next_token FROM lists WHERE len(t) > 1),
+c AS (SELECT token, next_token, count(*) AS freq FROM p GROUP BY ALL)
+SELECT token, next_token, freq, freq / sum(freq) OVER (PARTITION BY token) AS share FROM c
+"""
+
+
+def doc_keywords(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The tokens that set each document apart: frequent in it, and in few others (tf * ln(D / df))."""
+    tf = word_count_by_doc(spark, data_dir).withColumnRenamed("freq", "tf")
+    df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    documents = tf.agg(F.count_distinct("doc_name")).scalar()
+    scored = tf.join(df, "token").withColumn("score", F.col("tf") * F.log(documents / F.col("df")))
+    best = top_k_by_group(scored, ["doc_name"], [F.round("score", 6).desc(), F.col("token")], top)
+    return best.select("doc_name", "rank", "token", "tf", "df", "score")
+
+
+DOC_KEYWORDS_SQL = ("WITH" + TOKENS_CTE + """,
+tf AS (SELECT doc_name, token, count(*) AS tf FROM toks GROUP BY ALL),
+s AS (
+  SELECT *, count(*) OVER (PARTITION BY token) AS df,
+         tf * ln((SELECT count(DISTINCT doc_name) FROM tf) / count(*) OVER (PARTITION BY token)) AS score
+  FROM tf
+)
+SELECT doc_name, CAST(row_number() OVER (PARTITION BY doc_name ORDER BY round(score, 6) DESC, token) AS INTEGER) AS rank,
+       token, tf, df, score
+FROM s QUALIFY rank <= 10""")

@@ -17,7 +17,7 @@ from keyfold.operators import frequency as Q
 from keyfold.plans.answers import (EXACT, answer_rows, extreme_answers, extremes_of_counts,
                                    int_text, mean_text)
 from keyfold.plans.numbers import SPELLED_CTE, empty_map_reduce_of, numbers
-from keyfold.sinks.results import read_result, write_result
+from keyfold.sinks.results import replace_result
 
 
 def suite_answers(df: DataFrame) -> DataFrame:
@@ -48,9 +48,7 @@ def suite_answers(df: DataFrame) -> DataFrame:
 def suite_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the suite over the numbers table, replace the stored answer table
     with one row per answer, and return the stored answers."""
-    target = out_dir or storage.fresh_folder(spark, "suite_report")
-    write_result(suite_answers(numbers(spark, data_dir)), target, "overwrite")
-    return read_result(spark, target)
+    return replace_result(suite_answers(numbers(spark, data_dir)), out_dir or storage.join(storage.output_root(spark), "suite_report"))
 
 
 _DIGIT_ANSWERS_SQL = """

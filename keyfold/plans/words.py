@@ -14,6 +14,9 @@ from keyfold.operators import aggregate as A
 from keyfold.operators import frequency as Q
 from keyfold.operators.order import with_sorted_positions
 from keyfold.operators.pairs import distinct_pairs, key_by, rekey
+from keyfold.plans.feed import folded_emissions
+from keyfold.plans.lines import TOKENS_CTE, word_count
+from keyfold.plans.pairs import kv_pairs
 from keyfold.sources.tables import read_table
 
 # Unicode White_Space as an RE2 class, for the DuckDB statements.
@@ -174,3 +177,46 @@ SELECT list_name, count(*) AS n_words, count(DISTINCT word) AS n_distinct_raw,
        count(DISTINCT CASE WHEN folded <> '' THEN folded END) AS n_distinct_folded
 FROM w GROUP BY list_name
 """
+
+
+def word_count_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word is on each list, as stored and folded; words that fold to nothing count as stored only."""
+    df = present(words(spark, data_dir))
+    forms = F.array(F.struct(F.lit("stored").alias("form"), F.col("word")),
+                    F.struct(F.lit("folded").alias("form"), fold_word("word").alias("word")))
+    return (df.select("list_name", F.inline(forms)).where("form = 'stored' or word <> ''")
+            .groupBy("list_name", "form", "word").agg(F.count(F.lit(1)).alias("freq")))
+
+
+_FOLDED_SQL = f"""lower(replace(regexp_replace(nfc_normalize(word), '^{WS_CLASS_SQL}+|{WS_CLASS_SQL}+$', '', 'g'),
+                    '\u0130', 'i\u0307'))"""
+
+WORD_COUNT_BY_LIST_SQL = f"""
+SELECT list_name, 'stored' AS form, word, count(*) AS freq FROM words WHERE word IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT list_name, 'folded', folded, count(*) FROM (SELECT list_name, {_FOLDED_SQL} AS folded FROM words)
+WHERE folded <> '' GROUP BY ALL
+"""
+
+
+def word_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every folded word on every list, how often the text lines use it and how many emissions have it as key.
+
+    Each table is counted by word before they meet, so a common word is one row on each side."""
+    listed = word_count_by_list(spark, data_dir).where("form = 'folded'").select("list_name", "word", F.col("freq").alias("n_on_list"))
+    used = word_count(spark, data_dir).select(F.col("token").alias("word"), F.col("freq").alias("n_in_text"))
+    keyed = (folded_emissions(kv_pairs(spark, data_dir)).groupBy(F.col("key_norm").alias("word"))
+             .agg(F.count(F.lit(1)).alias("n_pairs")))
+    return (listed.join(used, "word", "left").join(keyed, "word", "left").na.fill(0, ["n_in_text", "n_pairs"])
+            .select("list_name", "word", "n_on_list", "n_in_text", "n_pairs"))
+
+
+WORD_LIST_USAGE_SQL = ("WITH" + TOKENS_CTE + f""",
+folded AS (SELECT list_name, {_FOLDED_SQL} AS word FROM words),
+listed AS (SELECT list_name, word, count(*) AS n_on_list FROM folded WHERE word <> '' GROUP BY ALL),
+used AS (SELECT token, count(*) AS n FROM toks GROUP BY ALL),
+keys AS (SELECT {_FOLDED_SQL} AS key_norm, pair_id FROM (SELECT k AS word, pair_id FROM kv_pairs)),
+keyed AS (SELECT key_norm AS word, count(DISTINCT pair_id) AS n FROM keys GROUP BY ALL)
+SELECT l.list_name, l.word, l.n_on_list, coalesce(u.n, 0) AS n_in_text, coalesce(p.n, 0) AS n_pairs
+FROM listed l LEFT JOIN used u ON u.token = l.word LEFT JOIN keyed p ON p.word = l.word
+""")

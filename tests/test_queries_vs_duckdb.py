@@ -6,9 +6,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from keyfold.plans import grid, ingest, lines, numbers, pairs, streams, suite, words
+from keyfold.plans import feed, grid, ingest, lines, numbers, pairs, streams, suite, words
 
-MODULES = (numbers, suite, grid, pairs, words, lines, ingest, streams)
+MODULES = (numbers, suite, grid, pairs, feed, words, lines, ingest, streams)
 # Jobs whose output is too large to compare row by row here; they are
 # checked by count and by aggregate in test_grid.py.
 SKIP = {"grid_range_rows"}
