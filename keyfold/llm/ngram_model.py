@@ -36,7 +36,9 @@ from keyfold.llm.words import END_OF_TEXT, hash_words, mix, slices
 from keyfold.storage import fresh_folder
 
 #: Training tokens for each range of words and each share of runs; bounds what a task holds.
-WORD_TOKENS, RUN_TOKENS = 16_000_000, 4_000_000
+WORD_TOKENS, RUN_TOKENS = 16_000_000, 1_000_000
+#: Bytes of text that a task counts at once.
+COUNTED_BYTES = 1 << 22
 _PACKED = "part int, keys binary, counts binary"
 _LEVELS = f"level int, {_PACKED}, n bigint"
 
@@ -180,7 +182,7 @@ def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in slices(batch.column("text"), 1 << 24):
+        for a, b in slices(batch.column("text"), COUNTED_BYTES):
             keys, counts = np.unique(tokens(batch.column("text").slice(a, b - a))[0], return_counts=True)
             yield _packed(_part_of(keys, parts), keys, counts.astype(np.int64))
 
@@ -195,7 +197,7 @@ def store_words(frame: pd.DataFrame, folder: str) -> pd.DataFrame:
 
 def count_runs(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in slices(batch.column("text"), 1 << 24):
+        for a, b in slices(batch.column("text"), COUNTED_BYTES):
             ids, counts, runs, _ = _coded(model, batch.column("text").slice(a, b - a))
             keys, _, shares, _ = model.places(ids.astype(np.uint32)[runs], counts[runs])
             _, first, times = np.unique(keys, return_index=True, return_counts=True)

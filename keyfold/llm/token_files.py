@@ -15,13 +15,15 @@ offset, so both full scans and random access read only what they use.
 from __future__ import annotations
 
 import functools
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,7 +33,7 @@ from keyfold.llm.words import hash_words, slices
 #: A block is full at this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 18
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -57,12 +59,13 @@ class Encoder:
 
     With `by_word` each different word is encoded once and its ids are reused.
     The ids are the same as for whole texts if the tokenizer drops white space
-    and lower-cases.
+    and lower-cases. Texts that contain one of the tokenizer's special tokens, in any case, are
+    encoded whole.
     """
 
     def __init__(self, path: str, by_word: bool):
         self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
-        self.tokenizer.encode_special_tokens = True
+        self.special = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
         self.width = max(1, int(self.tokenizer.get_vocab_size() - 1).bit_length())
         self.forget()
 
@@ -77,8 +80,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
-        if not self.by_word:
-            return self._encode([x or "" for x in texts.to_pylist()])
+        whole = np.full(len(texts), not self.by_word)
+        if self.by_word and self.special:
+            whole = np.asarray(pc.fill_null(pc.match_substring_regex(texts, self.special, ignore_case=True), False))
+        cuts = [0, *(np.flatnonzero(np.diff(whole)) + 1).tolist(), len(texts)]
+        parts = [self._encode([x or "" for x in texts[a:b].to_pylist()]) if whole[a] else self._encode_words(texts[a:b])
+                 for a, b in zip(cuts[:-1], cuts[1:]) if a < b]
+        return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = hash_words(texts, split_last=",.")
         different, where, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) > KNOWN_WORDS:
@@ -172,9 +182,9 @@ def read_documents(spark: SparkSession, path: str, id_column: str = "doc_id") ->
     ship_package(spark)
     blocks = spark.read.parquet(path)
     kind = blocks.schema["docs"].dataType.elementType["id"].dataType.simpleString()
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    before = shards.alias("a").join(F.broadcast(shards.alias("b")), F.col("b.shard") < F.col("a.shard"), "left").groupBy(
-        "a.shard").agg(F.coalesce(F.sum("b.n"), F.lit(0)).alias("before"))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each shard
+    before = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
+        "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     found = blocks.mapInArrow(lambda batches: (out for b in batches for out in check_batch(b)),
                               f"id {kind}, shard int, first_id bigint, n_tokens bigint, ids_crc32 bigint")
     return found.join(F.broadcast(before), "shard").select(

@@ -26,12 +26,14 @@ from pyspark.sql import types as T
 from keyfold.llm.tables import ship_package, without
 from keyfold.llm.words import PUNCTUATION, Words, hash_words, mix, shingles, slices
 
-#: The model is fitted to so many toxic and clean documents at most, each of up to so many characters.
+#: The model is fitted to so many toxic and clean documents at most, and to so many characters of each.
 FIT_TOXIC, FIT_CLEAN, FIT_CHARACTERS = 2_000, 3_000, 50_000
 PREFIXES = (4, 5, 6)
 STEPS = 60
 #: How many times as often toxic documents have a word form to learn from as clean ones.
 APART = 5
+#: Words looked up at once, so that memory is held for the results alone.
+_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,10 @@ def word_features(words: Words) -> np.ndarray:
     """For each word its hash and those of its beginnings; 0 where it is shorter."""
     out = [words.hashes]
     data = np.concatenate([words.data, np.zeros(8, np.uint8)])
-    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint64)
+    data[(data >= 65) & (data <= 90)] += 32
     value = np.zeros(len(words.starts), np.uint64)
     for i in range(max(PREFIXES)):
-        value = value | (data[words.starts + i] << np.uint64(8 * i))
+        value |= data[words.starts + i].astype(np.uint64) << np.uint64(8 * i)
         if i + 1 in PREFIXES:
             out.append(np.where(words.ends - words.starts > i, mix(value + np.uint64(i << 56)), np.uint64(0)))
     return np.stack(out, axis=1)
@@ -56,10 +58,11 @@ def word_features(words: Words) -> np.ndarray:
 
 def find(features: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Places of features in the sorted `known`; len(known) for others."""
-    if not len(known):
-        return np.zeros(features.shape, np.int64)
-    at = np.minimum(np.searchsorted(known, features), len(known) - 1)
-    return np.where(known[at] == features, at, len(known))
+    out = np.full(features.shape, len(known), np.int32)
+    for a in range(0, len(features) if len(known) else 0, _ROWS):
+        at = np.minimum(np.searchsorted(known, features[a:a + _ROWS]), len(known) - 1)
+        out[a:a + _ROWS] = np.where(known[at] == features[a:a + _ROWS], at, len(known))
+    return out
 
 
 class Chains:
@@ -208,15 +211,18 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
         label_column: str = "toxic") -> Model:
     """Fit a model to a bounded sample of labelled documents, drawn by a hash of their ids.
 
-    The sample is FIT_TOXIC and FIT_CLEAN documents of at most FIT_CHARACTERS. A document counts as toxic if any of its labels says so; NULL labels and ids are left out.
+    The sample is FIT_TOXIC and FIT_CLEAN documents. Of longer texts than FIT_CHARACTERS it has one piece of that length, from any place in
+    the text. A document counts as toxic if any of its labels says so; NULL labels and ids are left out.
     """
     ship_package(docs.sparkSession)
     known = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).groupBy(id_column).agg(
         F.max(F.col(label_column).cast("int")).alias("_toxic"))
     drawn = [known.where(f"_toxic {test}").orderBy(F.xxhash64(id_column)).limit(most)
              for test, most in (("= 1", FIT_TOXIC), ("<> 1", FIT_CLEAN))]
-    sample = docs.where(F.length(text_column) <= FIT_CHARACTERS).select(
-        F.col(id_column).alias("_id"), F.col(text_column).cast("string").alias("text")).join(
+    text = F.col(text_column).cast("string")
+    piece = F.pmod(F.xxhash64(id_column), F.ceil(F.length(text) / FIT_CHARACTERS)) * FIT_CHARACTERS + 1
+    sample = docs.select(F.col(id_column).alias("_id"), F.when(F.length(text) <= FIT_CHARACTERS, text).otherwise(
+        F.substring(text, piece.cast("int"), F.lit(FIT_CHARACTERS))).alias("text")).join(
         F.broadcast(drawn[0].union(drawn[1])), F.col("_id") == F.col(id_column)).dropDuplicates([id_column])
     # one task fits the model: the limits above bound what it holds
     found = sample.select(F.xxhash64(id_column).alias("place"), "text", (F.col("_toxic") == 1).alias("toxic")).repartition(1).mapInArrow(
