@@ -118,6 +118,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd_docs, odd_rows):
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
 
 
+def test_special_tokens_are_encoded_as_the_tokenizer_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coder = token_files.encoder(path, True)
+    special = coder.tokenizer.id_to_token(0)
+    texts = ["plain text, here.", f"a {special} b", f"A {special.upper()} b", f"x{special}Y, end.", None, "plain text, here."]
+    ids, counts = coder.encode(pa.array(texts))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [
+        coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_ngram_probabilities_sum_to_one(spark):
     model = ngram_model.train(spark.createDataFrame([(prose(i, 50),) for i in range(40)], "text string"))
     vocabulary = sorted({w for i in range(40) for w in prose(i, 50).split()})
