@@ -26,6 +26,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,12 @@ from keyfold.storage import fresh_folder
 WORD_TOKENS, RUN_TOKENS = 16_000_000, 1_000_000
 #: Bytes of text that a task counts at once.
 COUNTED_BYTES = 1 << 22
+#: Different words that a task gathers before it passes on their counts.
+GATHERED_WORDS = 2_000_000
+#: A run is stored as a bucket, the first bits of its hash, and the 32 bits after these.
+BUCKET_BITS = 12
+#: Counts from here on don't fit into a byte.
+OFTEN = 255
 _PACKED = "part int, keys binary, counts binary"
 _LEVELS = f"level int, {_PACKED}, n bigint"
 
@@ -67,15 +74,16 @@ def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Record
 
 
 def _packed_runs(part: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Runs are sorted and travel byte by byte, all first bytes before all second ones: so they compress to a fraction."""
+    """Runs are sorted and travel compressed, all first bytes before all second ones."""
     order = np.argsort((runs[:, 0].astype(np.uint64) << np.uint64(32)) | runs[:, 1])
     packed = _packed(part[order], runs[order], counts[order])
     planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 4 * runs.shape[1]).T.tobytes() for x in packed.column("keys")]
+    planes = [zstandard.compress(x, 1) for x in planes]
     return packed.set_column(1, "keys", pa.array(planes, pa.binary()))
 
 
 def _unpacked_runs(packed: bytes, level: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4 * level, -1).T).view(np.uint32)
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4 * level, -1).T).view(np.uint32)
 
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,14 +166,53 @@ class Model:
         cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
         for first, last in zip(cuts, [*cuts[1:], len(order)]):
             rows = order[first:last]
-            known = self.array(name, parts[rows[0]])
+            known, wanted = self.array(name, parts[rows[0]]), keys[rows]
             if len(known):
-                at = np.minimum(np.searchsorted(known, keys[rows]), len(known) - 1)
-                found = known[at] == keys[rows]
-                out[rows[found]] = self.array(values, parts[rows[0]])[at[found]]
+                if known.dtype == np.uint32:
+                    at, wanted = _within_buckets(known, self.array(f"first_{name}", parts[rows[0]]), wanted), _stored_bits(wanted)
+                else:
+                    at = np.searchsorted(known, wanted)
+                at = np.minimum(at, len(known) - 1)
+                found = known[at] == wanted
+                value = self.array(values, parts[rows[0]])[at[found]].astype(np.int64)
+                if known.dtype == np.uint32 and (value == OFTEN).any():
+                    places, counts = self.array(f"often_{values}", parts[rows[0]])
+                    value[value == OFTEN] = counts[np.searchsorted(places, at[found][value == OFTEN])]
+                out[rows[found]] = value
         return out
 
 
+def _stored_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)
+
+
+def _buckets(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _within_buckets(known: np.ndarray, firsts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in its bucket, or the next greater one: a binary search for all keys at once.
+
+    A key that is greater than all of its bucket gets the first place of the next one, whose value differs but for one case in billions.
+    """
+    values, bucket = _stored_bits(keys), _buckets(keys)
+    low, high = firsts[bucket].astype(np.int64), firsts[bucket + 1].astype(np.int64)
+    while (low < high).any():
+        middle = (low + high) // 2
+        less = (known[np.minimum(middle, len(known) - 1)] < values) & (low < high)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    return low
+
+
+def _write_runs(model: Model, level: int, part: int, keys: np.ndarray, times: np.ndarray) -> None:
+    """Store sorted hashes of runs, and how often each occurs: in a byte, or beside them from OFTEN on."""
+    write_array(f"{model.folder}/first_runs{level}-{part}.npy", np.searchsorted(_buckets(keys), np.arange((1 << BUCKET_BITS) + 1)).astype(np.uint32))
+    write_array(f"{model.folder}/runs{level}-{part}.npy", _stored_bits(keys))
+    write_array(f"{model.folder}/times{level}-{part}.npy", np.minimum(times, OFTEN).astype(np.uint8))
+    often = np.flatnonzero(times >= OFTEN)
+    write_array(f"{model.folder}/often_times{level}-{part}.npy", np.stack([often, times[often].astype(np.int64)]))
+
+
 def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids and counts of the different words, the run that ends in each token as places in them, and offsets."""
     hashes, offsets = tokens(texts)
@@ -181,10 +228,17 @@ def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for a, b in slices(batch.column("text"), COUNTED_BYTES):
-            keys, counts = np.unique(tokens(batch.column("text").slice(a, b - a))[0], return_counts=True)
-            yield _packed(_part_of(keys, parts), keys, counts.astype(np.int64))
+            held.append(np.unique(tokens(batch.column("text").slice(a, b - a))[0], return_counts=True))
+            if sum(len(keys) for keys, _ in held) > GATHERED_WORDS:
+                held = [_added(*map(np.concatenate, zip(*held)))]
+                if 2 * len(held[0][0]) > GATHERED_WORDS:
+                    yield _packed(_part_of(held[0][0], parts), *held.pop())
+    if held:
+        keys, counts = _added(*map(np.concatenate, zip(*held)))
+        yield _packed(_part_of(keys, parts), keys, counts)
 
 
 def store_words(frame: pd.DataFrame, folder: str) -> pd.DataFrame:
@@ -241,7 +295,7 @@ def _store_contexts(model: Model, level: int, part: int, keys: np.ndarray, follo
     """Contexts that occur once are left out: that they occur is known from the shorter runs."""
     keys, followed = keys[followed[:, 0] > 1], followed[followed[:, 0] > 1]
     write_array(f"{model.folder}/contexts{level}-{part}.npy", keys)
-    write_array(f"{model.folder}/followed{level}-{part}.npy", followed.astype(np.uint32 if followed.max(initial=0) < 1 << 32 else np.int64))
+    write_array(f"{model.folder}/followed{level}-{part}.npy", followed.astype(np.min_scalar_type(followed.max(initial=0))))
 
 
 def _store_runs(frame: pd.DataFrame, model: Model, level: int, part: int) -> list[pd.DataFrame]:
@@ -250,8 +304,7 @@ def _store_runs(frame: pd.DataFrame, model: Model, level: int, part: int) -> lis
     order = np.argsort(keys)
     first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     times, order = np.add.reduceat(times[order], first), order[first]
-    write_array(f"{model.folder}/runs{level}-{part}.npy", keys[order])
-    write_array(f"{model.folder}/times{level}-{part}.npy", times.astype(np.min_scalar_type(times.max())))
+    _write_runs(model, level, part, keys[order], times)
     runs, contexts, common = runs[order], contexts[order], homes[order] >= model.shares
     followed = np.stack([times.astype(np.int64), times == 1, times == 2, times > 2], axis=1)
     _store_contexts(model, level, part, *_added(contexts[~common], followed[~common]))
@@ -318,8 +371,7 @@ def train(docs: DataFrame, text_column: str = "text", order: int = 3) -> Model:
         for missing in set(range(shares + model.common_parts)) - present[level]:
             _store_contexts(model, level, missing, np.zeros(0, np.uint64), np.zeros((0, 4), np.int64))
             if missing < shares:
-                write_array(f"{folder}/runs{level}-{missing}.npy", np.zeros(0, np.uint64))
-                write_array(f"{folder}/times{level}-{missing}.npy", np.zeros(0, np.uint32))
+                _write_runs(model, level, missing, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     found = tuple(discounts([totals[8 * level + i] for i in (1, 2, 3, 4)]) for level in range(1, order + 1))
     rest = (found[0][1] * totals[9] + found[0][2] * totals[10] + found[0][3] * totals[13]) / totals[14]
     return replace(model, n_pairs=totals[14], discounts=found, rest=rest)

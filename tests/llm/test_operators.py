@@ -143,6 +143,18 @@ def test_ngram_probabilities_sum_to_one(spark):
     assert (n == 41).all() and (known <= 41).all() and np.isfinite(base).all() and np.isfinite(score).all()
 
 
+def test_stored_runs_are_found_with_their_counts(tmp_path):
+    random = np.random.default_rng(2)
+    keys = np.unique(np.concatenate([random.integers(0, 1 << 64, 5000, dtype=np.uint64), np.array([0, (1 << 64) - 1], np.uint64)]))
+    times = random.integers(1, 600, len(keys))
+    model = ngram_model.Model(str(tmp_path), (0,), 1, 1, 1, 2)
+    ngram_model._write_runs(model, 2, 0, keys, times)
+    ngram_model._write_runs(model, 2, 1, keys[:0], times[:0])
+    wanted = np.concatenate([keys, random.integers(0, 1 << 64, 5000, dtype=np.uint64)])
+    found = model.fetch(np.tile(wanted, 2), np.repeat([0, 1], len(wanted)), "runs2", "times2")
+    assert (found == np.concatenate([times, np.zeros(5000 + len(wanted), int)])).all()
+
+
 @pytest.mark.parametrize("shares", [1, 7])
 def test_ngram_model_uses_all_words_before(spark, monkeypatch, shares):
     # what follows "x" depends on the word before it
