@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.tables import ship_package, stored, without
+from keyfold.llm.tables import as_text, ship_package, stored, without
 
 #: Text of benchmark items that one automaton holds; more items take another pass over the documents.
 BLOCK_BYTES = 8 << 20
@@ -94,12 +94,12 @@ def original_spans(text: bytes, ranges: list[int]) -> list[dict[str, int]]:
             for a, b in zip(ranges[::2], ranges[1::2])]
 
 
-def scan_batch(batch: pa.RecordBatch, block: Broadcast, key: str, window: int, last: bool) -> pa.RecordBatch:
+def scan_batch(batch: pa.RecordBatch, text_column: str, block: Broadcast, key: str, window: int, last: bool) -> pa.RecordBatch:
     if key not in _built:
         _built.clear()
         _built[key] = build_automaton(block.value, window)
     machine, patterns = _built[key]
-    texts = pc.fill_null(batch.column("_text"), "").cast(pa.binary())
+    texts = pc.fill_null(batch.column(text_column), "").cast(pa.binary())
     counts, ranges, items, spans = [], [], [], []
     for text, known, had in zip(texts, batch.column("_ranges").to_pylist(), batch.column("items").to_pylist()):
         text = text.as_py()
@@ -147,7 +147,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
     ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     own = without(docs, {"n_words", "n_hit", "items", "spans", "_text", "_ranges"} - {text_column})
-    found = own.withColumns({"_text": F.col(text_column).cast("string"), "_ranges": F.expr("cast(array() as array<bigint>)"),
+    own, text = as_text(own, text_column)
+    found = own.withColumns({"_ranges": F.expr("cast(array() as array<bigint>)"),
                              "items": F.expr("cast(array() as array<string>)")})
     blocks = _blocks(benchmark, item_column, item_text_column)
     block = next(blocks)
@@ -159,7 +160,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
             "spans array<struct<start: bigint, end: bigint>>").fields])
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, key=uuid.uuid4().hex, last=after is None):
-            return (scan_batch(b, shared, key, window, last) for b in batches)
+            return (scan_batch(b, text, shared, key, window, last) for b in batches)
 
         found = found.mapInArrow(run, schema)
         if after is not None:

@@ -73,17 +73,30 @@ def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Record
         pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], names=["part", "keys", "counts"])
 
 
+def _sorted_columns(length: int) -> list[int]:
+    """Runs are sorted by their last word but one, as each part has few of these, then by the word before or after it."""
+    return [length - 2, length - 3 if length > 2 else 1]
+
+
 def _packed_runs(part: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Runs are sorted and travel compressed, all first bytes before all second ones."""
-    order = np.argsort((runs[:, 0].astype(np.uint64) << np.uint64(32)) | runs[:, 1])
+    """Runs are sorted and travel as differences, compressed, all first bytes before all second ones."""
+    first, second = _sorted_columns(runs.shape[1])
+    order = np.argsort((runs[:, first].astype(np.uint64) << np.uint64(32)) | runs[:, second])
     packed = _packed(part[order], runs[order], counts[order])
-    planes = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 4 * runs.shape[1]).T.tobytes() for x in packed.column("keys")]
-    planes = [zstandard.compress(x, 1) for x in planes]
-    return packed.set_column(1, "keys", pa.array(planes, pa.binary()))
+    keys = []
+    for rows in packed.column("keys"):
+        rows = np.frombuffer(rows.as_buffer(), np.uint32).reshape(-1, runs.shape[1]).copy()
+        for column in (first, second):
+            rows[1:, column] -= rows[:-1, column].copy()
+        keys.append(zstandard.compress(rows.view(np.uint8).T.tobytes(), 1))
+    return packed.set_column(1, "keys", pa.array(keys, pa.binary()))
 
 
 def _unpacked_runs(packed: bytes, level: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4 * level, -1).T).view(np.uint32)
+    runs = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4 * level, -1).T).view(np.uint32)
+    for column in _sorted_columns(level):
+        runs[:, column] = np.cumsum(runs[:, column], dtype=np.uint32)
+    return runs
 
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -245,7 +258,7 @@ def store_words(frame: pd.DataFrame, folder: str) -> pd.DataFrame:
     part = int(frame["part"].iloc[0])
     keys, counts = _gathered(frame, "u8", "i8")
     write_array(f"{folder}/words-{part}.npy", keys)
-    write_array(f"{folder}/counts-{part}.npy", counts)
+    write_array(f"{folder}/counts-{part}.npy", counts.astype(np.min_scalar_type(counts.max(initial=0))))
     return pd.DataFrame({"part": [part], "n": [len(keys)], "total": [int(counts.sum())]})
 
 
@@ -284,7 +297,7 @@ def store_level(frame: pd.DataFrame, model: Model) -> pd.DataFrame:
         ids, after = _gathered(frame, "u4", "u4")
         table = np.zeros([*model.firsts, model.n_words][part + 1] - model.firsts[part], np.int64)
         table[ids - model.firsts[part]] = after
-        write_array(f"{model.folder}/after-{part}.npy", table)
+        write_array(f"{model.folder}/after-{part}.npy", table.astype(np.min_scalar_type(table.max(initial=0))))
         out = [_totals(1, part, [0, *(int((after == i).sum()) for i in (1, 2, 3, 4)), int((after > 2).sum()), int(table.sum())])]
     else:
         out = _store_runs(frame, model, level, part)

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.storage import fresh_folder
 
@@ -75,6 +76,13 @@ def running_totals(df: DataFrame, order: Sequence[Column], value: str, total: st
             .drop("_part", "_before"))
 
 
+def as_text(df: DataFrame, column: str) -> tuple[DataFrame, str]:
+    """The table and the name of its text column as strings: the column itself, or a copy named _text if it has another type."""
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return df, column
+    return df.withColumn("_text", F.col(column).cast("string")), "_text"
+
+
 def without(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop columns that an operator is about to add, so that names don't clash."""
     return df.drop(*[c for c in df.columns if c in set(names)])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.llm.tables import ship_package, without
+from keyfold.llm.tables import as_text, ship_package, without
 from keyfold.llm.words import PUNCTUATION, Words, hash_words, mix, shingles, slices
 
 #: The model is fitted to so many toxic and clean documents at most, and to so many characters of each.
@@ -251,11 +251,11 @@ def _spans(words: Words, row: int, toxic: np.ndarray, start: int) -> list[dict[s
             for r in runs]
 
 
-def score_batch(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]:
+def score_batch(batch: pa.RecordBatch, model: Model, text: str) -> Iterator[pa.RecordBatch]:
     weights = np.append(model.weights, 0.0)
-    for a, b in slices(batch.column("_text")):
+    for a, b in slices(batch.column(text)):
         rows = batch.slice(a, b - a)
-        words = hash_words(rows.column("_text"), breaks=PUNCTUATION)
+        words = hash_words(rows.column(text), breaks=PUNCTUATION)
         at = find(word_features(words), model.features)
         telling = (at < len(model.features)).any(axis=1)
         chains = Chains(telling, words.offsets)
@@ -265,7 +265,7 @@ def score_batch(batch: pa.RecordBatch, model: Model) -> Iterator[pa.RecordBatch]
         toxic = np.zeros(len(telling), bool)
         toxic[chains.places[chance >= 0.5]] = True
         any_toxic = np.diff(np.concatenate([[0], np.cumsum(toxic)])[words.offsets]) > 0
-        lengths = np.concatenate([[0], np.cumsum([len((x.as_py() or "").encode()) for x in rows.column("_text")])]) \
+        lengths = np.concatenate([[0], np.cumsum([len((x.as_py() or "").encode()) for x in rows.column(text)])]) \
             if any_toxic.any() else np.zeros(len(rows) + 1, int)
         spans = [_spans(words, i, toxic, lengths[i]) if found else [] for i, found in enumerate(any_toxic)]
         kept = [n for n in batch.schema.names if n != "_text"]
@@ -282,6 +282,6 @@ def find_toxic_text(docs: DataFrame, model: Model, text_column: str = "text") ->
     """
     ship_package(docs.sparkSession)
     added = T._parse_datatype_string("toxicity double, toxic_spans array<struct<start: bigint, end: bigint>>")
-    own = without(docs, set(added.names) - {text_column}).withColumn("_text", F.col(text_column).cast("string"))
+    own, text = as_text(without(docs, set(added.names) - {text_column}), text_column)
     schema = T.StructType([*(f for f in own.schema if f.name != "_text"), *added])
-    return own.mapInArrow(lambda batches: (out for b in batches for out in score_batch(b, model)), schema)
+    return own.mapInArrow(lambda batches: (out for b in batches for out in score_batch(b, model, text)), schema)
