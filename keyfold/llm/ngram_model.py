@@ -93,7 +93,7 @@ def _packed_runs(part: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.R
 
 
 def _unpacked_runs(packed: bytes, level: int) -> np.ndarray:
-    runs = np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4 * level, -1).T).view(np.uint32)
+    runs = np.array(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4 * level, -1).T, order="C").view(np.uint32)
     for column in _sorted_columns(level):
         runs[:, column] = np.cumsum(runs[:, column], dtype=np.uint32)
     return runs

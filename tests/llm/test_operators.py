@@ -143,6 +143,13 @@ def test_ngram_probabilities_sum_to_one(spark):
     assert (n == 41).all() and (known <= 41).all() and np.isfinite(base).all() and np.isfinite(score).all()
 
 
+@pytest.mark.parametrize("length, rows", [(2, 1), (3, 1), (3, 500), (4, 70), (2, 500)])
+def test_packed_runs_round_trip(length, rows):
+    runs = np.random.default_rng(rows).integers(0, 1 << 32, (rows, length), dtype=np.uint64).astype(np.uint32)
+    packed = ngram_model._packed_runs((runs[:, 0] % 3).astype(np.int32), runs, np.ones(rows, np.uint32)).column("keys").to_pylist()
+    assert sorted(map(tuple, np.concatenate([ngram_model._unpacked_runs(x, length) for x in packed]).tolist())) == sorted(map(tuple, runs.tolist()))
+
+
 def test_stored_runs_are_found_with_their_counts(tmp_path):
     random = np.random.default_rng(2)
     keys = np.unique(np.concatenate([random.integers(0, 1 << 64, 5000, dtype=np.uint64), np.array([0, (1 << 64) - 1], np.uint64)]))
