@@ -32,13 +32,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, path = read(spark, data_dir, "pages"), fresh_folder(spark, "archives")
     archives.write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
-    page = archives.page_of("record").cast(kind)
+    page = archives.page_of("record").try_cast(kind)  # a missing id is stored as empty text
     # rows that repeat a page were written alike; the first is its response, the others revisit it
     found = archives.read_pages(spark, path).groupBy("record", "kind", "refers_to", "payload_digest", "payload_bytes").count()
     again = (F.col("kind") == "response") & (F.col("payload_bytes") >= archives.SHARED_BYTES) & (F.col("_copy") > 1)
     return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("count")))).select(
         page.alias("page_id"), "payload_bytes", "payload_digest", F.when(again, "revisit").otherwise(F.col("kind")).alias("record_type"),
-        F.when(again, page).otherwise(archives.page_of("refers_to").cast(kind)).alias("refers_to"))
+        F.when(again, page).otherwise(archives.page_of("refers_to").try_cast(kind)).alias("refers_to"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from samples import prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keyfold.llm import (archives, decontamination, importance, mixing, near_duplicates, ngram_model, quality_rules, token_files,
+from keyfold.llm import (archives, decontamination, importance, jobs, mixing, near_duplicates, ngram_model, quality_rules, token_files,
                          toxicity, url_filters, words)
 from keyfold.storage import fresh_folder
 
@@ -118,6 +118,13 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, odd_docs, odd_rows):
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
 
 
+def test_pages_without_id_are_listed(spark, tmp_path):
+    pages = [(1, "http://a/", "x" * 2000), (None, "http://b/", "short"), (None, "http://c/", None), (3, None, "x" * 2000)]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in jobs.page_archives(spark, str(tmp_path)).collect()}
+    assert found == {(1, 2000, "revisit", 3), (3, 2000, "response", None), (None, 5, "response", None), (None, 0, "response", None)}
+
+
 def test_special_tokens_are_encoded_as_the_tokenizer_does():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coder = token_files.encoder(path, True)
