@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import ship_package, stored
+from keyfold.llm.tables import join_spread, ship_package, stored
 
 END = b"\r\n\r\n"
 #: Payloads from this length on are stored once.
@@ -98,8 +98,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     rows = pages.select(F.col(id_column).alias("page"), F.col(url_column).cast("string").alias("url"),
                         F.coalesce(F.col(html_column).cast("string"), F.lit("")).cast("binary").alias("payload")).withColumn(
         "digest", F.sha1("payload"))
-    shared = rows.where(F.octet_length("payload") >= SHARED_BYTES).groupBy("digest").agg(
-        F.max("page").alias("stored_as"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(rows.where(F.octet_length("payload") >= SHARED_BYTES).groupBy("digest").agg(
+        F.max("page").alias("stored_as"), F.count("*").alias("n")).where("n > 1"), "shared_payloads")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +108,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
                     "page", "url", "payload", "digest", "stored_as"))) for r in page_records(*row)]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["record"])
 
-    (rows.join(shared, "digest", "left").select("page", "url", "payload", "digest", "stored_as")
+    # a page that much of the web repeats is dealt to many tasks
+    (join_spread(rows, shared, "digest").select("page", "url", "payload", "digest", "stored_as")
      .mapInArrow(records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END.decode()).option("compression", "gzip")
      .option("maxRecordsPerFile", FILE_RECORDS).text(path))

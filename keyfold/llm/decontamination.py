@@ -2,16 +2,20 @@
 
 Test questions and answers are normalised to words: A-Z folded, and every ASCII
 character but letters and digits a separator. Each run of `window` words of an item is a
-pattern. The automaton holds all of them and reads each normalised text once. As
+pattern. The automaton holds all of them as sequences of word numbers, which takes a
+fraction of the memory of their characters, and reads each normalised text once. As
 normalising replaces bytes one by one, every hit is mapped back to its
 characters in the original text.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import repeat
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -24,38 +28,62 @@ from pyspark.sql import types as T
 
 from keyfold.llm.tables import as_text, ship_package, stored, without
 
-#: Text of benchmark items that one automaton holds; more items take another pass over the documents.
-BLOCK_BYTES = 8 << 20
+#: Text of benchmark items that one automaton holds, which takes up to 200 times as much memory.
+#: More items take another pass over the documents.
+BLOCK_BYTES = 2 << 20
 
 _FOLD = bytes(i + 32 if 65 <= i <= 90 else i if i >= 128 or chr(i).isalnum() else 32 for i in range(256))
 _WORDS = re.compile(rb"[^ ]+")
-_built: dict[str, tuple[ahocorasick.Automaton, list[list[int]]]] = {}
+
+
+class Matcher(NamedTuple):
+    """An automaton whose values are pattern numbers, the number of each benchmark word (others
+    count as 0), and for each pattern its word count and items.
+
+    A word is two symbols, the digits of its number to the given base, as the automaton
+    searches the symbols that may follow one by one.
+    """
+
+    machine: ahocorasick.Automaton
+    numbers: dict[bytes, int]
+    patterns: list[list[int]]
+    base: int
+
+    def symbols(self, words: list[bytes]) -> tuple[int, ...]:
+        numbers = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        return tuple(np.stack([numbers // self.base, numbers % self.base + self.base], axis=1).ravel().tolist())
+
+
+_built: dict[str, Matcher] = {}
 
 
 def normalised_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def build_automaton(items: list[tuple[str, bytes]], window: int) -> tuple[ahocorasick.Automaton, list[list[int]]]:
-    """An automaton whose values are pattern numbers, and for each pattern its word count and items."""
-    machine, patterns = ahocorasick.Automaton(), []
+def build_matcher(items: list[tuple[str, bytes]], window: int) -> Matcher:
+    numbers: dict[bytes, int] = {}
+    for _, text in items:
+        for word in normalised_words(text):
+            numbers.setdefault(word, len(numbers) + 1)
+    machine, patterns = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE), []
+    matcher = Matcher(machine, numbers, patterns, math.isqrt(len(numbers)) + 1)
     for number, (_, text) in enumerate(items):
         words = normalised_words(text)
+        symbols = matcher.symbols(words)
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            run = words[i:i + window]
-            key = f" {b' '.join(run).decode('latin-1')} "
-            at = machine.get(key, None)
-            if at is None:
-                machine.add_word(key, len(patterns))
-                patterns.append([len(run), number])
+            run = symbols[2 * i:2 * (i + window)]
+            at = machine.get(run, -1)
+            if at < 0:
+                machine.add_word(run, len(patterns))
+                patterns.append([len(run) // 2, number])
             elif patterns[at][-1] != number:
                 patterns[at].append(number)
     machine.make_automaton()
-    return machine, patterns
+    return matcher
 
 
-def scan(text: bytes, machine: ahocorasick.Automaton, patterns: list[list[int]],
-         known: list[int]) -> tuple[int, list[int], set[int]]:
+def scan(text: bytes, matcher: Matcher, known: list[int]) -> tuple[int, list[int], set[int]]:
     """Word count, ranges of hit words (first, last, first, last, ...) and items found.
 
     `known` has ranges that earlier passes found.
@@ -63,21 +91,19 @@ def scan(text: bytes, machine: ahocorasick.Automaton, patterns: list[list[int]],
     words = normalised_words(text)
     items: set[int] = set()
     found = []
-    if words and len(machine):
-        line = f" {b' '.join(words).decode('latin-1')} "
-        found = list(machine.iter(line))
+    if words and matcher.patterns:
+        found = list(matcher.machine.iter(matcher.symbols(words)))
     if not found:
         return len(words), known, items
-    gaps = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
     hit = np.zeros(len(words) + 1, np.int64)
     for i in range(0, len(known), 2):
         hit[known[i]] += 1
         hit[known[i + 1] + 1] -= 1
-    last = np.searchsorted(gaps, [end for end, _ in found])
-    for at, (_, pattern) in zip(last.tolist(), found):
-        hit[at - patterns[pattern][0]] += 1
-        hit[at] -= 1
-        items.update(patterns[pattern][1:])
+    for last, pattern in found:
+        length, *where = matcher.patterns[pattern]
+        hit[last // 2 + 1 - length] += 1
+        hit[last // 2 + 1] -= 1
+        items.update(where)
     inside = np.concatenate([[0], np.cumsum(hit)[:-1] > 0, [0]]).astype(np.int8)
     turns = np.flatnonzero(np.diff(inside))
     turns[1::2] -= 1
@@ -97,13 +123,12 @@ def original_spans(text: bytes, ranges: list[int]) -> list[dict[str, int]]:
 def scan_batch(batch: pa.RecordBatch, text_column: str, block: Broadcast, key: str, window: int, last: bool) -> pa.RecordBatch:
     if key not in _built:
         _built.clear()
-        _built[key] = build_automaton(block.value, window)
-    machine, patterns = _built[key]
+        _built[key] = build_matcher(block.value, window)
     texts = pc.fill_null(batch.column(text_column), "").cast(pa.binary())
     counts, ranges, items, spans = [], [], [], []
     for text, known, had in zip(texts, batch.column("_ranges").to_pylist(), batch.column("items").to_pylist()):
         text = text.as_py()
-        n, hit, found = scan(text, machine, patterns, known)
+        n, hit, found = scan(text, _built[key], known)
         counts.append(n)
         ranges.append(hit)
         items.append(sorted({*had, *(block.value[i][0] for i in found)}))

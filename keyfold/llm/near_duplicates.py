@@ -34,13 +34,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.components import connected_components
-from keyfold.llm.tables import ship_package, stored
+from keyfold.llm.tables import join_spread, ship_package, stored
 from keyfold.llm.words import hash_words, mix, shingles, slices
 
 #: Rows of a band at most, bands that shorter ones are preferred to, and the chance to miss a pair at the threshold.
 ROWS, BANDS, MISSED = 6, 50, 5.3e-6
-#: Hosts in a block, and guests that one copy of a block serves.
-BLOCK, GUESTS = 256, 2048
+#: Hosts in a block, their shingles together, and guests that one copy of a block serves.
+BLOCK, BLOCK_SHINGLES, GUESTS = 256, 4 << 20, 2048
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW40 = np.uint64((1 << 40) - 1)
 
@@ -115,8 +115,9 @@ def describe_batch(batch: pa.RecordBatch, shingle: int, percent: int) -> Iterato
 def pack_batch(batch: pa.RecordBatch, shingle: int) -> Iterator[pa.RecordBatch]:
     for at, sets in _sets(batch.column("text"), shingle):
         yield pa.RecordBatch.from_arrays([batch.column("node").slice(at, len(sets)),
-                                          pa.array([s.tobytes() for s in sets], pa.binary())],
-                                         names=["node", "members"])
+                                          pa.array([s.tobytes() for s in sets], pa.binary()),
+                                          pa.array([len(s) for s in sets], pa.int64())],
+                                         names=["node", "members", "n_members"])
 
 
 def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -168,18 +169,19 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 def compare(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the guests and the hosts of each task, on full sets.
 
-    `tasks` has the columns task, node and guest. Hosts are dealt into blocks and
-    guests into shares, and each block meets each share.
+    `tasks` has the columns task, node and guest. Hosts are dealt into blocks by number and
+    size, and guests into shares, and each block meets each share.
     """
-    counts = tasks.groupBy("task").agg(F.ceil(F.sum((~F.col("guest")).cast("int")) / BLOCK).cast("int").alias("blocks"),
-                                       F.ceil(F.sum(F.col("guest").cast("int")) / GUESTS).cast("int").alias("shares"))
+    hosts = tasks.where("not guest").join(sets.select("node", "n_members"), "node").groupBy("task").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_members") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    counts = hosts.join(tasks.where("guest").groupBy("task").agg(F.ceil(F.count("*") / GUESTS).cast("int").alias("shares")), "task")
     own = F.xxhash64("node", F.lit(7))
-    dealt = (tasks.join(counts, "task").where("blocks > 0 and shares > 0")
+    dealt = (tasks.join(counts, "task")
              .withColumn("other", F.explode(F.expr("sequence(0, if(guest, blocks, shares) - 1)")))
              .select("task", "guest", "node",
                      F.when(F.col("guest"), F.col("other") * F.col("shares") + F.pmod(own, F.col("shares")))
                      .otherwise(F.pmod(own, F.col("blocks")) * F.col("shares") + F.col("other")).cast("long").alias("part")))
-    rows = (dealt.join(sets, "node").repartition("task", "part")
+    rows = (dealt.join(sets.drop("n_members"), "node").repartition("task", "part")
             .sortWithinPartitions("task", "part", "guest", "node"))
     return rows.mapInArrow(lambda batches: _links(batches, percent), "a binary, b binary")
 
@@ -206,12 +208,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         lambda batches: (out for b in batches for out in describe_batch(b, shingle, percent)),
         f"id {kind}, text_key bigint, n_shingles bigint, node binary, bands array<bigint>"), "sketches")
 
-    nodes = described.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"))
-    # copies of a set have equal bands: the buckets hold one of them
-    banded = (described.where("size(bands) > 0").join(nodes, "node")
-              .where(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")))
-              .select("node", "n_shingles", F.explode("bands").alias("band")))
+    # copies of a set have equal bands: from here on there is one row for each set
+    nodes = stored(described.where("node is not null").groupBy("node").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"),
+        F.count("*").alias("n"), F.first("bands").alias("bands")), "nodes")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                          F.approx_count_distinct("node", 0.2).alias("many")).where("low <> high")
     bucketed = stored(banded.join(buckets, "band").select("band", "node", "low", "high", "many").distinct(), "buckets")
@@ -221,7 +222,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = stored(source.join(wanted, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("own")))
                   .select("node", "text")
                   .mapInArrow(lambda batches: (out for b in batches for out in pack_batch(b, shingle)),
-                              "node binary, members binary"), "sets")
+                              "node binary, members binary, n_members bigint"), "sets")
 
     stars = bucketed.select(F.explode(F.array("low", "high")).alias("hub"), "node").where("hub <> node").distinct()
     tasks = stars.select(F.col("hub").alias("task"), "node", F.lit(True).alias("guest")).union(
@@ -233,12 +234,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    rooted = described.select("id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    least = rooted.where("root is not null").groupBy("root").agg(
-        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("least"))
-    alone = F.col("root").isNull()
-    return rooted.join(least, "root", "left").select(
+    # each group's least document is found on one row for each set, then handed on to all documents with that set
+    linked = stored(groups.join(nodes.select("node", "first"), "node"), "linked")
+    least = stored(linked.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("n")), "least")
+    named = join_spread(linked.select("node", "root"), least, "root").select("node", "least")
+    table = stored(nodes.select("node", "n", "first").join(named, "node", "left").select(
+        "node", "n", F.coalesce("least", "first").alias("least")), "groups")
+    alone = F.col("node").isNull()
+    return join_spread(described.drop("bands"), table, "node").select(
         F.col("id").alias(id_column), "text_key", "n_shingles",
         F.when(alone, F.col("id")).otherwise(F.col("least.id")).alias("component_id"),
         (alone | F.col("id").eqNullSafe(F.col("least.id")) & (F.col("text_key") == F.col("least.text_key"))).alias("chosen")).withColumn(

@@ -76,6 +76,23 @@ def running_totals(df: DataFrame, order: Sequence[Column], value: str, total: st
             .drop("_part", "_before"))
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join `rows` to a stored table that has one row for each key, with common keys split.
+
+    The column `n` of the table is the number of rows that have the key. A key with
+    more than a thousandth of them is dealt into shares of that size; there are fewer than
+    a thousand such keys, so their list is safe to broadcast. `rows` must come from stored files,
+    so that a repeated task deals them alike.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 1
+    shares = F.ceil(F.col("n") * 1000 / total).cast("int")
+    common = table.select(key, shares.alias("_shares")).where("_shares > 1")
+    dealt = rows.join(F.broadcast(common), key, "left").withColumn(
+        "_share", F.pmod(F.monotonically_increasing_id(), F.coalesce("_shares", F.lit(1))).cast("int")).drop("_shares")
+    copies = table.withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("n")
+    return dealt.join(copies, [key, "_share"], "left").drop("_share")
+
+
 def as_text(df: DataFrame, column: str) -> tuple[DataFrame, str]:
     """The table and the name of its text column as strings: the column itself, or a copy named _text if it has another type."""
     if isinstance(df.schema[column].dataType, T.StringType):
