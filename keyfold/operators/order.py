@@ -53,6 +53,42 @@ def with_sorted_positions(df: DataFrame, order: Sequence[Column | str],
             .drop("_p", "_l", "_o"))
 
 
+def value_periods(points: DataFrame, key: str, value: str, time: str) -> DataFrame:
+    """From when to when each key had each value: columns key, value, valid_from and valid_to.
+
+    `points` has one row for each key and time. Successive points with equal
+    values are one period; a key's last period has no end. Neighbours meet by
+    their place in the global order, so a key that holds much of the table is
+    spread over many tasks.
+    """
+    columns = [F.col(key), F.col(value), F.col(time)]
+    placed = with_sorted_positions(points.select(*columns), [key, time])
+    before = placed.select((F.col("pos") + 1).alias("pos"), F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("before"))
+    same = F.col("before").isNotNull() & F.col(key).eqNullSafe(F.col("before.k")) & F.col(value).eqNullSafe(F.col("before.v"))
+    starts = with_sorted_positions(placed.join(before, "pos", "left").where(~same).select(*columns), [key, time])
+    after = starts.select((F.col("pos") - 1).alias("pos"), F.struct(F.col(key).alias("k"), F.col(time).alias("t")).alias("after"))
+    ends = F.when(F.col("after").isNotNull() & F.col(key).eqNullSafe(F.col("after.k")), F.col("after.t"))
+    return starts.join(after, "pos", "left").select(key, value, F.col(time).alias("valid_from"), ends.alias("valid_to"))
+
+
+def consecutive_runs(df: DataFrame, column: str) -> DataFrame:
+    """Runs of consecutive integers, as long as possible, and what lies between them.
+
+    Columns first_n, last_n, n_rows (rows with a value in the run) and n_missing
+    (integers up to the next run, NULL after the last). Inside a run a value and
+    its place in the order rise together, so their difference names the run.
+    """
+    exact = "decimal(38,0)"
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("n")).agg(F.count("*").alias("n_rows"))
+    placed = with_sorted_positions(counts, ["n"])
+    runs = placed.groupBy((F.col("n").cast("decimal(20,0)") - F.col("pos")).alias("run")).agg(
+        F.min("n").alias("first_n"), F.max("n").alias("last_n"), F.sum("n_rows").alias("n_rows"),
+        F.min("pos").alias("start"), F.max("pos").alias("end"))
+    after = runs.select((F.col("start") - 1).alias("end"), F.col("first_n").cast("decimal(20,0)").alias("next_n"))
+    return runs.join(after, "end", "left").select(
+        "first_n", "last_n", "n_rows", (F.col("next_n") - F.col("last_n").cast("decimal(20,0)") - 1).cast(exact).alias("n_missing"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first k rows in the stated order, ranked 1..k.
 

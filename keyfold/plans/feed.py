@@ -10,12 +10,13 @@ The `*_SQL` constants state the same answers in DuckDB SQL over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold import storage
 from keyfold.functions.text import fold_word, split_white_space
 from keyfold.functions.times import seconds_between
+from keyfold.operators import aggregate as A
 from keyfold.operators import folds
 from keyfold.operators.commuting import REDUCERS, order_sensitivity
 from keyfold.operators.order import require_checkpoint_dir, top_k_by_group
@@ -148,6 +149,58 @@ LEFT JOIN c ON c.producer = p.producer AND c.day = d.day LEFT JOIN n ON n.produc
 """
 
 
+def day_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the totals of each day of emission stood at the end of each day on which more of its pairs arrived.
+
+    A key counts from the first arrival on, so distinct keys add up; only one row for each pair of days is summed up in order."""
+    once = emissions(kv_pairs(spark, data_dir).select("pair_id", "k", "v", "emitted_at", "arrived_at"))
+    by_key = once.groupBy(F.to_date("emitted_at").alias("day"), "k", F.to_date("arrived_at").alias("as_of")).agg(
+        F.count("*").alias("n"), A.exact_sum("v").alias("v"))
+    arrived = by_key.groupBy("day", "as_of").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    seen = by_key.groupBy("day", "k").agg(F.min("as_of").alias("as_of")).groupBy("day", "as_of").agg(F.count("*").alias("new_keys"))
+    whole = Window.partitionBy("day")
+    so_far = whole.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.join(seen, ["day", "as_of"], "left").select(
+        "day", "as_of", F.sum("n").over(so_far).alias("n_pairs"), F.coalesce(F.sum("new_keys").over(so_far), F.lit(0)).alias("n_keys"),
+        F.coalesce(F.sum("v").over(so_far), F.lit(0)).cast(A.EXACT).alias("v_sum"),
+        (F.sum("n").over(so_far) / F.sum("n").over(whole)).alias("share"))
+
+
+DAY_TOTAL_REVISIONS_SQL = """
+WITH e AS (SELECT DISTINCT pair_id, k, v, CAST(emitted_at AS DATE) AS day, CAST(arrived_at AS DATE) AS as_of FROM kv_pairs),
+d AS (SELECT DISTINCT day, as_of FROM e),
+n AS (SELECT day, count(*) AS n FROM e GROUP BY day)
+SELECT d.day, d.as_of, count(*) AS n_pairs, count(DISTINCT e.k) + CAST(bool_or(e.k IS NULL) AS INTEGER) AS n_keys,
+       CAST(coalesce(sum(e.v), 0) AS DECIMAL(38,0)) AS v_sum, count(*) / any_value(n.n) AS share
+FROM d JOIN e ON e.day = d.day AND e.as_of <= d.as_of JOIN n ON n.day = d.day GROUP BY d.day, d.as_of
+"""
+
+
+def key_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the folded keys that first appear on a day, how many are in use on each later day that has pairs."""
+    df = kv_pairs(spark, data_dir)
+    require_checkpoint_dir(df)
+    # a key has one entry for each of its days at most
+    days = folded_emissions(df, "emitted_at").groupBy("key_norm").agg(F.collect_set(F.to_date("emitted_at")).alias("days"))
+    active = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day")).groupBy("first_day", "day").agg(
+        F.count("*").alias("n_active")).checkpoint()  # a row for each pair of days
+    first = active.where("day = first_day").select("first_day", F.col("n_active").alias("n_keys"))
+    grid = first.withColumn("day", F.explode(active.agg(F.array_sort(F.collect_set("day"))).scalar())).where("day >= first_day")
+    return grid.join(active, ["first_day", "day"], "left").na.fill(0, ["n_active"]).select(
+        "first_day", "day", "n_keys", "n_active", (F.col("n_active") / F.col("n_keys")).alias("share"))
+
+
+KEY_RETENTION_SQL = f"""
+WITH e AS (SELECT DISTINCT {_FOLDED_KEY_SQL} AS key_norm, CAST(emitted_at AS DATE) AS day FROM kv_pairs),
+u AS (SELECT * FROM e WHERE key_norm <> ''),
+f AS (SELECT key_norm, min(day) AS first_day FROM u GROUP BY key_norm),
+n AS (SELECT first_day, count(*) AS n_keys FROM f GROUP BY first_day),
+a AS (SELECT first_day, day, count(*) AS n_active FROM f JOIN u USING (key_norm) GROUP BY ALL)
+SELECT n.first_day, d.day, n_keys, coalesce(n_active, 0) AS n_active, coalesce(n_active, 0) / n_keys AS share
+FROM n JOIN (SELECT DISTINCT day FROM u) d ON d.day >= n.first_day LEFT JOIN a ON a.first_day = n.first_day AND a.day = d.day
+"""
+
+
 def key_mentions(df: DataFrame) -> DataFrame:
     """Distinct (source, target): a folded key, and a folded piece of a text emitted under it."""
     pieces = df.where("txt is not null").select(fold_word("k").alias("source"), F.explode(F.array_distinct(split_white_space("txt"))).alias("piece"))

@@ -7,6 +7,7 @@
 * `result_table_write` saves a result by overwrite or append and reads it back.
 * `key_totals_upsert` and `word_count_upsert` merge each calendar day of newly
   arrived rows into a stored table (see `keyfold.sinks.versioned`).
+* `key_value_history` merges the same days into a history of each key's values.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from keyfold import storage
 from keyfold.operators import aggregate as A
 from keyfold.operators import frequency as Q
+from keyfold.operators.order import value_periods
 from keyfold.plans.lines import WORD_COUNT_SQL, text_lines, tokens_of
-from keyfold.sinks.results import save_and_reload, write_result
+from keyfold.sinks.results import replace_result, save_and_reload, write_result
 from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import KV_PAIRS, read_path, read_table
 
@@ -114,6 +116,46 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY k
 """
 
 
+def _last_of_moment(points: DataFrame) -> DataFrame:
+    """Of a key's pairs of one moment, the one with the largest pair_id."""
+    return points.groupBy("k", "emitted_at").agg(F.max_by("v", "pair_id").alias("v"), F.max("pair_id").alias("pair_id"))
+
+
+def key_values_store(spark: SparkSession, root: str) -> KeyedStore:
+    """Which value each key got at which moment, merged batch by batch.
+
+    Every moment is kept, also those that repeat a value: a late pair may split such a period again."""
+    return KeyedStore(spark, root, None, None, _last_of_moment, _last_of_moment)
+
+
+def merge_key_values(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
+    """Merge one batch of pairs; those without a value are left out."""
+    return store.merge(batch, rows.where("v is not null").select("k", "emitted_at", "v", "pair_id"))
+
+
+def key_value_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge each calendar day of arrived pairs, in day order, and store from when to when each key had which value.
+
+    Late pairs split, shorten or join periods. A rerun with the same `out_dir` merges only new days, and replaces the history."""
+    kv = read_table(spark, data_dir, "kv_pairs")
+    root = out_dir or storage.fresh_folder(spark, "key_value_history")
+    store = key_values_store(spark, storage.join(root, "moments"))
+    for day in _days(kv, "arrived_at"):
+        merge_key_values(store, _day_rows(kv, "arrived_at", day), day.isoformat())
+    moments = store.current()
+    if moments is None:  # a feed without rows
+        moments = kv.select("k", "emitted_at", "v")
+    return replace_result(value_periods(moments, "k", "v", "emitted_at"), storage.join(root, "history"))
+
+
+KEY_VALUE_HISTORY_SQL = """
+WITH p AS (SELECT k, emitted_at, arg_max(v, pair_id) AS v FROM kv_pairs WHERE v IS NOT NULL GROUP BY k, emitted_at),
+c AS (SELECT *, lag(v) OVER (PARTITION BY k ORDER BY emitted_at) AS before FROM p),
+s AS (SELECT * FROM c WHERE before IS DISTINCT FROM v)
+SELECT k, v, emitted_at AS valid_from, lead(emitted_at) OVER (PARTITION BY k ORDER BY emitted_at) AS valid_to FROM s
+"""
+
+
 def word_count_store(spark: SparkSession, root: str) -> KeyedStore:
     """Token counts (token, freq), merged batch by batch of lines."""
     return KeyedStore(spark, root, "line_id", "added_date",

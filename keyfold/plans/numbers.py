@@ -14,6 +14,7 @@ from keyfold import storage
 from keyfold.functions import numbers as N
 from keyfold.operators import aggregate as A
 from keyfold.operators import approx, folds, frequency as Q
+from keyfold.operators.order import consecutive_runs
 from keyfold.operators.pairs import empty_pairs, flat_map_pairs, key_by, repartition_rows
 from keyfold.sinks.results import write_result
 from keyfold.sources import ranges
@@ -343,3 +344,15 @@ def range_zero_based(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANGE_ZERO_BASED_SQL = "SELECT range AS n FROM range(0, (SELECT count(*) FROM numbers))"
+
+
+def number_range_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of integers that the numbers cover, and how many are missing after each."""
+    return consecutive_runs(read_table(spark, data_dir, "numbers").select("n"), "n")
+
+
+NUMBER_RANGE_COVERAGE_SQL = """
+WITH c AS (SELECT n, count(*) AS r, CAST(n AS HUGEINT) - row_number() OVER (ORDER BY n) AS run FROM numbers WHERE n IS NOT NULL GROUP BY n),
+s AS (SELECT min(n) AS first_n, max(n) AS last_n, sum(r) AS n_rows FROM c GROUP BY run)
+SELECT first_n, last_n, n_rows, CAST(lead(first_n) OVER (ORDER BY first_n) AS HUGEINT) - last_n - 1 AS n_missing FROM s
+"""

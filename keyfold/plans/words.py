@@ -6,13 +6,13 @@ unless a job says it folds them. Characters are Unicode code points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import code_point_length, first_char, fold_word, last_char
 from keyfold.operators import aggregate as A
 from keyfold.operators import frequency as Q
-from keyfold.operators.order import with_sorted_positions
+from keyfold.operators.order import top_k_by_group, with_sorted_positions
 from keyfold.operators.pairs import distinct_pairs, key_by, rekey
 from keyfold.plans.feed import folded_emissions
 from keyfold.plans.lines import TOKENS_CTE, word_count
@@ -220,3 +220,60 @@ keyed AS (SELECT key_norm AS word, count(DISTINCT pair_id) AS n FROM keys GROUP
 SELECT l.list_name, l.word, l.n_on_list, coalesce(u.n, 0) AS n_in_text, coalesce(p.n, 0) AS n_pairs
 FROM listed l LEFT JOIN used u ON u.token = l.word LEFT JOIN keyed p ON p.word = l.word
 """)
+
+
+def known_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folded words of all lists, and how many rows each has."""
+    return words(spark, data_dir).select(fold_word("word").alias("word")).where("word <> ''").groupBy("word").agg(F.count("*").alias("freq"))
+
+
+def word_completions(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """For every beginning of a word, the most frequent words that complete it.
+
+    Beginnings that only one word has are listed once, at their shortest."""
+    beginnings = known_words(spark, data_dir).select(
+        "word", "freq", F.explode(F.expr("transform(sequence(1, length(word)), i -> left(word, i))")).alias("prefix"))
+    best = top_k_by_group(beginnings, ["prefix"], [F.col("freq").desc(), F.col("word")], max(top, 2))
+    best = best.withColumn("words", F.count("*").over(Window.partitionBy("prefix")))
+    alone = best.where("words = 1").groupBy("word", "freq").agg(F.min_by("prefix", F.length("prefix")).alias("prefix"))
+    return best.where(F.col("words") > 1).where(F.col("rank") <= top).select("prefix", "rank", "word", "freq").union(
+        alone.select("prefix", F.lit(1), "word", "freq"))
+
+
+WORD_COMPLETIONS_SQL = f"""
+WITH w AS (SELECT {_FOLDED_SQL} AS word, count(*) AS freq FROM words GROUP BY ALL),
+b AS (SELECT word, freq, unnest(range(1, length(word) + 1)) AS size FROM w WHERE word <> ''),
+p AS (SELECT *, left(word, size) AS prefix, count(*) OVER (PARTITION BY left(word, size)) AS n FROM b),
+s AS (SELECT *, min(size) FILTER (n = 1) OVER (PARTITION BY word) AS shortest FROM p)
+SELECT prefix, CAST(row_number() OVER (PARTITION BY prefix ORDER BY freq DESC, word) AS INTEGER) AS rank, word, freq
+FROM s WHERE n > 1 OR size = shortest QUALIFY rank <= 5
+"""
+
+
+def _with_one_edit(word: str, forms: str) -> F.Column:
+    """Rows (form, place) of a word; `forms` makes those of one place, i counting from 0, and may use cut(i): the word without it."""
+    cut = f"concat(left({word}, i), substr({word}, i + 2))"
+    return F.expr(f"flatten(transform(sequence(0, length({word}) - 1), i -> {forms.replace('cut(i)', cut)}))")
+
+
+def text_typo_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every token of the text lines that is on no list, the most listed word that is one edit away.
+
+    Known words are indexed whole (place -1), without one character at its place, and without any
+    one character (place -2). A token one edit away equals such a form after losing a
+    character, swapping two, or as it is. The index keeps the best word of each form, so
+    words are never compared in pairs.
+    """
+    known = known_words(spark, data_dir).withColumn("best", F.struct((-F.col("freq")).alias("less"), "word"))
+    tokens = word_count(spark, data_dir).join(known, F.col("token") == F.col("word"), "left_anti").where(~F.col("token").rlike(r"^\p{Nd}+$"))
+    known_forms = F.concat(F.array(F.struct(F.col("word").alias("form"), F.lit(-1).alias("place"))), _with_one_edit(
+        "word", "array(struct(cut(i) as form, i as place), struct(cut(i) as form, -2 as place))"))
+    index = known.select("best", F.inline(known_forms)).groupBy("form", "place").agg(F.min("best").alias("best"))
+    swapped = "concat(left(token, i), substr(token, i + 2, 1), substr(token, i + 1, 1), substr(token, i + 3))"
+    token_forms = F.concat(F.array(F.struct(F.col("token").alias("form"), F.lit(-2).alias("place"))), _with_one_edit(
+        "token", f"array(struct(cut(i) as form, i as place), struct(cut(i) as form, -1 as place), struct({swapped} as form, -1 as place))"))
+    # no word is one edit away from a token that is longer than all words by two characters
+    longest = known.agg(F.max(F.length("word"))).scalar()
+    near = tokens.where(F.length("token") <= longest + 1).select("token", F.inline(token_forms)).join(index, ["form", "place"])
+    best = near.groupBy("token").agg(F.min("best").alias("best"))
+    return tokens.join(best, "token", "left").select("token", "freq", F.col("best.word").alias("suggestion"), (-F.col("best.less")).alias("n_on_lists"))

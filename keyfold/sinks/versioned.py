@@ -5,9 +5,9 @@ A `KeyedStore` is a folder with
 * `delta/batch=<name>/` - each merged batch's per-key partial results;
 * `snapshot/v=<version>/` - the table combined from all batches up to a
   version, written every `compact_every` merges;
-* `ledger/batch=<name>/<part>=<value>/` - the ids of the rows each batch
-  merged, partitioned by a coarse column (a date), so checking a new batch
-  against the ledger reads only the partitions it can collide with;
+* `ledger/<part>=<value>/batch=<name>/` - the ids of the rows each batch
+  merged, by a coarse column (a date) first, so checking a new batch against
+  the ledger lists and reads only the dates it has rows of;
 * `_commits/<version>-<name>` and `_snapshots/<version>` - empty markers; a
   batch or snapshot counts only once its marker exists.
 
@@ -17,7 +17,8 @@ then the marker. The cost of a merge is the size of its batch, not of the
 table. Reading combines the newest committed snapshot with the committed
 deltas after it. A crash before the marker leaves the batch unmerged and the
 rerun rewrites its folders; a batch whose marker exists is skipped, so merging
-it again changes nothing. Everything read back comes from files, so lineage
+it again changes nothing. A table whose partial results may take a row twice
+(a maximum, say) needs no ledger. Everything read back comes from files, so lineage
 never grows with the number of batches.
 """
 
@@ -34,11 +35,12 @@ from keyfold import storage
 
 
 class KeyedStore:
-    def __init__(self, spark: SparkSession, root: str, id_col: str, id_part_col: str,
+    def __init__(self, spark: SparkSession, root: str, id_col: str | None, id_part_col: str | None,
                  aggregate: Callable[[DataFrame], DataFrame],
                  combine: Callable[[DataFrame], DataFrame], compact_every: int = 8):
         """`aggregate` turns new rows into per-key partial results; `combine`
-        re-aggregates any union of partial results (it must be associative)."""
+        re-aggregates any union of partial results (it must be associative). Without
+        `id_col` no ledger is kept: taking a row twice must not change the results."""
         self.spark = spark
         self.root = root
         self.id_col = id_col
@@ -86,14 +88,17 @@ class KeyedStore:
         return self.combine(rows)
 
     def _ledger(self, batches: Sequence[str], parts: Sequence, schema: T.StructType) -> DataFrame | None:
-        """Committed ledger ids, read only from the partitions the batch can collide with."""
-        if not batches or not parts:
+        """Committed ledger ids of the given partitions, the only ones the batch can collide with."""
+        root = storage.join(self.root, "ledger")
+        named = set(storage.child_names(self.spark, root)) if batches else set()
+        folders = [storage.join(root, f) for f in (f"{self.id_part_col}={p}" for p in parts) if f in named]
+        if None in parts:
+            folders += [storage.join(root, f) for f in named if f.endswith("=__HIVE_DEFAULT_PARTITION__")]
+        if not folders:
             return None
-        # the schema is given, as ledger entries of empty batches hold no file to take it from
         stored = T.StructType([schema[self.id_col], schema[self.id_part_col], T.StructField("batch", T.StringType())])
-        ledger = self.spark.read.schema(stored).parquet(storage.join(self.root, "ledger"))
-        return (ledger.where(F.col("batch").isin(list(batches)) & F.col(self.id_part_col).isin(list(parts)))
-                .select(self.id_part_col, self.id_col))
+        ledger = self.spark.read.schema(stored).option("basePath", root).parquet(*folders)
+        return ledger.where(F.col("batch").isin(list(batches))).select(self.id_part_col, self.id_col)
 
     # --- merging ---------------------------------------------------------------------
     def merge(self, batch: str, rows: DataFrame) -> bool:
@@ -102,23 +107,31 @@ class KeyedStore:
         if batch in {b for _, b in commits}:
             return False
         version = commits[-1][0] + 1 if commits else 1
+        if self.id_col is None:
+            self.aggregate(rows).write.mode("overwrite").parquet(self._delta_path(batch))
+        else:
+            self._merge_new(batch, rows, [b for _, b in commits])
+        storage.touch(self.spark, storage.join(self.root, "_commits", f"{version:010d}-{batch}"))
+        snapshots = self._snapshots()
+        if version - (snapshots[-1] if snapshots else 0) >= self.compact_every:
+            self.current().write.mode("overwrite").parquet(self._snapshot_path(version))
+            storage.touch(self.spark, storage.join(self.root, "_snapshots", str(version)))
+        return True
+
+    def _merge_new(self, batch: str, rows: DataFrame, merged: Sequence[str]) -> None:
+        """Write the delta and the ledger entry of the rows that no batch has merged."""
         batch_rows = rows.dropDuplicates([self.id_col]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # the batch's distinct partition values (dates): a short list
             parts = [r[0] for r in batch_rows.select(self.id_part_col).distinct().collect()]
-            ledger = self._ledger([b for _, b in commits], parts, batch_rows.schema)
+            ledger = self._ledger(merged, parts, batch_rows.schema)
             fresh = batch_rows
             if ledger is not None:
                 fresh = batch_rows.join(ledger, [self.id_part_col, self.id_col], "left_anti")
             self.aggregate(fresh).write.mode("overwrite").parquet(self._delta_path(batch))
-            (fresh.select(self.id_part_col, self.id_col)
-             .write.mode("overwrite").partitionBy(self.id_part_col)
-             .parquet(storage.join(self.root, "ledger", f"batch={batch}")))
+            # a batch that is merged again after a crash replaces its own folders only
+            (fresh.select(self.id_part_col, self.id_col, F.lit(batch).alias("batch"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.id_part_col, "batch").parquet(storage.join(self.root, "ledger")))
         finally:
             batch_rows.unpersist()
-        storage.touch(self.spark, storage.join(self.root, "_commits", f"{version:010d}-{batch}"))
-        snapshots = self._snapshots()
-        if version - (snapshots[-1] if snapshots else 0) >= self.compact_every:
-            self.current().write.mode("overwrite").parquet(self._snapshot_path(version))
-            storage.touch(self.spark, storage.join(self.root, "_snapshots", str(version)))
-        return True
