@@ -1,31 +1,12 @@
 """The source mix: targets against plain Python, what shards draw, and the documents made of it."""
 
-import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
-from samples import prose
+from samples import WORD, plain_targets, prose
 
 from keyfold.llm import jobs, mixing
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def plain_targets(sizes):
-    """Target of each source from its number of words."""
-    ranked = sorted((s for s in sizes if s is not None), key=lambda s: s.encode("utf-32-be")) + [None] * (None in sizes)
-    weight = {s: i % 3 + 1 for i, s in enumerate(ranked)}
-    left, free, target = float(sum(sizes.values())), set(ranked), {}
-    while free:
-        level = left / sum(weight[s] for s in free)
-        full = {s for s in free if weight[s] * level > 3 * sizes[s]}
-        if not full:
-            return target | {s: weight[s] * level for s in free}
-        for s in full:
-            target[s], left = 3 * sizes[s], left - 3 * sizes[s]
-        free -= full
-    return target
-
 
 def assert_mix(rows, found):
     """`rows` and `found` are by document: source and size, and source, size, source_size, target and taken."""

@@ -1,14 +1,13 @@
 """Training-data operators against brute force, exact round trips and held-out accuracy."""
 
 import os
-import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from samples import prose
+from samples import WORD, components, prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -16,9 +15,6 @@ from keyfold.llm import (archives, decontamination, importance, jobs, mixing, ne
                          toxicity, url_filters, words)
 from keyfold.storage import fresh_folder
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-FOLD = {i: i + 32 for i in range(65, 91)}
-
 
 def test_hashes_depend_on_words_alone():
     texts = ["The  cat\n", None, "", "the\x0bcat the", "x" * 300_000 + " the"]
@@ -28,19 +24,6 @@ def test_hashes_depend_on_words_alone():
     assert h[0] == h[2] == h[4] == h[6] and h[1] == h[3] and len(set(h.tolist())) == 3
 
 
-def components(rows, shingle):
-    sets = []
-    for _, text in rows:
-        w = WORD.findall((text or "").translate(FOLD))
-        sets.append({tuple(w[i:i + shingle]) for i in range(max(1, len(w) - shingle + 1))} if w else set())
-    group = list(range(len(rows)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                group = [group[j] if g == group[i] else g for g in group]
-    return group
-
-
 def test_near_duplicates_match_all_pairs(spark):
     rows = []
     for base in range(6):  # groups whose members differ in more and more words
