@@ -8,6 +8,9 @@ columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +18,26 @@ from keyfold.llm import decontamination, jobs, mixing, near_duplicates, token_fi
 from keyfold.llm.tables import read, stored
 from keyfold.storage import fresh_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Hide the names of all columns that no stage reads, so that none clashes with those a stage adds; give them back after it."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        hidden = [c if c in ("doc_id", "text", "source", "n_chars") else f"_column{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*hidden), data_dir).select(*hidden).toDF(*docs.columns)
+    return run_stage
+
 
+@keeps_columns
 def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, by a model of all labels."""
+    """Drop documents that are more likely toxic than not, by a model of all labels. Those without text or id are judged like others."""
     model = toxicity.fit(docs, read(spark, data_dir, "labels"))
-    return toxicity.find_toxic_text(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.find_toxic_text(docs, model).where("toxicity < 0.5")
 
 
+@keeps_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
@@ -43,15 +59,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return among(left, repeated, "left_anti").union(once).drop("_key")
 
 
+@keeps_columns
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text. Those without words stay."""
     found = decontamination.find_benchmark_text(docs, read(spark, data_dir, "benchmark"))
-    return found.where(~decontamination.is_contaminated()).select(*docs.columns)
+    return found.where(~decontamination.is_contaminated())
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document used again is a further row."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Bring the sources to their target weights; a document used again is a further row. Those without words go."""
+    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
