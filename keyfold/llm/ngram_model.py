@@ -62,14 +62,45 @@ def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
+def _sorted_parts(parts: np.ndarray) -> np.ndarray:
+    """The places of part numbers in ascending order, equal ones as they come. Short numbers are sorted in linear time."""
+    return np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+
+
+def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part number that occurs, and where."""
+    order = _sorted_parts(parts)
+    cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
+    for first, last in zip(cuts, [*cuts[1:], len(order)]):
+        yield int(parts[order[first]]), order[first:last]
+
+
+def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each different key, in the order of keys, and how often it occurs."""
+    order = np.argsort(keys)
+    found = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[:len(found)])
+    return order[first], np.diff(first, append=len(found))
+
+
+def _coded_words(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and which of them each one is."""
+    coded = pa.array(hashes).dictionary_encode()
+    different = coded.dictionary.to_numpy()
+    order = np.argsort(different)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return different[order], place[coded.indices.to_numpy()]
+
+
 def _packed(part: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """A row for each part that occurs, with its keys and counts."""
-    order = np.argsort(part, kind="stable")
+    order = _sorted_parts(part)
     part, keys, counts = part[order], keys[order], counts[order]
-    which, first = np.unique(part, return_index=True)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
     ends = [*first[1:], len(part)]
     return pa.RecordBatch.from_arrays([
-        pa.array(which, pa.int32()), pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+        pa.array(part[first], pa.int32()), pa.array([keys[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
         pa.array([counts[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], names=["part", "keys", "counts"])
 
 
@@ -101,7 +132,7 @@ def _unpacked_runs(packed: bytes, level: int) -> np.ndarray:
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum the counts (rows) of equal keys; keys come out sorted."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.add.reduceat(counts, first, axis=0) if len(keys) else counts
@@ -146,11 +177,15 @@ class Model:
 
     def counts_of(self, ids: np.ndarray) -> np.ndarray:
         """How often each of some known words occurs."""
-        out, parts = np.zeros(ids.shape, np.int64), np.searchsorted(self.firsts, ids, "right") - 1
-        for part in np.unique(parts):
-            here = parts == part
-            out[here] = self.array("counts", part)[ids[here] - self.firsts[part]]
-        return out
+        flat = ids.ravel()
+        out = np.zeros(len(flat), np.int64)
+        for part, rows in _by_part(self.ranges_of(flat)):
+            out[rows] = self.array("counts", part)[flat[rows] - self.firsts[part]]
+        return out.reshape(ids.shape)
+
+    def ranges_of(self, ids: np.ndarray) -> np.ndarray:
+        """The range that each known word is in."""
+        return np.searchsorted(np.array(self.firsts, ids.dtype), ids, "right") - 1
 
     @property
     def common_parts(self) -> int:
@@ -175,7 +210,13 @@ class Model:
 
     def fetch(self, keys: np.ndarray, parts: np.ndarray, name: str, values: str, columns: tuple[int, ...] = ()) -> np.ndarray:
         """Stored values of keys, 0 for unknown ones."""
-        out, order = np.zeros((len(keys), *columns), np.int64), np.lexsort((keys, parts))
+        out = np.zeros((len(keys), *columns), np.int64)
+        # part, first bits of the key and place in one number: keys are looked up nearly in the order in which they are stored
+        places, tops = len(keys).bit_length(), int(parts.max(initial=0)).bit_length()
+        low = np.uint64((1 << places) - 1)
+        order = np.sort((parts.astype(np.uint64) << np.uint64(64 - tops) if tops else np.uint64(0))
+                        | (keys >> np.uint64(tops)) & ~low | np.arange(len(keys), dtype=np.uint64))
+        order = (order & low).astype(np.int64)
         cuts = np.flatnonzero(np.diff(parts[order], prepend=-1))
         for first, last in zip(cuts, [*cuts[1:], len(order)]):
             rows = order[first:last]
@@ -229,14 +270,15 @@ def _write_runs(model: Model, level: int, part: int, keys: np.ndarray, times: np
 def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids and counts of the different words, the run that ends in each token as places in them, and offsets."""
     hashes, offsets = tokens(texts)
-    different, back = np.unique(hashes, return_inverse=True)
+    different, back = _coded_words(hashes)
     end = np.searchsorted(different, END_OF_TEXT)
     ids, counts = model.look_up(different)
-    place = np.arange(len(back)) - np.repeat(offsets[:-1], np.diff(offsets))
-    runs = np.full((len(back), model.order), end, np.int32)
+    runs = np.full((len(back), model.order), end, np.int32, order="F")
     for i in range(model.order):
-        inside = np.flatnonzero(place >= i)
-        runs[inside, model.order - 1 - i] = back[inside - i]
+        column = runs[:, model.order - 1 - i]
+        column[i:] = back[:len(back) - i]
+        for j in range(i):  # the first words of a text have no others before them
+            column[(offsets[:-1] + j)[offsets[:-1] + j < offsets[1:]]] = end
     return ids, counts, runs, offsets
 
 
@@ -244,7 +286,8 @@ def count_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Re
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         for a, b in slices(batch.column("text"), COUNTED_BYTES):
-            held.append(np.unique(tokens(batch.column("text").slice(a, b - a))[0], return_counts=True))
+            different, back = _coded_words(tokens(batch.column("text").slice(a, b - a))[0])
+            held.append((different, np.bincount(back)))
             if sum(len(keys) for keys, _ in held) > GATHERED_WORDS:
                 held = [_added(*map(np.concatenate, zip(*held)))]
                 if 2 * len(held[0][0]) > GATHERED_WORDS:
@@ -267,7 +310,7 @@ def count_runs(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.R
         for a, b in slices(batch.column("text"), COUNTED_BYTES):
             ids, counts, runs, _ = _coded(model, batch.column("text").slice(a, b - a))
             keys, _, shares, _ = model.places(ids.astype(np.uint32)[runs], counts[runs])
-            _, first, times = np.unique(keys, return_index=True, return_counts=True)
+            first, times = _different(keys)
             yield _packed_runs(shares[first], ids.astype(np.uint32)[runs[first]], times.astype(np.uint32))
 
 
@@ -328,9 +371,9 @@ def _store_runs(frame: pd.DataFrame, model: Model, level: int, part: int) -> lis
     shorter = runs[:, 1:]
     if level == 2:
         ids, after = np.unique(shorter, return_counts=True)
-        return [*out, _rows(1, _packed(np.searchsorted(model.firsts, ids, "right") - 1, ids, after.astype(np.uint32)))]
+        return [*out, _rows(1, _packed(model.ranges_of(ids), ids, after.astype(np.uint32)))]
     keys, _, shares, _ = model.places(shorter, model.counts_of(shorter))
-    _, first, after = np.unique(keys, return_index=True, return_counts=True)
+    first, after = _different(keys)
     return [*out, _rows(level - 1, _packed_runs(shares[first], shorter[first], after.astype(np.uint32)))]
 
 
@@ -392,25 +435,28 @@ def train(docs: DataFrame, text_column: str = "text", order: int = 3) -> Model:
 
 def _chances(model: Model, ids: np.ndarray, counts: np.ndarray, runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The probability of each token after those before it."""
-    after = np.zeros(len(ids), np.int64)
-    parts = np.where(ids >= 0, np.searchsorted(model.firsts, ids, "right") - 1, -1)
-    for part in np.unique(parts[parts >= 0]):
-        after[parts == part] = model.array("after", part)[ids[parts == part] - model.firsts[part]]
+    after, known = np.zeros(len(ids), np.int64), np.flatnonzero(ids >= 0)
+    for part, rows in _by_part(model.ranges_of(ids[known])):
+        after[known[rows]] = model.array("after", part)[ids[known[rows]] - model.firsts[part]]
     off = np.array(model.discounts)
     chance = ((after - off[0][np.minimum(after, 3)]) / model.n_pairs + model.rest / (model.n_words + 1))[runs[:, -1]]
     codes = ids.astype(np.uint32)  # unknown words get the greatest number, which no word has
-    seen = counts[runs[:, -2]] > 0  # whether the context occurs
     for level in range(2, model.order + 1):
         last = runs[:, -level:]
         keys, contexts, shares, homes = model.places(codes[last], counts[last])
-        _, first, back = np.unique(keys, return_index=True, return_inverse=True)
-        times = model.fetch(keys[first], shares[first], f"runs{level}", f"times{level}")
-        followed = model.fetch(contexts[first], homes[first], f"contexts{level}", f"followed{level}", (4,))
-        followed[seen[first] & (followed[:, 0] == 0)] = 1, 1, 0, 0
-        total = np.maximum(followed[:, 0], 1)
-        left = np.where(followed[:, 0] > 0, followed[:, 1:] @ off[level - 1][1:] / total, 1.0)
-        chance = ((times - off[level - 1][np.minimum(times, 3)]) / total)[back] + left[back] * chance
-        seen = np.concatenate([[True], times[back][:-1] > 0])
+        times = model.fetch(keys, shares, f"runs{level}", f"times{level}")
+        if level == 2:  # a context is a single word, so it is looked up once however often it occurs
+            twice = np.repeat(np.arange(len(ids)), 2).reshape(-1, 2)
+            _, contexts, _, homes = model.places(codes[twice], counts[twice])
+            seen = counts > 0  # whether the context occurs
+        followed = model.fetch(contexts, homes, f"contexts{level}", f"followed{level}", (4,))
+        followed[seen & (followed[:, 0] == 0)] = 1, 1, 0, 0
+        total, lost = np.maximum(followed[:, 0], 1), off[level - 1]
+        left = np.where(followed[:, 0] > 0, (followed[:, 1] * lost[1] + followed[:, 2] * lost[2] + followed[:, 3] * lost[3]) / total, 1.0)
+        if level == 2:
+            total, left = total[runs[:, -2]], left[runs[:, -2]]
+        chance = (times - lost[np.minimum(times, 3)]) / total + left * chance
+        seen = np.concatenate([[True], times[:-1] > 0])
         seen[offsets[:-1]] = True
     return chance
 

@@ -18,6 +18,10 @@ import weakref
 import numpy as np
 from pyarrow import fs
 
+#: Files that a worker keeps mapped. Tasks go through all files of a model again and again, so fewer than these would be
+#: mapped anew each time; Linux allows 65,530 by default.
+MAPPED = 1 << 15
+
 
 def _place(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urllib.parse.urlparse(uri)
@@ -46,11 +50,11 @@ class _Fetched:
 _fetched = functools.cache(_Fetched)
 
 
-@functools.lru_cache(4096)
+@functools.lru_cache(MAPPED)
 def map_array(uri: str) -> np.ndarray:
     system, path = _place(uri)
     if not isinstance(system, fs.LocalFileSystem):
         local = os.path.join(_fetched().folder, uuid.uuid4().hex)
         fs.copy_files(path, local, source_filesystem=system, destination_filesystem=fs.LocalFileSystem())
         path = local
-    return np.load(path, mmap_mode="r")
+    return np.load(path, mmap_mode="r").view(np.ndarray)  # plain arrays are sliced faster

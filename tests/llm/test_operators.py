@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from keyfold.llm import (archives, decontamination, importance, jobs, mixing, near_duplicates, ngram_model, quality_rules, token_files,
                          toxicity, url_filters, words)
+from keyfold.llm.shared_files import map_array
 from keyfold.storage import fresh_folder
 
 
@@ -152,6 +153,14 @@ def test_stored_runs_are_found_with_their_counts(tmp_path):
     assert (found == np.concatenate([times, np.zeros(5000 + len(wanted), int)])).all()
 
 
+def test_array_files_of_a_large_model_stay_mapped(tmp_path):
+    names = [str(tmp_path / f"{i}.npy") for i in range(5000)]
+    for i, name in enumerate(names):
+        np.save(name, np.array([i]))
+    first = [map_array(name) for name in names]
+    assert all(map_array(name) is array and array[0] == i for i, (name, array) in enumerate(zip(names, first)))
+
+
 @pytest.mark.parametrize("shares", [1, 7])
 def test_ngram_model_uses_all_words_before(spark, monkeypatch, shares):
     # what follows "x" depends on the word before it
