@@ -127,7 +127,8 @@ class KeyedStore:
             ledger = self._ledger(merged, parts, batch_rows.schema)
             fresh = batch_rows
             if ledger is not None:
-                fresh = batch_rows.join(ledger, [self.id_part_col, self.id_col], "left_anti")
+                # without the hint Spark would gather the ids in its driver, for every batch anew
+                fresh = batch_rows.join(ledger.hint("merge"), [self.id_part_col, self.id_col], "left_anti")
             self.aggregate(fresh).write.mode("overwrite").parquet(self._delta_path(batch))
             # a batch that is merged again after a crash replaces its own folders only
             (fresh.select(self.id_part_col, self.id_col, F.lit(batch).alias("batch"))

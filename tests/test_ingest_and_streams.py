@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from compare import assert_same, duck, rows_of_spark
 from keyfold.plans import ingest, numbers, pairs, streams
+from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import SchemaMismatch, read_path
 from keyfold.streaming import jobs
 from keyfold.streaming.jobs import StreamRun
@@ -84,6 +85,21 @@ def test_key_totals_upsert_matches_batch(spark, odd_dir):
     assert_same(ingest.key_totals_upsert(spark, odd_dir, _scratch()), duck(odd_dir), ingest.KEY_TOTALS_UPSERT_SQL)
 
 
+def test_ids_of_merged_batches_are_not_sent_to_every_task(spark):
+    plans = []
+
+    def count(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows.groupBy("k").agg(F.count("*").alias("n"))
+
+    store = KeyedStore(spark, _scratch(), "id", "day", count, lambda both: both.groupBy("k").agg(F.sum("n").alias("n")))
+    rows = spark.range(20).select("id", F.lit("2024-01-01").cast("date").alias("day"), (F.col("id") % 2).alias("k"))
+    store.merge("first", rows.where("id < 12"))
+    store.merge("second", rows.where("id > 5"))
+    assert sorted(map(tuple, store.current().collect())) == [(0, 10), (1, 10)]
+    assert "Join" in plans[1] and "Broadcast" not in plans[1]
+
+
 def _split_feed(spark, data_dir: str, name: str, parts: int) -> tuple[str, list[str]]:
     """Copy a table into `parts` files in stored order, as a feed delivering it in pieces."""
     table = pq.read_table(os.path.join(data_dir, f"{name}.parquet"))
