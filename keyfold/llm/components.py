@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node and root; a root's own row is included. Each step links the larger
     neighbours of a node to its smallest one, then the smaller ones, until only
     stars around the roots remain: a logarithmic number of steps. Neighbours
-    are never gathered; only their minimum is.
+    are never gathered; only their minimum is. Joins sort both sides: broadcasts in every step would fill the memory of Spark's driver.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(larger.join(least, "a")
+        edges = stored(larger.join(least.hint("merge"), "a")
                        .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                  F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                        .select("e.*").where("a <> b").distinct(), "links")

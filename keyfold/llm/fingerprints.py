@@ -88,11 +88,11 @@ def close_fingerprints(nodes: DataFrame) -> DataFrame:
     """Links (a, b) that join all fingerprints within DISTANCE bits of one another; `nodes` has each once, as node."""
     placed = nodes.select("node", F.explode(cells(F.col("node"))).alias("cell"))
     shared = placed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(placed.join(shared, "cell"), "cells")
+    met = stored(placed.join(shared.hint("merge"), "cell"), "cells")
 
     few, other = met.where(F.col("n") <= CROWDED), met.where(F.col("n") <= CROWDED).select("cell", F.col("node").alias("b"))
     near = F.bit_count(F.col("node").bitwiseXOR(F.col("b"))) <= DISTANCE
-    pairs = few.join(other, "cell").where((F.col("node") < F.col("b")) & near).select(F.col("node").alias("a"), "b")
+    pairs = few.join(other.hint("merge"), "cell").where((F.col("node") < F.col("b")) & near).select(F.col("node").alias("a"), "b")
 
     # every way to change one bit (i = j) or two, and none
     bits = F.explode(F.expr("transform(sequence(0, 63), i -> shiftleft(1L, i))"))
@@ -119,10 +119,10 @@ def fingerprint_groups(docs: DataFrame, id_column: str = "doc_id", text_column:
                    "fingerprints")
     nodes = stored(found.groupBy("node").agg(F.min("id").alias("id")), "fingerprints")
     groups = connected_components(close_fingerprints(nodes.select("node")))
-    linked = nodes.join(groups, "node")
+    linked = nodes.join(groups.hint("merge"), "node")
     least = linked.groupBy("root").agg(F.min("id").alias("least"))
-    moved = linked.join(least, "root").select("node", "least")
+    moved = linked.join(least.hint("merge"), "root").select("node", "least")
     # stored, so that the join below can split the documents of a common fingerprint
-    first = stored(nodes.join(moved, "node", "left").select("node", F.coalesce("least", "id").alias("component_id")), "fingerprints")
+    first = stored(nodes.join(moved.hint("merge"), "node", "left").select("node", F.coalesce("least", "id").alias("component_id")), "fingerprints")
     return found.join(first, "node").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"), "component_id")
