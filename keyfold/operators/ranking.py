@@ -6,17 +6,26 @@ nodes receive alike only scales the result, so it is left out while
 ranks are found and made up for by dividing by their sum.
 
 Rank then starts at 1 for every node and spreads along the links, round after
-round, ever less of it; a node's rank is the sum of what it received. If no
-node receives more than `tolerance` in a round, then all later rounds together
-add less than that part of any node's rank. This is the stop rule.
+round, ever less of it; a node's rank is the sum of what it received.
 
-State is stored every few rounds, so a lost executor costs little and plans
-stay short. A node with very many links sends its rank to several tasks, each of
-which has a share of the links.
+What is still to come need not be sent out to be known. If every node received
+between `low` and `high` times as much as in the round before, then this also
+holds for each later round, since all shares are positive. With `high` below 1,
+all later rounds together bring a node between low / (1 - low) and high / (1 - high)
+times what it received last. The two soon meet where nodes are well linked, and the
+rounds end when they are `tolerance` of any rank apart. They also end if no node
+received more than `tolerance`: later rounds then add less than that part of any rank.
+
+State is stored after every round, so a lost executor costs little and plans
+stay short. Links are kept as lists of targets, so a round handles a row for each
+node, not for each link. A node with very many links has several lists and sends its
+rank to several tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +33,6 @@ from keyfold.operators.order import require_checkpoint_dir
 
 #: Links of a node that one task handles, on average.
 LINKS = 4096
-#: Rounds between two stored states.
-ROUNDS = 4
 
 
 def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
@@ -46,22 +53,30 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     degrees = named.join(out, "id", "left").join(into, "id", "left").na.fill(0, ["n_out", "n_in"]).withColumn(
         "shares", F.expr(f"n_out div {LINKS} + 1")).checkpoint()
 
-    spread = pairs.join(degrees.where("n_out > 0").select("id", "shares"), "id")
-    # dealt out once: every round finds the links where they are
-    placed = spread.select("id", F.pmod(F.xxhash64("to"), "shares").alias("share"), "to").repartition(parts, "id", "share").checkpoint()
+    shared = pairs.join(degrees.select("id", "shares"), "id").select("id", F.pmod(F.xxhash64("to"), "shares").alias("share"), "to")
+    lists = shared.repartition(parts, "id", "share").groupBy("id", "share").agg(F.collect_list("to").alias("targets")).checkpoint()
     state = degrees.select("id", "n_out", "shares", F.lit(1.0).alias("rank"), F.lit(1.0).alias("fresh"))
-    most = 1.0
-    while most is not None and most > tolerance:
-        for _ in range(ROUNDS):
-            sent = state.where("fresh > 0 and n_out > 0").select(
-                "id", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), (damping * F.col("fresh") / F.col("n_out")).alias("sent"))
-            received = placed.join(sent, ["id", "share"]).groupBy(F.col("to").alias("id")).agg(F.sum("sent").alias("sent"))
-            kept = state.select("id", "n_out", "shares", "rank", F.lit(0.0).alias("sent"))
-            nothing = received.select("id", F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), F.lit(0.0), "sent")
-            state = kept.union(nothing).groupBy("id").agg(
-                F.max("n_out").alias("n_out"), F.max("shares").alias("shares"), F.max("rank").alias("rank"), F.sum("sent").alias("fresh")
-            ).withColumn("rank", F.col("rank") + F.col("fresh"))
-        state = state.checkpoint()
-        most, total = state.agg(F.max("fresh"), F.sum("rank")).first()
-    return degrees.join(state.select("id", "rank"), "id").select(
-        "node", "n_in", "n_out", (F.col("rank") / F.lit(total if most is not None else 1.0)).alias("rank"))
+    growth = F.when(F.col("before") > 0, F.col("fresh") / F.col("before"))
+    while True:
+        sent = state.where("fresh > 0 and n_out > 0").select(
+            "id", F.explode(F.expr("sequence(0L, shares - 1)")).alias("share"), (damping * F.col("fresh") / F.col("n_out")).alias("sent"))
+        received = lists.join(sent, ["id", "share"]).select(F.explode("targets").alias("id"), "sent")
+        # one shuffle brings a node's state and what it receives together
+        state = received.unionByName(state.withColumnRenamed("fresh", "before"), allowMissingColumns=True).groupBy("id").agg(
+            F.max("n_out").alias("n_out"), F.max("shares").alias("shares"), F.max("rank").alias("rank"), F.max("before").alias("before"),
+            F.coalesce(F.sum("sent"), F.lit(0.0)).alias("fresh")).withColumn("rank", F.col("rank") + F.col("fresh")).checkpoint()
+        low, high, most, part, fresh, total = state.agg(
+            F.min(growth), F.max(growth), F.max("fresh"), F.max(F.col("fresh") / F.col("rank")), F.sum("fresh"), F.sum("rank")).first()
+        state = state.drop("before")
+        if most is None:  # no nodes
+            rest, total = 0.0, 1.0
+            break
+        least, largest = low / (1 - low) if low < 1 else math.inf, high / (1 - high) if high < 1 else math.inf
+        if largest < math.inf and (largest - least) * part <= tolerance:
+            rest = (least + largest) / 2
+            break
+        if most <= tolerance:
+            rest = 0.0
+            break
+    ranks = state.select("id", ((F.col("rank") + rest * F.col("fresh")) / F.lit(total + rest * (fresh or 0.0))).alias("rank"))
+    return degrees.join(ranks, "id").select("node", "n_in", "n_out", "rank")

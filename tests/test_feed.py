@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 import unicodedata
 
 import pytest
@@ -148,6 +149,22 @@ def test_link_rank_without_links_or_nodes(spark):
     assert link_rank(spark.createDataFrame([], "node string"), links).count() == 0
 
 
+def test_link_rank_of_well_linked_nodes_takes_few_rounds(spark):
+    nodes = [f"n{i}" for i in range(60)]
+    chance = random.Random(5)
+    links = [(a, b) for a in nodes for b in chance.sample(nodes, 20) if a != b]
+    context = spark.sparkContext
+    context.setJobGroup("well linked", "ranks of well linked nodes")
+    try:
+        found = link_rank(spark.createDataFrame([(n,) for n in nodes], "node string"),
+                          spark.createDataFrame(links, "source string, target string")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_ranks(found, nodes, links)
+    # without dangling nodes, what is sent shrinks by 15% a round: sending all of it takes over 60 rounds of several jobs
+    assert len(context.statusTracker().getJobIdsForGroup("well linked")) < 150
+
+
 def fold(text):
     return unicodedata.normalize("NFC", text).strip(WHITE_SPACE).lower()
 
