key_totals_upsert: merge all new days in one pass

Symptom: the query read the whole pair feed once for every calendar day, and ran about 200 stages for 16 days.
Evidence: 51.9 million rows read for 2.4 million pairs (0.08 GB); each day's merge scanned, deduplicated and wrote on its own, and Parquet statistics don't skip rows for timestamps without a time zone.
Fix: the keyed store can merge several batches in one pass; each still gets its own delta, ledger entry and marker, and a pair counts for the first day that has it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1383 -> 955 s, shuffle 2.78 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 1.78 GB, longest task 3 -> 15 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 3650 -> 1700 s, shuffle 14.70 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 59.94 -> 10.47 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1306 -> 763 s, shuffle 2.70 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 1.71 GB, longest task 3 -> 12 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,15 +70,25 @@ def _days(df: DataFrame, ts: str) -> list[dt.date]:
     return [r[0] for r in df.select(F.to_date(ts).alias("d")).distinct().orderBy("d").collect()]
 
 
-def _day_rows(df: DataFrame, ts: str, day: dt.date) -> DataFrame:
+def _day_rows(df: DataFrame, ts: str, day: dt.date, last: dt.date | None = None) -> DataFrame:
+    """The rows of one day, or of all days up to `last`."""
     start = F.lit(day.isoformat()).cast("timestamp_ntz")
-    end = F.lit((day + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+    end = F.lit(((last or day) + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     # a range on the raw column, so Parquet row-group statistics can skip data
     return df.where((F.col(ts) >= start) & (F.col(ts) < end))
 
 
-def _key_totals_partial(fresh: DataFrame) -> DataFrame:
-    return fresh.groupBy("k").agg(
+def _merge_days(store: KeyedStore, df: DataFrame, ts: str, merge: Callable[..., bool]) -> None:
+    """Merge the calendar days of `ts` that the store lacks, in day order, reading their rows once for all days."""
+    merged = set(store.merged_batches())
+    days = [d for d in _days(df, ts) if d.isoformat() not in merged]
+    if days:
+        rows = _day_rows(df, ts, days[0], days[-1]).withColumn("batch", F.to_date(ts))
+        merge(store, rows, [d.isoformat() for d in days])
+
+
+def _key_totals_partial(fresh: DataFrame, *by: str) -> DataFrame:
+    return fresh.groupBy(*by, "k").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.coalesce(A.exact_sum("v"), F.lit(0).cast(EXACT)).alias("v_sum"),
         F.max("emitted_at").alias("last_emitted_at"))
@@ -95,17 +106,17 @@ def key_totals_store(spark: SparkSession, root: str) -> KeyedStore:
     return KeyedStore(spark, root, "pair_id", "emitted_date", _key_totals_partial, _key_totals_combine)
 
 
-def merge_key_totals(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
-    """Merge one batch of pairs into the per-key totals."""
-    return store.merge(batch, rows.select("pair_id", "k", "v", "emitted_at", F.to_date("emitted_at").alias("emitted_date")))
+def merge_key_totals(store: KeyedStore, rows: DataFrame, batch: str | Sequence[str]) -> bool:
+    """Merge one batch of pairs into the per-key totals, or several that column `batch` tells apart."""
+    named = [] if isinstance(batch, str) else ["batch"]
+    return store.merge(batch, rows.select("pair_id", "k", "v", "emitted_at", F.to_date("emitted_at").alias("emitted_date"), *named))
 
 
 def key_totals_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each calendar day of arrived pairs, in day order, into stored per-key totals."""
     kv = read_table(spark, data_dir, "kv_pairs")
     store = key_totals_store(spark, out_dir or storage.fresh_folder(spark, "key_totals"))
-    for day in _days(kv, "arrived_at"):
-        merge_key_totals(store, _day_rows(kv, "arrived_at", day), day.isoformat())
+    _merge_days(store, kv, "arrived_at", merge_key_totals)
     return store.current().select("k", "n_pairs", "v_sum", "last_emitted_at")
 
 

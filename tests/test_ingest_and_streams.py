@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from compare import assert_same, duck, rows_of_spark
 from keyfold.plans import ingest, numbers, pairs, streams
 from keyfold.sinks.versioned import KeyedStore
-from keyfold.sources.tables import SchemaMismatch, read_path
+from keyfold.sources.tables import KV_PAIRS, SchemaMismatch, read_path
 from keyfold.streaming import jobs
 from keyfold.streaming.jobs import StreamRun
 from keyfold.streaming.tables import KeyUpsertTable, OnceTable
@@ -203,3 +203,48 @@ def test_store_takes_an_empty_first_batch(spark, odd_dir):
     assert ingest.merge_key_totals(store, rows.limit(0), "a") and ingest.merge_key_totals(store, rows, "b")
     assert not ingest.merge_key_totals(store, rows, "b")
     assert_same(store.current().select("k", "n_pairs", "v_sum", "last_emitted_at"), duck(odd_dir), ingest.KEY_TOTALS_UPSERT_SQL)
+
+
+def _pairs_of_three_days(spark, folder) -> str:
+    # made-up pairs: one comes again on a later day, one day brings nothing but that, keys and values may be missing
+    first, second, third = (dt.datetime(2026, 3, d, 12) for d in (2, 3, 4))
+    rows = [(1, "a", 5, "x", first, first, "p"), (1, "a", 5, "x", first, first, "p"), (2, None, 7, None, first, first, "p"),
+            (1, "a", 5, "x", first, second, "p"), (3, "a", None, "y", first, third, "p"), (4, "b", 2**62, "", second, third, "p")]
+    spark.createDataFrame(rows, KV_PAIRS).write.parquet(os.path.join(folder, "kv_pairs.parquet"))
+    return folder
+
+
+def test_days_merged_together_are_stored_like_days_merged_alone(spark):
+    data, out, alone = _pairs_of_three_days(spark, _scratch()), _scratch(), _scratch()
+    kv, days = pairs.kv_pairs(spark, data), ["2026-03-02", "2026-03-03", "2026-03-04"]
+    want = rows_of_spark(ingest.key_totals_upsert(spark, data, out))
+    store = ingest.key_totals_store(spark, alone)
+    for day in days:
+        assert ingest.merge_key_totals(store, kv.where(F.to_date("arrived_at") == F.lit(day)), day)
+    assert rows_of_spark(store.current()) == want and len(want) == 3
+    assert ingest.key_totals_store(spark, out).merged_batches() == days
+    for part in [*(f"delta/batch={day}" for day in days), "ledger"]:
+        together, apart = (spark.read.parquet(os.path.join(root, part)) for root in (out, alone))
+        assert rows_of_spark(together.select(*sorted(together.columns))) == rows_of_spark(apart.select(*sorted(apart.columns)))
+    # one day was merged before; a rerun merges the others, and a further one nothing
+    partly = _scratch()
+    ingest.merge_key_totals(ingest.key_totals_store(spark, partly), kv.where(F.to_date("arrived_at") == F.lit(days[1])), days[1])
+    for _ in range(2):
+        assert rows_of_spark(ingest.key_totals_upsert(spark, data, partly)) == want
+
+
+def test_days_are_merged_in_one_pass(spark, monkeypatch):
+    passes = []
+    merge_new = KeyedStore._merge_new
+    monkeypatch.setattr(KeyedStore, "_merge_new", lambda self, batches, *rest: (passes.append(batches), merge_new(self, batches, *rest)))
+    ingest.key_totals_upsert(spark, _pairs_of_three_days(spark, _scratch()), _scratch())
+    assert passes == [["2026-03-02", "2026-03-03", "2026-03-04"]]
+
+
+def test_merge_after_a_crash_drops_what_was_left(spark):
+    data, out = _pairs_of_three_days(spark, _scratch()), _scratch()
+    want = rows_of_spark(ingest.key_totals_upsert(spark, data, _scratch()))
+    # the second day has no new rows, so nothing else would replace this delta, which has no marker
+    left = "select 'a' k, 9L n_pairs, cast(9 as decimal(38,0)) v_sum, timestamp_ntz '2026-03-03 00:00:00' last_emitted_at"
+    spark.sql(left).write.parquet(os.path.join(out, "delta", "batch=2026-03-03"))
+    assert rows_of_spark(ingest.key_totals_upsert(spark, data, out)) == want
