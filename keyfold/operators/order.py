key_value_history: merge all new days in one pass, find periods once

Symptom: the query read the whole pair feed once for every calendar day, and joined each moment with the one before it twice.
Evidence: 52.1 million rows read for 2.4 million pairs (0.08 GB); a global sort runs its input a second time to find its ranges, and that input was the join.
Fix: the days are merged in one pass, each with its own delta, and the joined rows are kept on disk until they are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 974 s, shuffle 4.68 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 2.60 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 4215 -> 3854 s, shuffle 26.72 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 59.01 -> 15.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 1055 -> 983 s, shuffle 4.54 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 2.54 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,10 @@ def value_periods(points: DataFrame, key: str, value: str, time: str) -> DataFra
     placed = with_sorted_positions(points.select(*columns), [key, time])
     before = placed.select((F.col("pos") + 1).alias("pos"), F.struct(F.col(key).alias("k"), F.col(value).alias("v")).alias("before"))
     same = F.col("before").isNotNull() & F.col(key).eqNullSafe(F.col("before.k")) & F.col(value).eqNullSafe(F.col("before.v"))
-    starts = with_sorted_positions(placed.join(before, "pos", "left").where(~same).select(*columns), [key, time])
+    # a global sort reads its input twice, first to find the ranges: keep it, so that the join runs once
+    changed = placed.join(before, "pos", "left").where(~same).select(*columns).persist(StorageLevel.DISK_ONLY)
+    starts = with_sorted_positions(changed, [key, time])
+    changed.unpersist()
     after = starts.select((F.col("pos") - 1).alias("pos"), F.struct(F.col(key).alias("k"), F.col(time).alias("t")).alias("after"))
     ends = F.when(F.col("after").isNotNull() & F.col(key).eqNullSafe(F.col("after.k")), F.col("after.t"))
     return starts.join(after, "pos", "left").select(key, value, F.col(time).alias("valid_from"), ends.alias("valid_to"))

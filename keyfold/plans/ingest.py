@@ -127,9 +127,11 @@ FROM (SELECT DISTINCT * FROM kv_pairs) GROUP BY k
 """
 
 
-def _last_of_moment(points: DataFrame) -> DataFrame:
+def _last_of_moment(points: DataFrame, *by: str) -> DataFrame:
     """Of a key's pairs of one moment, the one with the largest pair_id."""
-    return points.groupBy("k", "emitted_at").agg(F.max_by("v", "pair_id").alias("v"), F.max("pair_id").alias("pair_id"))
+    # of a struct, the maximum is found by sorting, which leaves the rows by batch: writing them needs no further sort
+    last = F.max(F.struct("pair_id", "v")).alias("last")
+    return points.groupBy(*by, "k", "emitted_at").agg(last).select(*by, "k", "emitted_at", "last.v", "last.pair_id")
 
 
 def key_values_store(spark: SparkSession, root: str) -> KeyedStore:
@@ -139,9 +141,10 @@ def key_values_store(spark: SparkSession, root: str) -> KeyedStore:
     return KeyedStore(spark, root, None, None, _last_of_moment, _last_of_moment)
 
 
-def merge_key_values(store: KeyedStore, rows: DataFrame, batch: str) -> bool:
-    """Merge one batch of pairs; those without a value are left out."""
-    return store.merge(batch, rows.where("v is not null").select("k", "emitted_at", "v", "pair_id"))
+def merge_key_values(store: KeyedStore, rows: DataFrame, batch: str | Sequence[str]) -> bool:
+    """Merge one batch of pairs, or several that column `batch` tells apart; those without a value are left out."""
+    named = [] if isinstance(batch, str) else ["batch"]
+    return store.merge(batch, rows.where("v is not null").select("k", "emitted_at", "v", "pair_id", *named))
 
 
 def key_value_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,8 +154,7 @@ def key_value_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     kv = read_table(spark, data_dir, "kv_pairs")
     root = out_dir or storage.fresh_folder(spark, "key_value_history")
     store = key_values_store(spark, storage.join(root, "moments"))
-    for day in _days(kv, "arrived_at"):
-        merge_key_values(store, _day_rows(kv, "arrived_at", day), day.isoformat())
+    _merge_days(store, kv, "arrived_at", merge_key_values)
     moments = store.current()
     if moments is None:  # a feed without rows
         moments = kv.select("k", "emitted_at", "v")

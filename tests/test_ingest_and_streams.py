@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import assert_same, duck, rows_of_spark
+from keyfold.operators import order
 from keyfold.plans import ingest, numbers, pairs, streams
 from keyfold.sinks.versioned import KeyedStore
 from keyfold.sources.tables import KV_PAIRS, SchemaMismatch, read_path
@@ -248,3 +249,17 @@ def test_merge_after_a_crash_drops_what_was_left(spark):
     left = "select 'a' k, 9L n_pairs, cast(9 as decimal(38,0)) v_sum, timestamp_ntz '2026-03-03 00:00:00' last_emitted_at"
     spark.sql(left).write.parquet(os.path.join(out, "delta", "batch=2026-03-03"))
     assert rows_of_spark(ingest.key_totals_upsert(spark, data, out)) == want
+
+
+def test_history_reads_the_days_once_and_sorts_stored_rows(spark, monkeypatch):
+    passes, sorted_inputs = [], []
+    write, place = KeyedStore._write_deltas, order.with_sorted_positions
+    monkeypatch.setattr(KeyedStore, "_write_deltas", lambda self, batches, rows: (passes.append(batches), write(self, batches, rows)))
+    monkeypatch.setattr(order, "with_sorted_positions", lambda df, *rest: (sorted_inputs.append(df.storageLevel.useDisk), place(df, *rest))[1])
+    data, out = _pairs_of_three_days(spark, _scratch()), _scratch()
+    first, second = dt.datetime(2026, 3, 2, 12), dt.datetime(2026, 3, 3, 12)
+    want = sorted([("a", 5, first, None), (None, 7, first, None), ("b", 2**62, second, None)], key=str)
+    for _ in range(2):  # a rerun merges nothing
+        assert sorted(map(tuple, ingest.key_value_history(spark, data, out).collect()), key=str) == want
+    assert passes == [["2026-03-02", "2026-03-03", "2026-03-04"]]
+    assert sorted_inputs[:2] == [False, True]  # the second sort's input comes from a join
